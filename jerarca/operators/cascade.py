@@ -54,7 +54,8 @@ def cascade_audit_records(result: CascadeResult, first_id: DataFrame,
 
     The before image carries the child's value just before the cascade, the
     after image the same row switched off. Ids follow ``first_id`` (one row,
-    column ``next_id``) in the order of the causing change, table and row.
+    column ``next_id``) in the order of the causing change, table and row;
+    ``cause_seq`` names the change that started the cascade.
     """
     from jerarca.functions.values import resolve_actor, row_json
     from jerarca.operators.keys import assign_surrogate_keys
@@ -79,7 +80,8 @@ def cascade_audit_records(result: CascadeResult, first_id: DataFrame,
                                      start=start)
     return numbered.select("id_auditoria", "nombre_tabla", "operacion",
                            F.col("id_registro").cast("int").alias("id_registro"),
-                           "valores_anteriores", "usuario_cambio", "fecha_cambio", "valores_nuevos")
+                           "valores_anteriores", "usuario_cambio", "fecha_cambio", "valores_nuevos",
+                           F.col("t").alias("cause_seq"))
 
 
 def _own_events(table: str, start: DataFrame, changes: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def run_cascade(spark: SparkSession, groups: DataFrame, classes: DataFrame, fami
     audit_path = f"{out_dir}/items_grupos_auditoria_cambios"
     audit_records(changes, fallback_user).write.mode("append").parquet(audit_path)
     next_id = changes.agg((F.coalesce(F.max("seq"), F.lit(0)) + 1).alias("next_id"))
-    CS.cascade_audit_records(result, next_id, fallback_user).write.mode("append").parquet(audit_path)
+    CS.cascade_audit_records(result, next_id, fallback_user).write.mode("append").parquet(
+        f"{out_dir}/cascade_audit")
     result.family_offs = offs
     result.state = (result.tables["item_grupo"].select(F.lit("item_grupo").alias("table_name"),
                                                        F.col("id_grupo").alias("id"), "activo")

@@ -1,0 +1,82 @@
+"""Versioned table snapshots committed once per micro-batch.
+
+A ``foreachBatch`` job writes every table of batch ``b`` under ``<root>/<table>/
+batch_id=<b>`` (replacing whatever an earlier attempt of ``b`` left there) and
+then a commit marker. Readers use the newest committed batch, so a batch that
+failed half-way is invisible, and retrying it rewrites the same folders and
+changes nothing. The change log keeps every applied change, one folder per
+batch, so keys hit by late changes can be rebuilt from their whole history.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+class SnapshotStore:
+    """Tables versioned by micro-batch id under one shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _read(self, path: str) -> DataFrame | None:
+        return read_if_present(self.spark, path)
+
+    def committed(self) -> list[int]:
+        """Committed batch ids, ascending (one small row per batch)."""
+        marks = self._read(f"{self.root}/_commits")
+        if marks is None:
+            return []
+        return sorted(r["batch"] for r in marks.select("batch").distinct().collect())
+
+    def last_before(self, batch_id: int) -> int | None:
+        done = [b for b in self.committed() if b < batch_id]
+        return done[-1] if done else None
+
+    def table_path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch_id={batch_id}"
+
+    def read(self, table: str, batch_id: int | None) -> DataFrame | None:
+        """The table as committed by ``batch_id`` (None before the first commit)."""
+        if batch_id is None:
+            return None
+        return self._read(self.table_path(table, batch_id))
+
+    def write(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
+        path = self.table_path(table, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def append_log(self, batch_id: int, df: DataFrame) -> None:
+        """Record the changes applied by ``batch_id``; a retry replaces its own folder."""
+        df.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+
+    def log(self, up_to: int, include_current: bool = True) -> DataFrame | None:
+        """Changes applied by committed batches before ``up_to``, and with
+        ``include_current`` the changes batch ``up_to`` is applying now."""
+        log = self._read(f"{self.root}/_log")
+        if log is None:
+            return None
+        keep = [b for b in self.committed() if b < up_to] + ([up_to] if include_current else [])
+        if not keep:
+            return None
+        return log.where(F.col("batch").isin(keep)).drop("batch")
+
+    def commit(self, batch_id: int) -> None:
+        self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
+            f"{self.root}/_commits/b={batch_id}")
+
+    def latest(self, table: str) -> DataFrame | None:
+        done = self.committed()
+        return self.read(table, done[-1]) if done else None
