@@ -271,3 +271,9 @@ SELECT g.id_grupo,
     WHERE f.id_grupo = g.id_grupo) AS items
 FROM grps g
 """
+
+AMBIGUOUS_ITEM_CODES_SQL = """
+SELECT cod_item, count(*) AS items, min(id_item) AS chosen_id, list_sort(list(id_item)) AS ids
+FROM item_master WHERE cod_item IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""

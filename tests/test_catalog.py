@@ -19,6 +19,7 @@ CASES = [
     (C.family_prefix_collisions, C.FAMILY_PREFIX_COLLISIONS_SQL),
     (C.conflicting_item_codes, C.CONFLICTING_ITEM_CODES_SQL),
     (C.catalog_coverage_summary, C.CATALOG_COVERAGE_SUMMARY_SQL),
+    (C.ambiguous_item_codes, C.AMBIGUOUS_ITEM_CODES_SQL),
     (A.item_activation, A.ITEM_ACTIVATION_SQL),
     (A.activation_misses, A.ACTIVATION_MISSES_SQL),
     (A.resolved_id_list, A.RESOLVED_ID_LIST_SQL),
