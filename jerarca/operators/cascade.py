@@ -133,18 +133,24 @@ def _reach_children(parent_offs: DataFrame, child_versions: DataFrame, parent_ke
 
 
 def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
-                  changes: DataFrame) -> CascadeResult:
+                  changes: DataFrame, persist: bool = False) -> CascadeResult:
     """Apply distinct changes in seq order with their cascades.
 
-    ``changes`` must hold one row per seq (see ``distinct_changes``).
+    ``changes`` must hold one row per seq (see ``distinct_changes``). With
+    ``persist`` the version timelines and cascade events are cached, for
+    callers that write several outputs from one result.
     """
     start = {"item_grupo": groups, "item_clase": classes, "item_familia": families}
     versions = {t: _versions(_own_events(t, start[t], changes)) for t in LEVELS}
+    if persist:
+        versions = {t: v.persist() for t, v in versions.items()}
     offs = {t: direct_offs(changes, t) for t in LEVELS}
     cascades = {}
     for parent in ("item_grupo", "item_clase"):
         child = CHILD_TABLE[parent]
         reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child])
+        if persist:
+            reached = reached.persist()
         cascades[child] = reached
         passed_on = reached.where(~F.col("already_off")).select(
             "t", "id", "cause_changed_at", "cause_actor")

@@ -23,7 +23,7 @@ def run_cascade(spark: SparkSession, groups: DataFrame, classes: DataFrame, fami
     """Apply ``changes`` and write the new dimension tables, the annulled item
     table and the audit log (direct changes, then the cascaded updates)."""
     changes = distinct_changes(changes).persist()
-    result = CS.apply_changes(groups, classes, families, changes)
+    result = CS.apply_changes(groups, classes, families, changes, persist=True)
     for table, df in result.tables.items():
         result.tables[table] = write_table(df, f"{out_dir}/{table}")
     offs = write_table(result.family_offs, f"{out_dir}/family_offs")
