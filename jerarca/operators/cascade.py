@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jerarca.functions.values import actor_id
+from jerarca.operators.ordered import nearest_earlier, nearest_later, segment_width
 from jerarca.operators.audit import TABLE_COLUMNS, TABLE_KEYS
 from jerarca.runtime import lookup_side
 
@@ -102,10 +103,9 @@ def _own_events(table: str, start: DataFrame, changes: DataFrame) -> DataFrame:
     return initial.unionByName(own.where(F.col("id").isNotNull()))
 
 
-def _versions(events: DataFrame) -> DataFrame:
+def _versions(events: DataFrame, width: int) -> DataFrame:
     """Own events with the seq of the row's next own event (NULL for the last)."""
-    w = Window.partitionBy("id").orderBy("seq")
-    return events.withColumn("end_seq", F.lead("seq").over(w))
+    return nearest_later(events, "id", "seq", F.col("seq"), "end_seq", width)
 
 
 def direct_offs(changes: DataFrame, table: str) -> DataFrame:
@@ -118,15 +118,15 @@ def direct_offs(changes: DataFrame, table: str) -> DataFrame:
         F.col("changed_at").alias("cause_changed_at"), F.col("actor").alias("cause_actor"))
 
 
-def _reach_children(parent_offs: DataFrame, child_versions: DataFrame, parent_key: str) -> DataFrame:
+def _reach_children(parent_offs: DataFrame, child_versions: DataFrame, parent_key: str,
+                    width: int) -> DataFrame:
     """Children whose version valid at ``t`` hangs from the switched-off parent."""
     v = child_versions.where(F.col("exists"))
     offs = parent_offs.select(F.col("id").alias("_parent"), "t", "cause_changed_at", "cause_actor")
     cond = ((v[f"v_{parent_key}"] == offs["_parent"]) & (v["seq"] < offs["t"])
             & (v["end_seq"].isNull() | (v["end_seq"] > offs["t"])))
     hit = v.join(offs, cond, "inner")
-    prev_cascade = F.lag("t").over(Window.partitionBy("id").orderBy("t"))
-    hit = hit.withColumn("_prev_t", prev_cascade)
+    hit = nearest_earlier(hit, "id", "t", F.col("t"), "_prev_t", width)
     already_off = (F.col("v_activo").eqNullSafe(F.lit(False))
                    | (F.col("_prev_t").isNotNull() & (F.col("_prev_t") > F.col("seq"))))
     return hit.withColumn("already_off", already_off).drop("_prev_t", "_parent")
@@ -141,14 +141,15 @@ def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
     callers that write several outputs from one result.
     """
     start = {"item_grupo": groups, "item_clase": classes, "item_familia": families}
-    versions = {t: _versions(_own_events(t, start[t], changes)) for t in LEVELS}
+    width = segment_width(changes, "seq")
+    versions = {t: _versions(_own_events(t, start[t], changes), width) for t in LEVELS}
     if persist:
         versions = {t: v.persist() for t, v in versions.items()}
     offs = {t: direct_offs(changes, t) for t in LEVELS}
     cascades = {}
     for parent in ("item_grupo", "item_clase"):
         child = CHILD_TABLE[parent]
-        reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child])
+        reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child], width)
         if persist:
             reached = reached.persist()
         cascades[child] = reached

@@ -2,18 +2,19 @@
 
 Every INSERT or UPDATE gives a version that starts at its modification time
 (else the change time) and ends at the modification time of the room's first
-later UPDATE that has one. The end is found with one window per room ordered by
-``seq`` descending over a frame ending one row before the current row, which
-Spark evaluates incrementally in a single pass over the room's changes.
+later UPDATE that has one. Per-room scans in ``seq`` order run over bounded
+seq segments (``jerarca.operators.ordered``), so a room with a large share of
+all changes is still spread over many tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jerarca.operators.ordered import nearest_later, running_max_earlier, segment_width
 from jerarca.sources.tables import ROOM_COLUMNS
 
 ROOM_KEY = "id_patrimonio_ambiente"
@@ -30,11 +31,10 @@ def closing_time() -> F.Column:
     return F.when(F.col("op") == F.lit("UPDATE"), F.col("fecha_modificacion"))
 
 
-def build_history(changes: DataFrame) -> DataFrame:
+def build_history(changes: DataFrame, width: int | None = None) -> DataFrame:
     """Versions with validity intervals from distinct changes of any set of rooms."""
-    later = (Window.partitionBy(ROOM_KEY).orderBy(F.col("seq").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    with_end = changes.withColumn("fecha_final", F.last(closing_time(), ignorenulls=True).over(later))
+    width = width or segment_width(changes, "seq")
+    with_end = nearest_later(changes, ROOM_KEY, "seq", closing_time(), "fecha_final", width)
     return (with_end.where(F.col("op").isin("INSERT", "UPDATE"))
             .withColumn("fecha_inicio", F.coalesce("fecha_modificacion", "changed_at"))
             .select(*HISTORY_COLUMNS))
@@ -82,12 +82,12 @@ def open_versions(history: DataFrame) -> DataFrame:
             .where(F.col("open_versions") > 1))
 
 
-def late_changes(feed: DataFrame) -> DataFrame:
+def late_changes(feed: DataFrame, width: int | None = None) -> DataFrame:
     """Changes with an earlier ``changed_at`` than some lower-seq change of the room."""
-    prior = (Window.partitionBy(ROOM_KEY).orderBy("seq")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    with_prior = distinct_changes(feed).withColumn("max_prior_changed_at",
-                                                   F.max("changed_at").over(prior))
+    changes = distinct_changes(feed)
+    width = width or segment_width(changes, "seq")
+    with_prior = running_max_earlier(changes, ROOM_KEY, "seq", F.col("changed_at"),
+                                     "max_prior_changed_at", width)
     return (with_prior.where(F.col("max_prior_changed_at") > F.col("changed_at"))
             .select("seq", ROOM_KEY, "op", "changed_at", "max_prior_changed_at"))
 
