@@ -9,10 +9,11 @@ no join back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jerarca.operators.joins import skew_safe_left_join
+from jerarca.operators.keys import rank_within_groups
 from jerarca.runtime import DEFAULT_BROADCAST_ROWS
 from jerarca.sources.tables import ASSET_COLUMNS
 
@@ -58,16 +59,17 @@ def is_candidate() -> F.Column:
 
 
 def rank_duplicates(enriched: DataFrame) -> DataFrame:
-    """Rank candidates within their group by frequency descending, then asset id.
+    """Rank candidates within their group by frequency descending, then asset id,
+    with ``kept_id``, the group's rank-1 asset.
 
-    A diagnostic view: it numbers every row of a group, so each group is
-    sorted within one task.
+    The rank comes from a distributed global numbering, not a window per
+    group, so a very large group does not land in one task.
     """
-    w = Window.partitionBy(*GROUP_KEYS).orderBy(F.col("frecuencia").desc(),
-                                               F.col("id_patrimonio_bien").asc())
-    return (enriched.where(is_candidate())
-            .withColumn("ranking", F.row_number().over(w))
-            .withColumn("kept_id", F.first("id_patrimonio_bien").over(w)))
+    ranked = rank_within_groups(
+        enriched.where(is_candidate()), GROUP_KEYS,
+        [F.col("frecuencia").desc(), F.col("id_patrimonio_bien").asc()], "ranking",
+        first_of="id_patrimonio_bien")
+    return ranked.withColumnRenamed("first_id_patrimonio_bien", "kept_id")
 
 
 def remove_duplicates(enriched: DataFrame) -> DataFrame:

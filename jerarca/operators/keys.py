@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jerarca.runtime import reliable_checkpoint
+from jerarca.runtime import lookup_side, reliable_checkpoint
 
 
 def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -53,3 +53,30 @@ def key_high_water_mark(df: DataFrame, key: str) -> DataFrame:
     """One row: ``high`` (largest key, or 1 for an empty or all-NULL key) and ``next_id``."""
     high = F.coalesce(F.max(F.col(key)).cast("long"), F.lit(1).cast("long"))
     return df.agg(high.alias("high")).withColumn("next_id", F.col("high") + 1)
+
+
+def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
+                       rank_col: str, first_of: str | None = None) -> DataFrame:
+    """Rank rows 1, 2, ... within each group (NULL group values equal) in ``order``.
+
+    Rows are numbered globally in (group, order) order with the distributed
+    numbering, and each group's first number is subtracted, so a group with a
+    large share of the rows is spread over many range partitions instead of one
+    window task. With ``first_of`` the column value of each group's first row
+    is added as ``first_<first_of>``.
+    """
+    numbered = assign_surrogate_keys(df, [*group_cols, *order], "_grn", start=1)
+    aggs = [F.min("_grn").alias("_first")]
+    if first_of:
+        aggs.append(F.min_by(first_of, "_grn").alias(f"first_{first_of}"))
+    firsts = numbered.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group_cols]).agg(*aggs)
+    cond = None
+    for g in group_cols:
+        term = numbered[g].eqNullSafe(firsts[f"_g_{g}"])
+        cond = term if cond is None else cond & term
+    # One row per group: broadcast when small; otherwise a shuffle join in which
+    # AQE splits the partitions of very large groups.
+    firsts = lookup_side(firsts)
+    joined = numbered.join(firsts, cond, "inner")
+    return (joined.withColumn(rank_col, (F.col("_grn") - F.col("_first") + 1).cast("int"))
+            .drop("_grn", "_first", *[f"_g_{g}" for g in group_cols]))
