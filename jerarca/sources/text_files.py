@@ -15,22 +15,25 @@ def write_joined_text(chunks: DataFrame, path: str, order_col: str = "chunk",
                       text_col: str = "text", sep: str = ",") -> None:
     """Write the chunk texts joined by ``sep`` as one file with no final newline.
 
-    Spark's text writer ends every record with a line separator, so the file
-    is written through a file-system stream instead (local, HDFS or object
-    store paths). Chunks arrive one partition at a time in chunk order, so no
-    single process ever holds more than one chunk.
+    Spark's text writer ends every record with a line separator, so one task
+    writes the file through a file-system stream (local, HDFS or object-store
+    paths), reading the chunks in order one at a time; the driver sees no data.
+    A retried task rewrites the whole file.
     """
-    from pyarrow import fs
-
-    filesystem, file_path = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    parent = file_path.rsplit("/", 1)[0]
-    if parent:
-        filesystem.create_dir(parent, recursive=True)
-    ordered = chunks.where(chunks[text_col] != "").select(order_col, text_col).orderBy(order_col)
-    first = True
-    with filesystem.open_output_stream(file_path) as out:
-        for row in ordered.toLocalIterator():
-            if not first:
-                out.write(sep.encode("utf-8"))
-            out.write(row[text_col].encode("utf-8"))
-            first = False
+    uri = path if "://" in path else f"file://{path}"
+
+    def write(rows):
+        from pyarrow import fs
+        filesystem, file_path = fs.FileSystem.from_uri(uri)
+        parent = file_path.rsplit("/", 1)[0]
+        if parent:
+            filesystem.create_dir(parent, recursive=True)
+        with filesystem.open_output_stream(file_path) as out:
+            for i, row in enumerate(rows):
+                if i:
+                    out.write(sep.encode("utf-8"))
+                out.write(row[text_col].encode("utf-8"))
+
+    (chunks.where(chunks[text_col] != "").select(order_col, text_col)
+     .repartition(1).sortWithinPartitions(order_col)
+     .foreachPartition(write))

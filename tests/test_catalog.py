@@ -31,3 +31,19 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), sql, base)
+
+
+def test_resolved_id_file_has_no_final_newline(spark, data_root):
+    import glob
+    import os
+
+    from jerarca.plans.activation import activate_items, read_code_list
+    from jerarca.runtime import run_dir
+    from jerarca.sources.tables import read_table
+    base = f"{data_root}/sf0.01"
+    out = run_dir(spark, "test_id_file")
+    activate_items(spark, read_code_list(spark, base), read_table(spark, base, "item_master"), out)
+    text = open(os.path.join(out, "id_item.txt"), encoding="utf-8").read()
+    expected = A.resolved_id_list(spark, base).first()["ids"]
+    assert text == expected and not text.endswith("\n") and "," in text
+    assert glob.glob(os.path.join(out, "annotated_list", "*.parquet"))
