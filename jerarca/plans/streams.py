@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jerarca.runtime import run_dir
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
+from jerarca.streaming import room_log
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int) -> DataFrame:
@@ -38,14 +39,14 @@ def room_history_stream(spark: SparkSession, base_dir: str, max_files: int = 1)
     """Versioned room history maintained from the streamed room feed."""
     out = run_dir(spark, "room_history_stream")
     _, store = J.room_history_stream(_stream(spark, base_dir, "ambiente_changes", max_files), out)
-    return store.latest("history")
+    return room_log.history_view(store)
 
 
 def room_current_state_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
     """The current room table maintained from the streamed room feed."""
     out = run_dir(spark, "room_current_state_stream")
     _, store = J.room_history_stream(_stream(spark, base_dir, "ambiente_changes", max_files), out)
-    return store.latest("current")
+    return room_log.current_view(store)
 
 
 def cascade_deactivation_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:

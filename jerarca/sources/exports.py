@@ -138,3 +138,15 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
         F.when(is_g, value(3)).alias("tipo"),
         F.when(is_g, value(4)).alias("tipo_bien"),
         F.when(is_g, F.lit(None)).when(is_f, value(4)).otherwise(value(3)).cast("int").alias("parent_id"))
+
+
+def read_seed_files(spark, path: str, table: str) -> DataFrame:
+    """Seed statement lines of one table from text files, as (table_name, line_no, line).
+
+    Lines are numbered in file order with the distributed numbering; pass them
+    to :func:`parse_seed_lines`.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("line"),
+                                       F.monotonically_increasing_id().alias("_pos"))
+    numbered = assign_surrogate_keys(raw, ["_pos"], "line_no", start=1)
+    return numbered.select(F.lit(table).alias("table_name"), F.col("line_no").cast("int"), "line")

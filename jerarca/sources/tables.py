@@ -41,3 +41,34 @@ def read_catalog(spark: SparkSession, base_dir: str, name: str = "catalog_flat")
     """Read the flat catalog with missing-value tokens turned into NULL."""
     from jerarca.functions.values import null_missing_columns
     return null_missing_columns(read_table(spark, base_dir, name), CATALOG_COLUMNS)
+
+
+def code_list_scan(spark: SparkSession, path: str, fmt: str = "parquet",
+                   code_col: str = "CODIGO_ITEM") -> DataFrame:
+    """Read a list of item codes, keeping the codes as text (leading zeros intact).
+
+    CSV files are read with a header and every column as text; other formats
+    keep their own types except the code column, which is cast to text.
+    """
+    if fmt == "csv":
+        df = (spark.read.option("header", "true").option("inferSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .csv(path))
+    else:
+        df = spark.read.format(fmt).load(path)
+    return df.withColumn(code_col, df[code_col].cast("string"))
+
+
+def annotated_list_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save a code list with its resolved ids, without any index column."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").option("quoteAll", "false").csv(path)
+    else:
+        writer.format(fmt).save(path)
+
+
+def sort_members(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sort ascending on several keys with NULLs last, text by code point."""
+    from pyspark.sql import functions as F
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])

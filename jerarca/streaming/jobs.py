@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jerarca.operators import cascade as CS
-from jerarca.operators import rooms as R
 from jerarca.operators.audit import audit_records
 from jerarca.operators.lookup import resolve_codes
-from jerarca.runtime import lookup_side
+from jerarca.streaming import room_log
 from jerarca.streaming.snapshots import SnapshotStore, read_if_present
 
 AUDIT_BUCKET = 1_000_000  # audit ids per folder of the audit table
@@ -101,61 +100,66 @@ def _new_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataF
     return fresh
 
 
-def apply_room_batch(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of room changes to history and current state."""
+def apply_room_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
+    """Log one micro-batch's new room changes and append its history and room records."""
     fresh = _new_changes(store, batch, batch_id).persist()
-    store.append_log(batch_id, fresh)
-    prev = store.last_before(batch_id)
-    history = store.read("history", prev)
-    current = store.read("current", prev)
-    if history is None:
-        new_history = R.build_history(fresh)
-        new_current = R.current_state(fresh)
-    else:
-        # Rooms whose applied changes include a seq above one of this batch's
-        # changes are rebuilt from their whole log; the others are merged.
-        log = store.log(batch_id)
-        prior_max = (log.join(fresh.select(R.ROOM_KEY).distinct(), R.ROOM_KEY, "left_semi")
-                     .join(fresh.select("seq"), "seq", "left_anti")
-                     .groupBy(R.ROOM_KEY).agg(F.max("seq").alias("_applied_max")))
-        batch_min = fresh.groupBy(R.ROOM_KEY).agg(F.min("seq").alias("_batch_min"))
-        late_rooms = (batch_min.join(prior_max, R.ROOM_KEY)
-                      .where(F.col("_batch_min") < F.col("_applied_max")).select(R.ROOM_KEY))
-        late_rooms = lookup_side(late_rooms)
-        on_time = fresh.join(late_rooms, R.ROOM_KEY, "left_anti")
-        rebuilt = R.build_history(log.join(late_rooms, R.ROOM_KEY, "left_semi"))
-        kept = history.join(late_rooms, R.ROOM_KEY, "left_anti")
-        new_history = R.merge_history(kept, on_time).unionByName(rebuilt)
-        touched = fresh.select(R.ROOM_KEY).distinct()
-        new_current = (current.join(touched, R.ROOM_KEY, "left_anti")
-                       .unionByName(R.current_state(log.join(touched, R.ROOM_KEY, "left_semi"))))
-    store.write("history", batch_id, new_history)
-    store.write("current", batch_id, new_current)
-    store.commit(batch_id)
+    store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
+    room_log.apply_room_batch(store, fresh, batch_id)
     fresh.unpersist()
 
 
 def room_history_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
     """Maintain versioned room history and the current room table from the feed."""
     store = SnapshotStore(stream.sparkSession, f"{out_dir}/rooms")
-    writer = (stream.writeStream.foreachBatch(lambda b, i: apply_room_batch(store, b, i))
+    writer = (stream.writeStream.foreachBatch(lambda b, i: apply_room_changes(store, b, i))
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return _run(writer, available_now), store
 
 
 # ---------------------------------------------------------------- cascades
 
+ANNULMENT_COLUMNS = ["id_item", "id_familia", "activo_item", "motivo_anulacion", "sys_fech_anulcion",
+                     "id_per_anula", "cause_seq"]
+
+
+def annulment_view(store: SnapshotStore) -> DataFrame | None:
+    """Annulled items as of the last committed batch, each by its first cause.
+
+    The annulment log is append-only. A batch that rebuilds the state from the
+    whole feed starts a new generation; readers keep only the latest one.
+    """
+    done = store.committed()
+    if not done:
+        return None
+    generation = store.read("generation", done[-1]).first()["generation"]
+    log = store._read(f"{store.root}/annulments")
+    if log is None:
+        return None
+    log = log.where(F.col("batch").isin(done) & (F.col("generation") == F.lit(generation)))
+    first = F.min(F.struct("cause_seq", *[c for c in ANNULMENT_COLUMNS if c != "cause_seq"]))
+    return (log.groupBy(F.col("id_item").alias("_i")).agg(first.alias("_a"))
+            .select(*[F.col(f"_a.{c}").alias(c) for c in ANNULMENT_COLUMNS]))
+
+
+def items_view(store: SnapshotStore, items: DataFrame) -> DataFrame:
+    """The item table with every committed annulment applied."""
+    annulled = annulment_view(store)
+    return items if annulled is None else CS.apply_annulments(items, annulled)
+
+
 def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items: DataFrame,
                         batch: DataFrame, batch_id: int, fallback_user: str) -> None:
     """Apply one micro-batch of dimension changes with cascades, annulments and audit.
 
     When every new seq follows the applied ones, the batch is applied to the last
-    committed tables. Otherwise the state is rebuilt from the starting tables
-    and the whole change log, which equals applying the feed in seq order.
+    committed dimension tables and only its new annulments are appended.
+    Otherwise the state is rebuilt from the starting tables and the whole change
+    log (equal to applying the feed in seq order) and a new annulment
+    generation is written.
     """
     spark = batch.sparkSession
     fresh = _new_changes(store, batch, batch_id).persist()
-    store.append_log(batch_id, fresh)
+    store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
     prev = store.last_before(batch_id)
     log = store.log(batch_id)
     applied = log.join(fresh.select("seq"), "seq", "left_anti")
@@ -164,18 +168,23 @@ def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items
     in_order = prev is not None and (applied_max is None or fresh_min is None or fresh_min > applied_max)
     if in_order:
         tables = {t: store.read(t, prev) for t in CS.LEVELS}
-        base_items = store.read("item", prev)
+        generation = store.read("generation", prev).first()["generation"]
         changes = fresh
+        base_items = items_view(store, items)
     else:
         tables = dict(start)
-        base_items = items
+        generation = batch_id
         changes = log
+        base_items = items
     result = CS.apply_changes(tables["item_grupo"], tables["item_clase"], tables["item_familia"],
-                              changes)
-    annulled = CS.annul_items(base_items, result.family_offs)
+                              changes, persist=True)
     for t in CS.LEVELS:
         store.write(t, batch_id, result.tables[t])
-    store.write("item", batch_id, CS.apply_annulments(base_items, annulled))
+    annulled = CS.annul_items(base_items, result.family_offs).withColumn(
+        "generation", F.lit(generation).cast("long"))
+    annulled.write.mode("overwrite").parquet(f"{store.root}/annulments/batch={batch_id}")
+    store.write("generation", batch_id, spark.range(1).select(F.lit(generation).cast("long")
+                                                                .alias("generation")))
     audit_path = f"{store.root}/audit"
     append_new_audit(fresh, batch_id, audit_path, fallback_user)
     append_cascade_audit(spark, result, audit_path, f"{store.root}/cascade_audit", fallback_user)

@@ -1,0 +1,102 @@
+"""Room history and current rooms kept by a stream as append-only logs (merge on read).
+
+Per micro-batch ``b`` the job appends, under ``batch=<b>`` folders:
+
+- ``versions``: version rows the batch creates or changes: its own new versions,
+  open versions it closes, and every version of a room rebuilt because a late
+  change arrived for it;
+- ``rooms``: per room touched, its highest-seq change of the batch (DELETEs too);
+- ``open``: the full set of open versions after the batch. It is bounded by the
+  number of rooms, not by the history.
+
+Readers take, per version seq, the row written by the latest committed batch,
+and per room the change with the highest seq. A batch therefore writes in
+proportion to its own size and the open versions, never the whole history, and a
+retried batch rewrites only its own folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jerarca.operators import rooms as R
+from jerarca.runtime import lookup_side
+from jerarca.sources.tables import ROOM_COLUMNS
+from jerarca.streaming.snapshots import SnapshotStore
+
+ROOM_IMAGE = ["seq", "op", *ROOM_COLUMNS, "fecha_modificacion"]
+
+
+def _append(store: SnapshotStore, table: str, batch_id: int, df: DataFrame) -> None:
+    df.write.mode("overwrite").parquet(f"{store.root}/{table}/batch={batch_id}")
+
+
+def _committed_log(store: SnapshotStore, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` written by committed batches (and by ``before`` when given)."""
+    log = store._read(f"{store.root}/{table}")
+    if log is None:
+        return None
+    keep = store.committed() + ([before] if before is not None else [])
+    return log.where(F.col("batch").isin(keep)) if keep else None
+
+
+def history_view(store: SnapshotStore) -> DataFrame | None:
+    """Room history as of the last committed batch: the latest row per version seq."""
+    log = _committed_log(store, "versions")
+    if log is None:
+        return None
+    latest = F.max_by(F.struct(*R.HISTORY_COLUMNS), F.col("batch"))
+    return log.groupBy("seq").agg(latest.alias("_v")).select(
+        *[F.col(f"_v.{c}").alias(c) for c in R.HISTORY_COLUMNS])
+
+
+def current_view(store: SnapshotStore) -> DataFrame | None:
+    """Current rooms as of the last committed batch: each room's highest-seq change."""
+    log = _committed_log(store, "rooms")
+    if log is None:
+        return None
+    last = log.groupBy(R.ROOM_KEY).agg(F.max(F.struct(*ROOM_IMAGE)).alias("_c"))
+    return (last.where(F.col("_c.op") != F.lit("DELETE"))
+            .select(R.ROOM_KEY, *[F.col(f"_c.{c}").alias(c) for c in ROOM_IMAGE if c != "op"]))
+
+
+def apply_room_batch(store: SnapshotStore, fresh: DataFrame, batch_id: int) -> None:
+    """Apply one batch of new distinct room changes (already logged in ``_log``)."""
+    prev = store.last_before(batch_id)
+    open_prev = store.read("open", prev)
+    touched = fresh.select(R.ROOM_KEY).distinct()
+    latest_in_batch = (fresh.groupBy(R.ROOM_KEY).agg(F.max(F.struct(*ROOM_IMAGE)).alias("_c"))
+                       .select(R.ROOM_KEY, *[F.col(f"_c.{c}").alias(c) for c in ROOM_IMAGE]))
+    rooms_log = _committed_log(store, "rooms")
+    if open_prev is None or rooms_log is None:
+        versions = R.build_history(fresh)
+        _append(store, "versions", batch_id, versions)
+        store.write("open", batch_id, versions.where(F.col("fecha_final").isNull()))
+        _append(store, "rooms", batch_id, latest_in_batch)
+        store.commit(batch_id)
+        return
+    # A room is late when this batch holds a change below a seq already applied to it.
+    applied_max = (rooms_log.join(touched, R.ROOM_KEY, "left_semi")
+                   .groupBy(R.ROOM_KEY).agg(F.max("seq").alias("_applied")))
+    batch_min = fresh.groupBy(R.ROOM_KEY).agg(F.min("seq").alias("_first"))
+    late = lookup_side(batch_min.join(applied_max, R.ROOM_KEY)
+                       .where(F.col("_first") < F.col("_applied")).select(R.ROOM_KEY))
+    on_time = fresh.join(late, R.ROOM_KEY, "left_anti")
+    # On-time rooms: close their open versions at the batch's first timed update.
+    closers = (on_time.where(R.closing_time().isNotNull()).groupBy(R.ROOM_KEY)
+               .agg(F.min_by(R.closing_time(), F.col("seq")).alias("_closes_at")))
+    still_open = open_prev.join(late, R.ROOM_KEY, "left_anti")
+    closed = (still_open.join(closers, R.ROOM_KEY, "inner")
+              .withColumn("fecha_final", F.col("_closes_at")).select(*R.HISTORY_COLUMNS))
+    kept_open = still_open.join(closers, R.ROOM_KEY, "left_anti")
+    new_versions = R.build_history(on_time)
+    # Late rooms: rebuild every version from the whole change log of those rooms.
+    rebuilt = R.build_history(store.log(batch_id).join(late, R.ROOM_KEY, "left_semi"))
+    emitted = new_versions.unionByName(closed).unionByName(rebuilt)
+    _append(store, "versions", batch_id, emitted)
+    open_now = (kept_open.unionByName(new_versions.where(F.col("fecha_final").isNull()))
+                .unionByName(rebuilt.where(F.col("fecha_final").isNull())))
+    store.write("open", batch_id, open_now)
+    _append(store, "rooms", batch_id, latest_in_batch)
+    store.commit(batch_id)

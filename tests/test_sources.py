@@ -54,3 +54,33 @@ def test_latin1_file_round_trip(spark):
     lines = read_latin1_lines(spark, path)
     rows = sorted(tuple(r)[1:] for r in parse_catalog_lines(lines).collect())
     assert rows == [("02", "NIÑO", "x"), ("03", None, None), ("04", "P;Q", 'di"jo')]
+
+
+def test_seed_files_round_trip(spark, data_root):
+    """Seed lines written as text files read back into the dimension rows."""
+    from jerarca.plans.exports import seed_export_lines
+    from jerarca.sources.exports import parse_seed_lines, read_seed_files
+    base = f"{data_root}/odd"
+    lines = seed_export_lines(spark, base)
+    folder = tempfile.mkdtemp(prefix="seeds-")
+    for t in ("item_grupo", "item_clase", "item_familia"):
+        rows = sorted((r["line_no"], r["line"]) for r in lines.where(f"table_name = '{t}'").collect())
+        with open(os.path.join(folder, f"{t}.sql"), "w", encoding="utf-8") as f:
+            f.write("\n".join(line for _, line in rows) + "\n")
+    back = None
+    for t in ("item_grupo", "item_clase", "item_familia"):
+        part = read_seed_files(spark, os.path.join(folder, f"{t}.sql"), t)
+        back = part if back is None else back.unionByName(part)
+    got = sorted(tuple(r) for r in parse_seed_lines(back).collect())
+    want = sorted(tuple(r) for r in parse_seed_lines(lines).collect())
+    assert got == want and len(got) > 6000
+
+
+def test_code_list_scan_keeps_leading_zeros(spark):
+    from jerarca.sources.tables import code_list_scan
+    folder = tempfile.mkdtemp(prefix="codes-")
+    path = os.path.join(folder, "codes.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("CODIGO_ITEM,DESCRIPCION\n020100010001,A\n 0301 ,B\n")
+    rows = [r["CODIGO_ITEM"] for r in code_list_scan(spark, path, "csv").collect()]
+    assert rows == ["020100010001", " 0301 "]

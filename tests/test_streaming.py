@@ -16,6 +16,7 @@ from jerarca.operators.lookup import resolve_codes
 from jerarca.plans import cascade as CP
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
+from jerarca.streaming import room_log
 
 
 def split_feed(src: str, parts: int, shuffled: bool) -> str:
@@ -86,9 +87,9 @@ def test_room_streams_equal_batch(spark, data_root, folder, shuffled):
     out = tempfile.mkdtemp(prefix="out-")
     _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
     changes = read_table(spark, base, "ambiente_changes")
-    assert rows_of(store.latest("history").select(*R.HISTORY_COLUMNS)) == rows_of(R.room_history(changes))
+    assert rows_of(room_log.history_view(store)) == rows_of(R.room_history(changes))
     current = R.current_state(R.distinct_changes(changes))
-    assert rows_of(store.latest("current").select(*current.columns)) == rows_of(current)
+    assert rows_of(room_log.current_view(store).select(*current.columns)) == rows_of(current)
 
 
 @pytest.mark.parametrize("folder,shuffled", [("odd", True), ("sf0.01", False)])
@@ -101,7 +102,12 @@ def test_cascade_stream_equals_batch(spark, data_root, folder, shuffled):
                                              read_table(spark, base, "item_master"), out)
     assert rows_of(J.dimension_state(store)) == rows_of(CP.cascade_deactivation(spark, base))
     annulled = CP.family_annulment_items(spark, base)
-    items = store.latest("item")
+    items = J.items_view(store, read_table(spark, base, "item_master"))
     got = {r["id_item"] for r in items.where("motivo_anulacion = 'ANULACION MASIVA POR ANULACION DE FAMILIA' "
                                              "AND activo_item = 0").collect()}
-    assert {r["id_item"] for r in annulled.collect()} <= got
+    assert {r["id_item"] for r in annulled.collect()} == got - {
+        r["id_item"] for r in read_table(spark, base, "item_master").where(
+            "motivo_anulacion = 'ANULACION MASIVA POR ANULACION DE FAMILIA' AND activo_item = 0").collect()}
+    want = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in annulled.collect()}
+    view = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in J.annulment_view(store).collect()}
+    assert view == want
