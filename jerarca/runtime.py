@@ -79,10 +79,20 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for a broadcast join when its size is proven small.
+def adaptive_enabled(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
 
-    Beyond the bound the table is left as it is, so the join shuffles both
-    sides on the key (sort-merge join, with AQE splitting skewed partitions).
+def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Let a lookup table be broadcast only when its size is proven small.
+
+    With adaptive execution on, Spark measures the lookup side when its stage
+    finishes and turns the join into a broadcast join only below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a
+    shuffle join (with skewed partitions split). Without adaptive execution the
+    rows are counted (at most ``max_rows + 1``) and the side is hinted for a
+    broadcast only under the bound.
     """
+    if adaptive_enabled(df.sparkSession):
+        return df
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
