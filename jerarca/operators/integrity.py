@@ -59,3 +59,26 @@ def high_water_marks(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
         row = key_high_water_mark(df, key).select(F.lit(name).alias("table_name"), "high", "next_id")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def spacing_anomalies(df: DataFrame, table: str, key: str, name_col: str) -> DataFrame:
+    """Rows whose name has leading, trailing or repeated spaces, with the tidied name.
+
+    Parents are matched by exact name, so such names split one parent into
+    several; the tidied form shows what they would match once cleaned.
+    """
+    name = F.col(name_col)
+    tidy = F.trim(F.regexp_replace(name, " {2,}", " "))
+    return (df.where(name.isNotNull() & (name != tidy))
+            .select(F.lit(table).alias("table_name"), F.col(key).cast("int").alias("id"),
+                    name.alias("name"), tidy.alias("tidy_name"),
+                    (name.startswith(" ") | name.endswith(" ")).alias("edge_spaces"),
+                    name.contains("  ").alias("double_spaces")))
+
+
+def duplicate_lines(df: DataFrame, order_col: str, cols: Sequence[str]) -> DataFrame:
+    """Groups of rows equal in ``cols`` (NULLs equal): count and first and last position."""
+    return (df.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(order_col).alias("first_row_seq"),
+                 F.max(order_col).alias("last_row_seq"))
+            .where(F.col("copies") > 1))

@@ -88,3 +88,39 @@ DIMENSION_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 NEXT_ID_PER_TABLE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, coalesce(CAST(max({k}) AS BIGINT), 1) AS high, "
     f"coalesce(CAST(max({k}) AS BIGINT), 1) + 1 AS next_id FROM {n}" for n, k in KEYED_TABLES)
+
+
+def name_spacing_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group, class and family names with stray or repeated spaces."""
+    parts = [I.spacing_anomalies(read_table(spark, base_dir, t), t, k, n) for t, k, n in
+             (("item_grupo", "id_grupo", "descripcion_grupo"), ("item_clase", "id_clase", "nombre_clase"),
+              ("item_familia", "id_familia", "nombre_familia"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def catalog_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog lines repeated exactly (apart from their position), before any distinct."""
+    from jerarca.sources.tables import CATALOG_COLUMNS
+    return I.duplicate_lines(read_table(spark, base_dir, "catalog_flat"), "row_seq", CATALOG_COLUMNS)
+
+
+def _spacing_sql(table, key, name):
+    tidy = f"trim(regexp_replace({name}, ' {{2,}}', ' ', 'g'))"
+    return (f"SELECT '{table}' AS table_name, CAST({key} AS INTEGER) AS id, {name} AS name, {tidy} AS tidy_name, "
+            f"(starts_with({name}, ' ') OR ends_with({name}, ' ')) AS edge_spaces, "
+            f"contains({name}, '  ') AS double_spaces FROM {table} "
+            f"WHERE {name} IS NOT NULL AND {name} <> {tidy}")
+
+
+NAME_SPACING_ANOMALIES_SQL = "\nUNION ALL\n".join([
+    _spacing_sql("item_grupo", "id_grupo", "descripcion_grupo"),
+    _spacing_sql("item_clase", "id_clase", "nombre_clase"),
+    _spacing_sql("item_familia", "id_familia", "nombre_familia"),
+])
+
+CATALOG_DUPLICATE_LINES_SQL = """
+SELECT TIPO_BIEN, TIPO_ITEM, GRUPO_BIEN, NOMBRE_GRUPO, CLASE_BIEN, NOMBRE_CLASE, FAMILIA_BIEN,
+       NOMBRE_FAMILIA, ITEM_BIEN, NOMBRE_ITEM, count(*) AS copies, min(row_seq) AS first_row_seq,
+       max(row_seq) AS last_row_seq
+FROM catalog_flat GROUP BY ALL HAVING count(*) > 1
+"""

@@ -17,6 +17,8 @@ CASES = [
     (CK.hierarchy_orphans, CK.HIERARCHY_ORPHANS_SQL),
     (CK.dimension_key_violations, CK.DIMENSION_KEY_VIOLATIONS_SQL),
     (CK.next_id_per_table, CK.NEXT_ID_PER_TABLE_SQL),
+    (CK.name_spacing_anomalies, CK.NAME_SPACING_ANOMALIES_SQL),
+    (CK.catalog_duplicate_lines, CK.CATALOG_DUPLICATE_LINES_SQL),
     (IT.item_history_view, IT.ITEM_HISTORY_VIEW_SQL),
     (IT.item_revision_enrichment, IT.ITEM_REVISION_ENRICHMENT_SQL),
     (IT.item_revision_counts, IT.ITEM_REVISION_COUNTS_SQL),
