@@ -139,7 +139,6 @@ migrated AS (
 )"""
 
 ASSET_MIGRATION_SQL = _ENRICHED_SQL + "\nSELECT * FROM migrated"
-CATALOG_ASSET_MIGRATION_SQL = None  # built in catalog_asset_sql() from both pipelines
 
 ASSET_ITEM_FREQUENCY_SQL = "SELECT id_item, count(*) AS frecuencia FROM patrimonio_bien GROUP BY id_item"
 

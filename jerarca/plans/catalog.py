@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jerarca.operators import hierarchy as H
 from jerarca.operators.lookup import ambiguous_codes
@@ -75,9 +74,7 @@ def class_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Family dimension of the flat catalog, linked to classes by class name."""
-    catalog = read_catalog(spark, base_dir)
-    groups, classes, families = build_dimensions(catalog)
-    return families
+    return build_dimensions(read_catalog(spark, base_dir))[2]
 
 
 def catalog_migration(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jerarca.runtime import run_dir
 from jerarca.sources import exports as EX
@@ -104,7 +103,3 @@ UNION ALL
 SELECT 'item_familia', CAST(row_number() OVER (ORDER BY id_familia) AS INTEGER), codigo_familia,
        nombre_familia, secuencia_familia, NULL, NULL, id_clase FROM item_familia
 """
-
-ITEM_INSERT_EXPORT_SQL = None  # checked in tests by parsing the statements back
-
-ITEM_COPY_EXPORT_SQL = None  # checked in tests against the csv module
