@@ -48,7 +48,7 @@ def dimension_seed_export(spark: SparkSession, base_dir: str, schema: str = "cat
     lines = seed_export_lines(spark, base_dir, schema).persist()
     path = f"{run_dir(spark, 'dimension_seed_export')}/seeds"
     (lines.repartition("table_name").sortWithinPartitions("table_name", "line_no")
-     .select("table_name", "line").write.mode("overwrite").partitionBy("table_name").text(path))
+     .select("table_name", "line").write.mode("errorifexists").partitionBy("table_name").text(path))
     return lines
 
 

@@ -59,11 +59,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return a reader of it."""
+    """Write ``df`` as Parquet at the new ``path`` and return a reader of it.
+
+    Refuses to write over an existing path: jobs write into fresh run folders.
+    """
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

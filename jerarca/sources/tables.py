@@ -61,7 +61,7 @@ def code_list_scan(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def annotated_list_sink(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save a code list with its resolved ids, without any index column."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", "true").option("quoteAll", "false").csv(path)
     else:

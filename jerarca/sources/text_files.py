@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def text_sink(df: DataFrame, path: str, column: str | None = None) -> None:
-    """Write one UTF-8 line per row of a single text column, replacing earlier output."""
+    """Write one UTF-8 line per row of a single text column into the new folder ``path``."""
     col = column or df.columns[0]
-    df.select(col).write.mode("overwrite").text(path)
+    df.select(col).write.mode("errorifexists").text(path)
 
 
 def write_joined_text(chunks: DataFrame, path: str, order_col: str = "chunk",
@@ -18,16 +18,22 @@ def write_joined_text(chunks: DataFrame, path: str, order_col: str = "chunk",
     Spark's text writer ends every record with a line separator, so one task
     writes the file through a file-system stream (local, HDFS or object-store
     paths), reading the chunks in order one at a time; the driver sees no data.
-    A retried task rewrites the whole file.
+    The file must not exist yet; a retried task rewrites its own partial file.
     """
     uri = path if "://" in path else f"file://{path}"
 
     def write(rows):
         from pyarrow import fs
+        from pyspark import TaskContext
         filesystem, file_path = fs.FileSystem.from_uri(uri)
         parent = file_path.rsplit("/", 1)[0]
         if parent:
             filesystem.create_dir(parent, recursive=True)
+        exists = filesystem.get_file_info(file_path).type != fs.FileType.NotFound
+        # A retried task may find the partial file of its own first attempt and
+        # replace it; any other existing file is left alone.
+        if exists and TaskContext.get().attemptNumber() == 0:
+            raise FileExistsError(file_path)
         with filesystem.open_output_stream(file_path) as out:
             for i, row in enumerate(rows):
                 if i:

@@ -102,6 +102,7 @@ def _new_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataF
 
 def apply_room_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
     """Log one micro-batch's new room changes and append its history and room records."""
+    store.begin(batch_id)
     fresh = _new_changes(store, batch, batch_id).persist()
     store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
     room_log.apply_room_batch(store, fresh, batch_id)
@@ -132,10 +133,10 @@ def annulment_view(store: SnapshotStore) -> DataFrame | None:
     if not done:
         return None
     generation = store.read("generation", done[-1]).first()["generation"]
-    log = store._read(f"{store.root}/annulments")
+    log = store.history("annulments")
     if log is None:
         return None
-    log = log.where(F.col("batch").isin(done) & (F.col("generation") == F.lit(generation)))
+    log = log.where(F.col("generation") == F.lit(generation))
     first = F.min(F.struct("cause_seq", *[c for c in ANNULMENT_COLUMNS if c != "cause_seq"]))
     return (log.groupBy(F.col("id_item").alias("_i")).agg(first.alias("_a"))
             .select(*[F.col(f"_a.{c}").alias(c) for c in ANNULMENT_COLUMNS]))
@@ -158,6 +159,7 @@ def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items
     generation is written.
     """
     spark = batch.sparkSession
+    store.begin(batch_id)
     fresh = _new_changes(store, batch, batch_id).persist()
     store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
     prev = store.last_before(batch_id)
@@ -182,7 +184,7 @@ def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items
         store.write(t, batch_id, result.tables[t])
     annulled = CS.annul_items(base_items, result.family_offs).withColumn(
         "generation", F.lit(generation).cast("long"))
-    annulled.write.mode("overwrite").parquet(f"{store.root}/annulments/batch={batch_id}")
+    store.write("annulments", batch_id, annulled)
     store.write("generation", batch_id, spark.range(1).select(F.lit(generation).cast("long")
                                                                 .alias("generation")))
     audit_path = f"{store.root}/audit"

@@ -1,6 +1,6 @@
 """Room history and current rooms kept by a stream as append-only logs (merge on read).
 
-Per micro-batch ``b`` the job appends, under ``batch=<b>`` folders:
+Per micro-batch ``b`` the job appends, under the batch's attempt folders:
 
 - ``versions``: version rows the batch creates or changes: its own new versions,
   open versions it closes, and every version of a room rebuilt because a late
@@ -12,7 +12,7 @@ Per micro-batch ``b`` the job appends, under ``batch=<b>`` folders:
 Readers take, per version seq, the row written by the latest committed batch,
 and per room the change with the highest seq. A batch therefore writes in
 proportion to its own size and the open versions, never the whole history, and a
-retried batch rewrites only its own folders.
+retried batch writes a new attempt beside the failed one.
 """
 
 from __future__ import annotations
@@ -29,16 +29,12 @@ ROOM_IMAGE = ["seq", "op", *ROOM_COLUMNS, "fecha_modificacion"]
 
 
 def _append(store: SnapshotStore, table: str, batch_id: int, df: DataFrame) -> None:
-    df.write.mode("overwrite").parquet(f"{store.root}/{table}/batch={batch_id}")
+    store.write(table, batch_id, df)
 
 
-def _committed_log(store: SnapshotStore, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of ``table`` written by committed batches (and by ``before`` when given)."""
-    log = store._read(f"{store.root}/{table}")
-    if log is None:
-        return None
-    keep = store.committed() + ([before] if before is not None else [])
-    return log.where(F.col("batch").isin(keep)) if keep else None
+def _committed_log(store: SnapshotStore, table: str) -> DataFrame | None:
+    """Rows of the append-only ``table`` written by committed batches, with ``batch``."""
+    return store.history(table)
 
 
 def history_view(store: SnapshotStore) -> DataFrame | None:

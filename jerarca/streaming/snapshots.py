@@ -1,15 +1,18 @@
-"""Versioned table snapshots committed once per micro-batch.
-
-A ``foreachBatch`` job writes every table of batch ``b`` under ``<root>/<table>/
-batch_id=<b>`` (replacing whatever an earlier attempt of ``b`` left there) and
-then a commit marker. Readers use the newest committed batch, so a batch that
-failed half-way is invisible, and retrying it rewrites the same folders and
-changes nothing. The change log keeps every applied change, one folder per
-batch, so keys hit by late changes can be rebuilt from their whole history.
+"""Versioned tables committed once per micro-batch, without ever replacing files.
+
+A ``foreachBatch`` job writes every table of batch ``b`` into a fresh folder for
+this attempt, ``<root>/<table>/batch=<b>/attempt=<a>``, and then a commit
+marker naming the attempt. Readers use committed attempts only, so an attempt
+that failed half-way is invisible, and a retried batch writes a new attempt
+instead of touching the old one. Nothing is deleted or overwritten. The change
+log keeps every applied change, so keys hit by late changes can be rebuilt from
+their whole history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,53 +32,82 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt: str | None = None
 
     def _read(self, path: str) -> DataFrame | None:
         return read_if_present(self.spark, path)
 
-    def committed(self) -> list[int]:
-        """Committed batch ids, ascending (one small row per batch)."""
+    def begin(self, batch_id: int) -> str:
+        """Start a new attempt of ``batch_id``; its writes go to fresh folders."""
+        self.attempt = "a" + uuid.uuid4().hex
+        return self.attempt
+
+    def committed_attempts(self) -> dict[int, str]:
+        """Committed batch id -> the attempt it committed (one small row per batch)."""
         marks = self._read(f"{self.root}/_commits")
         if marks is None:
-            return []
-        return sorted(r["batch"] for r in marks.select("batch").distinct().collect())
+            return {}
+        out: dict[int, str] = {}
+        for r in marks.select("batch", "attempt_id").collect():
+            out[r["batch"]] = max(out.get(r["batch"], ""), r["attempt_id"])
+        return out
+
+    def committed(self) -> list[int]:
+        return sorted(self.committed_attempts())
 
     def last_before(self, batch_id: int) -> int | None:
         done = [b for b in self.committed() if b < batch_id]
         return done[-1] if done else None
 
-    def table_path(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/batch_id={batch_id}"
+    def _path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch={batch_id}/attempt={attempt}"
 
     def read(self, table: str, batch_id: int | None) -> DataFrame | None:
         """The table as committed by ``batch_id`` (None before the first commit)."""
         if batch_id is None:
             return None
-        return self._read(self.table_path(table, batch_id))
+        attempt = self.committed_attempts().get(batch_id)
+        return None if attempt is None else self._read(self._path(table, batch_id, attempt))
 
-    def write(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
-        path = self.table_path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def write(self, table: str, batch_id: int, df: DataFrame) -> None:
+        """Write this attempt's version of ``table`` for ``batch_id``."""
+        df.write.mode("errorifexists").parquet(self._path(table, batch_id, self.attempt))
+
+    def history(self, table: str, include_current: int | None = None) -> DataFrame | None:
+        """All committed batches' rows of ``table`` (an append-only log), plus this
+        attempt's rows for batch ``include_current`` when given. Adds ``batch``."""
+        log = self._read(f"{self.root}/{table}")
+        if log is None:
+            return None
+        pairs = [(b, a) for b, a in self.committed_attempts().items() if b != include_current]
+        if include_current is not None:
+            pairs.append((include_current, self.attempt))
+        if not pairs:
+            return None
+        # One row per batch: small enough to broadcast for the semi join.
+        chosen = self.spark.createDataFrame(pairs, "batch long, attempt string")
+        return (log.withColumn("batch", F.col("batch").cast("long"))
+                .join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt"))
 
     def append_log(self, batch_id: int, df: DataFrame) -> None:
-        """Record the changes applied by ``batch_id``; a retry replaces its own folder."""
-        df.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+        """Record the changes this attempt of ``batch_id`` applies."""
+        self.write("_log", batch_id, df)
 
     def log(self, up_to: int, include_current: bool = True) -> DataFrame | None:
         """Changes applied by committed batches before ``up_to``, and with
-        ``include_current`` the changes batch ``up_to`` is applying now."""
-        log = self._read(f"{self.root}/_log")
+        ``include_current`` the changes this attempt of ``up_to`` is applying."""
+        log = self.history("_log", up_to if include_current else None)
         if log is None:
             return None
-        keep = [b for b in self.committed() if b < up_to] + ([up_to] if include_current else [])
-        if not keep:
-            return None
-        return log.where(F.col("batch").isin(keep)).drop("batch")
+        return log.where(F.col("batch") < up_to if not include_current
+                         else F.col("batch") <= up_to).drop("batch")
 
     def commit(self, batch_id: int) -> None:
-        self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
-            f"{self.root}/_commits/b={batch_id}")
+        """Mark this attempt of ``batch_id`` as the committed one."""
+        (self.spark.range(1)
+         .select(F.lit(batch_id).alias("batch"), F.lit(self.attempt).alias("attempt_id"))
+         .write.mode("errorifexists")
+         .parquet(f"{self.root}/_commits/b={batch_id}/a={self.attempt}"))
 
     def latest(self, table: str) -> DataFrame | None:
         done = self.committed()
