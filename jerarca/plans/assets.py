@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jerarca.operators import assets as AS
-from jerarca.plans.catalog import migrate_catalog
+from jerarca.plans.catalog import GROUPS_SQL_CTE, migrate_catalog
 from jerarca.runtime import run_dir, write_table
 from jerarca.sources.tables import ASSET_COLUMNS, read_catalog, read_table
 
@@ -187,3 +187,6 @@ def catalog_asset_sql(items_new_cte: str) -> str:
         "LEFT JOIN item_master i", "LEFT JOIN items_new_full i")
     return ("WITH " + items_new_cte + """,
 items_new_full AS (SELECT id_item, id_familia FROM items_new)""" + body + "\nSELECT * FROM migrated")
+
+
+CATALOG_ASSET_MIGRATION_SQL = catalog_asset_sql(GROUPS_SQL_CTE)

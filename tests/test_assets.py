@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jerarca.operators import assets as AS
 from jerarca.plans import assets as P
-from jerarca.plans.catalog import GROUPS_SQL_CTE
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -19,7 +18,7 @@ CASES = [
     (P.asset_uniqueness_violations, P.ASSET_UNIQUENESS_VIOLATIONS_SQL),
     (P.asset_specific_item_backfill, P.ASSET_SPECIFIC_ITEM_BACKFILL_SQL),
     (P.assets_by_family_state, P.ASSETS_BY_FAMILY_STATE_SQL),
-    (P.catalog_asset_migration, P.catalog_asset_sql(GROUPS_SQL_CTE)),
+    (P.catalog_asset_migration, P.CATALOG_ASSET_MIGRATION_SQL),
 ]
 
 
