@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "reachable from every executor")
     root = tempfile.mkdtemp(prefix="jerarca-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 
