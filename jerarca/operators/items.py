@@ -85,17 +85,20 @@ def resolve_roots(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
             break
         r = resolved.select(F.col("id_item").alias("_r_id"), F.col("root_id").alias("_r_root"),
                             F.col("depth").alias("_r_depth"), F.col("broken").alias("_r_broken"))
-        step = frontier.join(r, frontier["_ptr"] == r["_r_id"], "left")
-        newly = step.where(F.col("_r_id").isNotNull()).select(
+        # Inner join: the frontier shrinks every round, so adaptive execution can
+        # broadcast it and stream the resolved table instead of shuffling it.
+        hits = frontier.join(r, frontier["_ptr"] == r["_r_id"], "inner")
+        newly = hits.select(
             "id_item", F.col("_r_root").alias("root_id"),
             (F.col("_dist") + F.col("_r_depth")).alias("depth"), F.col("_r_broken").alias("broken"))
-        pending = step.where(F.col("_r_id").isNull()).select("id_item", "_ptr", "_dist")
+        newly = reliable_checkpoint(newly)
+        pending = frontier.join(newly.select(F.col("id_item").alias("_done")),
+                                frontier["id_item"] == F.col("_done"), "left_anti")
         nxt = frontier.select(F.col("id_item").alias("_n_id"), F.col("_ptr").alias("_n_ptr"),
                               F.col("_dist").alias("_n_dist"))
         jumped = (pending.join(nxt, pending["_ptr"] == nxt["_n_id"], "inner")
                   .select("id_item", F.col("_n_ptr").alias("_ptr"),
                           (F.col("_dist") + F.col("_n_dist")).alias("_dist")))
-        newly = reliable_checkpoint(newly)
         frontier = reliable_checkpoint(jumped)
         # Each piece is checkpointed, so the union's lineage stays one level deep.
         resolved = resolved.unionByName(newly)
