@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from jerarca.functions.values import null_if_missing
 
-# One field: a double-quoted text (quotes doubled inside) or anything up to the
-# next ';'. A field starts at the line start or right after a ';'.
-_FIELD = r'(?<=^|;)("(?:[^"]|"")*"|[^;]*)'
+# One field: an optional double-quoted part (quotes doubled inside, ';' allowed)
+# followed by anything up to the next ';'. A field starts at the line start or
+# right after a ';'.
+_FIELD = r'(?<=^|;)((?:"(?:[^"]|"")*")?[^;]*)'
 
 
 def split_fields(line) -> F.Column:
@@ -25,10 +26,12 @@ def split_fields(line) -> F.Column:
 
 
 def unquote(field: F.Column) -> F.Column:
-    """A quoted field without its quotes and with '""' read as '"'."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
+    """A field with its quoted part unwrapped: quotes dropped, '""' read as '"', and
+    any text after the closing quote kept."""
+    pattern = r'^"((?:[^"]|"")*)"(.*)$'
+    inner = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_extract(field, pattern, 2)
+    return F.when(field.rlike(pattern), F.concat(inner, rest)).otherwise(field)
 
 
 def read_latin1_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,14 +56,19 @@ def header_line(lines: DataFrame) -> tuple[int | None, list[str]]:
     first = lines.orderBy("line_no").select("line_no", "line").first()
     if first is None:
         return None, []
-    names = [f[1:-1].replace('""', '"') if len(f) >= 2 and f.startswith('"') and f.endswith('"')
-             else f for f in _python_split(first["line"])]
+    names = [_python_unquote(f) for f in _python_split(first["line"])]
     return first["line_no"], names
 
 
 def _python_split(line: str) -> list[str]:
     import re
-    return re.findall(r'(?:(?<=^)|(?<=;))("(?:[^"]|"")*"|[^;]*)', line)
+    return re.findall(r'(?:(?<=^)|(?<=;))((?:"(?:[^"]|"")*")?[^;]*)', line)
+
+
+def _python_unquote(field: str) -> str:
+    import re
+    m = re.match(r'^"((?:[^"]|"")*)"(.*)$', field, re.S)
+    return m.group(1).replace('""', '"') + m.group(2) if m else field
 
 
 def _body(lines: DataFrame, header_no: int | None) -> DataFrame:

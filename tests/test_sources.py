@@ -48,12 +48,16 @@ def test_latin1_file_round_trip(spark):
             "02;NIÑO;x\n"
             "03;NA\n"
             "04;\"P;Q\";\"di\"\"jo\"\n"
-            "05;a;b;c\n")
+            "05;a;b;c\n"
+            "06;\"ab\"cd;\n")
     with open(path, "wb") as f:
         f.write(text.encode("latin-1"))
     lines = read_latin1_lines(spark, path)
     rows = sorted(tuple(r)[1:] for r in parse_catalog_lines(lines).collect())
-    assert rows == [("02", "NIÑO", "x"), ("03", None, None), ("04", "P;Q", 'di"jo')]
+    assert rows == [("02", "NIÑO", "x"), ("03", None, None), ("04", "P;Q", 'di"jo'),
+                    ("06", "abcd", None)]
+    expected = next(csv.reader(['06;"ab"cd;'], delimiter=";", quotechar='"'))
+    assert expected == ["06", "abcd", ""]
 
 
 def test_seed_files_round_trip(spark, data_root):
