@@ -12,11 +12,15 @@ Per micro-batch ``b`` the job appends, under the batch's attempt folders:
 Readers take, per version seq, the row written by the latest committed batch,
 and per room the change with the highest seq. A batch therefore writes in
 proportion to its own size and the open versions, never the whole history, and a
-retried batch writes a new attempt beside the failed one.
+retried batch writes a new attempt beside the failed one. ``compact_room_logs``
+folds the logs into a snapshot now and then, so reads stay proportional to the
+history rather than to the number of batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,29 +36,75 @@ def _append(store: SnapshotStore, table: str, batch_id: int, df: DataFrame) -> N
     store.write(table, batch_id, df)
 
 
-def _committed_log(store: SnapshotStore, table: str) -> DataFrame | None:
-    """Rows of the append-only ``table`` written by committed batches, with ``batch``."""
-    return store.history(table)
+def _last_compaction(store: SnapshotStore) -> tuple[int, str] | None:
+    """(batch, attempt) of the newest finished compaction, if any."""
+    marks = store._read(f"{store.root}/_compactions")
+    if marks is None:
+        return None
+    row = marks.orderBy(F.col("upto").desc(), F.col("attempt_id").desc()).first()
+    return None if row is None else (row["upto"], row["attempt_id"])
 
 
-def history_view(store: SnapshotStore) -> DataFrame | None:
-    """Room history as of the last committed batch: the latest row per version seq."""
-    log = _committed_log(store, "versions")
+def _committed_log(store: SnapshotStore, table: str) -> DataFrame | None:
+    """Rows of the append-only ``table`` as of the last committed batch, with ``batch``:
+    the newest compacted snapshot plus the logs of the batches after it."""
+    log = store.history(table)
+    done = _last_compaction(store)
+    if done is None:
+        return log
+    upto, attempt = done
+    base = store._read(f"{store.root}/_compacted/{table}/upto={upto}/attempt={attempt}")
+    base = base.withColumn("batch", F.lit(upto).cast("long"))
     if log is None:
-        return None
+        return base
+    return base.unionByName(log.where(F.col("batch") > upto))
+
+
+def _latest_versions(log: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*R.HISTORY_COLUMNS), F.col("batch"))
     return log.groupBy("seq").agg(latest.alias("_v")).select(
         *[F.col(f"_v.{c}").alias(c) for c in R.HISTORY_COLUMNS])
 
 
+def _latest_rooms(log: DataFrame) -> DataFrame:
+    last = log.groupBy(R.ROOM_KEY).agg(F.max(F.struct(*ROOM_IMAGE)).alias("_c"))
+    return last.select(R.ROOM_KEY, *[F.col(f"_c.{c}").alias(c) for c in ROOM_IMAGE])
+
+
+def history_view(store: SnapshotStore) -> DataFrame | None:
+    """Room history as of the last committed batch: the latest row per version seq."""
+    log = _committed_log(store, "versions")
+    return None if log is None else _latest_versions(log)
+
+
 def current_view(store: SnapshotStore) -> DataFrame | None:
     """Current rooms as of the last committed batch: each room's highest-seq change."""
     log = _committed_log(store, "rooms")
     if log is None:
         return None
-    last = log.groupBy(R.ROOM_KEY).agg(F.max(F.struct(*ROOM_IMAGE)).alias("_c"))
-    return (last.where(F.col("_c.op") != F.lit("DELETE"))
-            .select(R.ROOM_KEY, *[F.col(f"_c.{c}").alias(c) for c in ROOM_IMAGE if c != "op"]))
+    return _latest_rooms(log).where(F.col("op") != F.lit("DELETE")).drop("op")
+
+
+def compact_room_logs(store: SnapshotStore) -> int | None:
+    """Write the merged history and per-room records as of the last committed batch.
+
+    Readers then read this snapshot plus only the logs of later batches. Older
+    log folders are kept (nothing is deleted); a compaction that fails half-way
+    has no marker and is ignored. Returns the batch compacted up to.
+    """
+    done = store.committed()
+    if not done:
+        return None
+    upto = done[-1]
+    attempt = "a" + uuid.uuid4().hex
+    for table, merged in (("versions", history_view(store)),
+                          ("rooms", _latest_rooms(_committed_log(store, "rooms")))):
+        merged.write.mode("errorifexists").parquet(
+            f"{store.root}/_compacted/{table}/upto={upto}/attempt={attempt}")
+    (store.spark.range(1).select(F.lit(upto).cast("long").alias("upto"),
+                                 F.lit(attempt).alias("attempt_id"))
+     .write.mode("errorifexists").parquet(f"{store.root}/_compactions/u={upto}/a={attempt}"))
+    return upto
 
 
 def apply_room_batch(store: SnapshotStore, fresh: DataFrame, batch_id: int) -> None:

@@ -111,3 +111,25 @@ def test_cascade_stream_equals_batch(spark, data_root, folder, shuffled):
     want = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in annulled.collect()}
     view = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in J.annulment_view(store).collect()}
     assert view == want
+
+
+def test_room_stream_with_compaction_and_restart(spark, data_root):
+    base = f"{data_root}/odd"
+    feed = split_feed(f"{base}/ambiente_changes.parquet", 4, True)
+    out = tempfile.mkdtemp(prefix="out-")
+    later = sorted(os.listdir(feed))[2:]
+    hold = tempfile.mkdtemp(prefix="hold-")
+    for f in later:
+        os.rename(os.path.join(feed, f), os.path.join(hold, f))
+    _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
+    assert room_log.compact_room_logs(store) is not None
+    for f in later:
+        os.rename(os.path.join(hold, f), os.path.join(feed, f))
+    _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
+    changes = read_table(spark, base, "ambiente_changes")
+    want_history = rows_of(R.room_history(changes))
+    current = R.current_state(R.distinct_changes(changes))
+    assert rows_of(room_log.history_view(store)) == want_history
+    assert rows_of(room_log.current_view(store).select(*current.columns)) == rows_of(current)
+    room_log.compact_room_logs(store)
+    assert rows_of(room_log.history_view(store)) == want_history
