@@ -120,6 +120,7 @@ def test_cascade_stops_at_inactive_class_and_reactivation_does_not_cascade(spark
 def test_audit_fallback_user_noop_update_and_null_fields(spark):
     t = dt.datetime(2025, 3, 4, 5, 6, 7)
     same = _img(id_clase=10, codigo_clase="01", nombre_clase=None, id_grupo=2, activo=True)
+    # "maria" is a made-up user name for the test
     changes = _changes(spark, [
         (5, "item_clase", "UPDATE", same, same, None, t),
         (6, "item_clase", "UPDATE", same, same, "", t),
