@@ -10,6 +10,8 @@ used: a late change is never dropped, it makes its keys rebuild instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,11 +125,19 @@ ANNULMENT_COLUMNS = ["id_item", "id_familia", "activo_item", "motivo_anulacion",
                      "id_per_anula", "cause_seq"]
 
 
+def _annulment_compaction(store: SnapshotStore):
+    marks = store._read(f"{store.root}/_annulment_compactions")
+    if marks is None:
+        return None
+    return marks.orderBy(F.col("upto").desc(), F.col("attempt_id").desc()).first()
+
+
 def annulment_view(store: SnapshotStore) -> DataFrame | None:
     """Annulled items as of the last committed batch, each by its first cause.
 
     The annulment log is append-only. A batch that rebuilds the state from the
-    whole feed starts a new generation; readers keep only the latest one.
+    whole feed starts a new generation; readers keep only the latest one. A
+    compacted snapshot of the same generation replaces the logs up to its batch.
     """
     done = store.committed()
     if not done:
@@ -137,11 +147,40 @@ def annulment_view(store: SnapshotStore) -> DataFrame | None:
     if log is None:
         return None
     log = log.where(F.col("generation") == F.lit(generation))
+    mark = _annulment_compaction(store)
+    if mark is not None and mark["generation"] == generation:
+        snap = store._read(f"{store.root}/_compacted/annulments/upto={mark['upto']}/"
+                           f"attempt={mark['attempt_id']}")
+        log = snap.unionByName(log.where(F.col("batch") > mark["upto"]).select(*snap.columns))
     first = F.min(F.struct("cause_seq", *[c for c in ANNULMENT_COLUMNS if c != "cause_seq"]))
     return (log.groupBy(F.col("id_item").alias("_i")).agg(first.alias("_a"))
             .select(*[F.col(f"_a.{c}").alias(c) for c in ANNULMENT_COLUMNS]))
 
 
+def compact_annulments(store: SnapshotStore) -> int | None:
+    """Fold the annulment log into a snapshot as of the last committed batch.
+
+    Nothing is deleted; a compaction without its marker is ignored, and a later
+    rebuild (a new generation) makes the snapshot obsolete.
+    """
+    done = store.committed()
+    view = annulment_view(store)
+    if view is None:
+        return None
+    upto = done[-1]
+    generation = store.read("generation", upto).first()["generation"]
+    attempt = "a" + uuid.uuid4().hex
+    (view.withColumn("generation", F.lit(generation).cast("long"))
+     .write.mode("errorifexists")
+     .parquet(f"{store.root}/_compacted/annulments/upto={upto}/attempt={attempt}"))
+    (store.spark.range(1).select(F.lit(upto).cast("long").alias("upto"),
+                                 F.lit(generation).cast("long").alias("generation"),
+                                 F.lit(attempt).alias("attempt_id"))
+     .write.mode("errorifexists")
+     .parquet(f"{store.root}/_annulment_compactions/u={upto}/a={attempt}"))
+    return upto
+
+
 def items_view(store: SnapshotStore, items: DataFrame) -> DataFrame:
     """The item table with every committed annulment applied."""
     annulled = annulment_view(store)

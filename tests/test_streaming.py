@@ -133,3 +133,25 @@ def test_room_stream_with_compaction_and_restart(spark, data_root):
     assert rows_of(room_log.current_view(store).select(*current.columns)) == rows_of(current)
     room_log.compact_room_logs(store)
     assert rows_of(room_log.history_view(store)) == want_history
+
+
+def test_cascade_stream_with_annulment_compaction(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    feed = split_feed(f"{base}/catalog_changes.parquet", 3, False)
+    out = tempfile.mkdtemp(prefix="out-")
+    later = sorted(os.listdir(feed))[1:]
+    hold = tempfile.mkdtemp(prefix="hold-")
+    for f in later:
+        os.rename(os.path.join(feed, f), os.path.join(hold, f))
+    start = {t: read_table(spark, base, t) for t in ("item_grupo", "item_clase", "item_familia")}
+    items = read_table(spark, base, "item_master")
+    _, store = J.cascade_deactivation_stream(J.read_stream(spark, feed, max_files=1), start, items, out)
+    J.compact_annulments(store)
+    for f in later:
+        os.rename(os.path.join(hold, f), os.path.join(feed, f))
+    _, store = J.cascade_deactivation_stream(J.read_stream(spark, feed, max_files=1), start, items, out)
+    want = {r["id_item"]: (r["cause_seq"], r["id_per_anula"])
+            for r in CP.family_annulment_items(spark, base).collect()}
+    got = {r["id_item"]: (r["cause_seq"], r["id_per_anula"]) for r in J.annulment_view(store).collect()}
+    assert got == want
+    assert rows_of(J.dimension_state(store)) == rows_of(CP.cascade_deactivation(spark, base))
