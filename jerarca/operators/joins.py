@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jerarca.runtime import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from jerarca.runtime import DEFAULT_BROADCAST_ROWS, adaptive_enabled, fits_broadcast
 
 
 def skew_safe_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
@@ -21,16 +21,21 @@ def skew_safe_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by
     """Left join ``facts`` to ``lookup`` (one row per ``key``) on ``key``.
 
     ``spread_by`` is a fact column that varies within a key (such as the fact's
-    own id) and picks the salt. ``heavy_keys`` lists keys to salt; it must be
-    small (it is broadcast after a size check).
+    own id) and picks the salt. ``heavy_keys`` lists keys to salt: keys holding
+    more than some threshold T of N facts, so there are at most N / T of them,
+    a bound that holds before any count. With adaptive execution on, no row is
+    counted: the salted join runs and Spark turns it into a broadcast join at
+    runtime when the measured lookup side is small. Without it, the lookup and
+    the heavy keys are counted first.
     """
-    if fits_broadcast(lookup, max_broadcast_rows):
+    adaptive = adaptive_enabled(facts.sparkSession)
+    if not adaptive and fits_broadcast(lookup, max_broadcast_rows):
         return facts.join(F.broadcast(lookup), key, "left")
     salt_range = F.lit(salts)
     spread = F.pmod(F.xxhash64(F.col(spread_by)), salt_range).cast("int")
     if heavy_keys is not None:
         heavy = heavy_keys.select(F.col(key).alias("_heavy_key")).distinct()
-        if not fits_broadcast(heavy):
+        if not adaptive and not fits_broadcast(heavy):
             raise ValueError("heavy key set is too large to broadcast; raise the threshold")
         facts = facts.join(F.broadcast(heavy.withColumn("_is_heavy", F.lit(True))),
                            facts[key] == F.col("_heavy_key"), "left").drop("_heavy_key")

@@ -73,3 +73,18 @@ def test_hand_written_duplicates(spark):
     assert kept[7]["id_item_especifico"] == 11 and kept[6]["id_item_especifico"] == 99
     violations = AS.uniqueness_violations(AS.migrate_assets(assets, items)).collect()
     assert [(v["estado"], v["ids"]) for v in violations] == [("A", [6, 7])]
+
+
+def test_join_paths_agree_without_adaptive_execution(spark, data_root):
+    """With adaptive execution off, the counted broadcast path and the salted path agree."""
+    base = f"{data_root}/odd"
+    assets = spark.read.parquet(f"{base}/patrimonio_bien.parquet")
+    items = spark.read.parquet(f"{base}/item_master.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fast = sorted(map(tuple, AS.migrate_assets(assets, items).collect()))
+        salted = sorted(map(tuple, AS.migrate_assets(assets, items, max_broadcast_rows=0,
+                                                     heavy_item_assets=10).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert fast == salted and len(fast) > 0
