@@ -3,8 +3,6 @@ materialisation points that survive the loss of an executor."""
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,34 +14,22 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present: it names storage every executor
-    can reach. Only in local mode, where the driver and executors share one
-    machine, do we create a folder when the setting is missing.
+    Where the setting is missing, a folder in Spark's warehouse takes its place:
+    tables are written there too, so every executor can reach it.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "reachable from every executor")
-    root = tempfile.mkdtemp(prefix="jerarca-ckpt-")
-    sc.setCheckpointDir(root)
-    return root
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/jerarca/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of ``job``; writers create it."""
+    return f"{checkpoint_root(spark)}/jerarca/{job}/{uuid.uuid4().hex}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
