@@ -3,7 +3,8 @@
 A signature has 50 symbols of 16 bits in 10 chunks of 5. Two signatures that differ
 in at most 19 symbols differ in at most one symbol of some chunk. So each chunk is
 looked up under five keys, each of which leaves out one symbol, and no such pair is
-missed. Pairs found are confirmed on their full sets of shingles.
+missed. Sets alike to 80 % differ in 10 symbols on average, and fail to share a key
+about twice in a million pairs. Links are confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 CHUNKS = 10
 CHUNK_SYMBOLS = 5
-#: Pairs whose signatures differ in more symbols are not confirmed. Sets alike to 80 %
-#: differ in 10 of 50 on average, and in more than 28 about once in a billion pairs.
-MOST_DIFFERENT = 28
+#: Sets of a neighbourhood that are compared in one task meet in two blocks of about this size.
+BLOCK_SETS = 1_000
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
@@ -52,21 +52,20 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``set_id, signature, shingles`` of each of ``classes``, from the text of its first document."""
+    """``set_id, shingles`` of each of ``classes``, from the text of its first document."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text or "", words) for text in batch.column(2).to_pylist()]
+            sets = [shingle_set(text or "", words) for text in batch.column(1).to_pylist()]
             # Where an id is repeated with other texts, only the right one counts.
             right = np.array([_set_id(found) == wanted for found, wanted
                               in zip(sets, batch.column(0).to_pylist(), strict=True)], bool)
             kept = pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["set_id", "signature", "shingles"])
+                [batch.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))],
+                ["set_id", "shingles"])
             yield kept.filter(pa.array(right))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(classes, "first_id")
-    return (texts.select("set_id", "signature", "text")
-            .mapInArrow(listed, "set_id long, signature array<int>, shingles array<long>")
+    return (texts.select("set_id", "text").mapInArrow(listed, "set_id long, shingles array<long>")
             .dropDuplicates(["set_id"]))
 
 
@@ -79,54 +78,74 @@ def index_keys(symbols: Column) -> Column:
     return F.array(*keys)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("signature").alias(f"{name}_signature"),
-                                    F.col("shingles").alias(f"{name}_shingles"))
-    different = F.size(F.filter(F.arrays_zip("a_signature", "b_signature"),
-                                lambda s: s["a_signature"] != s["b_signature"]))
-    sizes = F.size("a_shingles"), F.size("b_shingles")
-    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)) & (different <= MOST_DIFFERENT))
-    return near.where(100 * common >= SIMILAR_PERCENT * (sizes[0] + sizes[1] - common)).select("a", "b")
+class Overlaps:
+    """Finds which of its sets are similar to one of them, through an index of their shingles."""
 
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        self.sizes = np.array([len(found) for found in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
 
-def link_sets(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, root`` of all linked sets, from the rows ``key, set_id`` of keys that sets share.
+    def similar(self, to: int) -> np.ndarray:
+        first = np.searchsorted(self.shingles, self.sets[to], "left")
+        number = np.searchsorted(self.shingles, self.sets[to], "right") - first
+        places = np.arange(number.sum()) + np.repeat(first - np.cumsum(number) + number, number)
+        common = np.bincount(self.owners[places], minlength=len(self.sets))
+        together = self.sizes + self.sizes[to] - common
+        return np.flatnonzero(100 * common >= SIMILAR_PERCENT * together)
+
+
+def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all sets that chains of similar sets connect.
 
-    A large bucket has far too many pairs. So each set is first compared with the
-    least set of its buckets that shares most keys with it, then, where a bucket
-    still spans several components, with one chance member of each such bucket.
-    Large groups are connected by then. Last, all pairs in a bucket that are still
-    in different components are compared, so no link between components is missed.
+    One set after another outside the largest component so far is compared with
+    all others. When only the largest is left, its members need no comparison
+    among themselves, so a large group of copies takes few steps.
     """
-    def apart(links: DataFrame) -> DataFrame:
-        """The members, with their components, of buckets that span several."""
-        roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
-        placed = buckets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        spans = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        return saved(placed.join(spans.where("low <> high").select("key"), "key"), "apart")
+    index, component = Overlaps(sets), np.arange(len(sets))
+    sizes, asked, links = np.ones(len(sets), np.int64), np.zeros(len(sets), bool), []
+    while True:
+        waiting = np.flatnonzero(~asked & (component != sizes.argmax()))
+        if not len(waiting):
+            return links
+        one = int(waiting[0])
+        asked[one] = True
+        found = index.similar(one)
+        others, firsts = np.unique(component[found], return_index=True)
+        for other, first in zip(others, found[firsts], strict=True):
+            if other != component[one]:
+                links.append((one, int(first)))
+                component[component == other] = component[one]
+                sizes[component[one]] += sizes[other]
+                sizes[other] = 0
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return saved(confirm(ordered.distinct(), sets), "links")
 
+def link_sets(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, root`` of all linked sets, from the rows ``key, set_id`` of keys that sets share.
+
+    Sets that chains of shared keys connect form a neighbourhood, within which all
+    links are found. A large one is cut into blocks, and every two blocks meet in
+    a task of bounded size. Tasks return only the links that connect, so no pair
+    of similar sets becomes a row for its own sake.
+    """
     least = buckets.groupBy("key").agg(F.min("set_id").alias("b"))
-    shared = (buckets.join(least, "key").where("set_id <> b")
-              .groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("keys")))
-    links = compared(shared.groupBy("a").agg(F.max_by("b", F.struct("keys", "b")).alias("b")))
-
-    rows = apart(links)
-    member = F.struct(F.col("set_id").alias("b"), F.col("root").alias("b_root"))
-    chance = rows.groupBy("key").agg(F.min_by(member, F.xxhash64("set_id", "key")).alias("other"))
-    links = links.unionByName(compared(rows.join(chance, "key").where("root <> other.b_root")
-                                       .select(F.col("set_id").alias("a"), "other.b")))
-
-    rows = apart(links)
-    others = rows.select("key", F.col("set_id").alias("b"), F.col("root").alias("b_root"))
-    links = links.unionByName(compared(rows.join(others, "key").where("set_id < b and root <> b_root")
-                                       .select(F.col("set_id").alias("a"), "b")))
+    mates = buckets.join(least, "key").select(F.col("set_id").alias("a"), "b").distinct()
+    nearby = connected_components(mates).select(F.col("node").alias("set_id"), "root")
+    blocks = nearby.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
+    meeting = (nearby.join(blocks, "root").withColumn("own", own).withColumn("other", F.explode(others))
+               .select("set_id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def linked(group: pa.Table) -> pa.Table:
+        ids = group.column("set_id").to_numpy()
+        links = spanning_links([np.asarray(found, np.int64) for found in group.column("shingles").to_numpy()])
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    links = meeting.join(sets, "set_id").groupBy("root", "i", "j").applyInArrow(linked, "a long, b long")
     return connected_components(links)
 
 
