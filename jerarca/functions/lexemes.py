@@ -213,7 +213,7 @@ def _step3(w, rv):
 def spanish_stem(word: str) -> str:
     """Snowball Spanish stem of a lower-case word."""
     if word is None or len(word) < 2:
-        return word
+        return word and word.translate(_ACCENTS)
     rv, r1, r2 = _regions(word)
     w = _step0(word, rv)
     done = _step1(w, r1, r2)
@@ -268,13 +268,12 @@ def positioned_words(df: DataFrame, key: str, text: Column) -> DataFrame:
 
 def postings(df: DataFrame, key: str, text: Column) -> DataFrame:
     """(key, lexeme, positions): distinct lexemes of ``text`` per row with ascending positions."""
-    from jerarca.runtime import lookup_side
     spark = df.sparkSession
     words = positioned_words(df, key, text)
     stops = spark.createDataFrame([(w,) for w in spanish_stop_words()], "stop string")
     kept = words.join(F.broadcast(stops), words["word"] == F.col("stop"), "left_anti")
     vocabulary = kept.select("word").distinct()
-    stems = lookup_side(vocabulary.select(F.col("word").alias("_w"), stem_words("word").alias("lexeme")))
+    stems = vocabulary.select(F.col("word").alias("_w"), stem_words("word").alias("lexeme"))
     lexed = kept.join(stems, kept["word"] == F.col("_w"), "inner")
     return (lexed.groupBy(key, "lexeme")
             .agg(F.sort_array(F.collect_list("pos")).alias("positions")))

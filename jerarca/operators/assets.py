@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from jerarca.operators.joins import skew_safe_left_join
 from jerarca.operators.keys import rank_within_groups
-from jerarca.runtime import DEFAULT_BROADCAST_ROWS
 from jerarca.sources.tables import ASSET_COLUMNS
 
 GROUP_KEYS = ["id_familia", "correlativo", "correlativo_ordinal"]
@@ -36,13 +35,12 @@ def item_facts(assets: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def with_item_facts(assets: DataFrame, items: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                     heavy_item_assets: int = HEAVY_ITEM_ASSETS) -> DataFrame:
     """Add ``id_familia`` (the item's, even NULL; 1 without an item) and ``frecuencia``."""
     facts = item_facts(assets, items)
     heavy = facts.where(F.col("frecuencia") > heavy_item_assets).select("id_item")
     joined = skew_safe_left_join(assets, facts, "id_item", "id_patrimonio_bien",
-                                 heavy_keys=heavy, max_broadcast_rows=max_broadcast_rows)
+                                 heavy_keys=heavy)
     family = F.when(F.col("_matched"), F.col("id_familia")).otherwise(F.lit(1)).cast("int")
     return joined.withColumn("id_familia", family).drop("_matched")
 
@@ -111,12 +109,11 @@ def migrate_assets(assets: DataFrame, items: DataFrame, **kw) -> DataFrame:
 
 def counts_by_family_state(migrated: DataFrame, families: DataFrame, classes: DataFrame) -> DataFrame:
     """Assets and distinct items per (family, class, group, state), aggregated before joining."""
-    from jerarca.runtime import lookup_side
     per_family = (migrated.groupBy("id_familia", "estado_patrimonio_bien")
                   .agg(F.count(F.lit(1)).alias("assets"),
                        F.count_distinct("id_item").alias("items")))
-    fam = lookup_side(families.select("id_familia", "id_clase"))
-    cls = lookup_side(classes.select("id_clase", "id_grupo"))
+    fam = families.select("id_familia", "id_clase")
+    cls = classes.select("id_clase", "id_grupo")
     return (per_family.join(fam, "id_familia", "left").join(cls, "id_clase", "left")
             .select("id_familia", "id_clase", "id_grupo", "estado_patrimonio_bien", "assets",
                     "items"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from jerarca.functions.values import actor_id
 from jerarca.operators.ordered import nearest_earlier, nearest_later, segment_width
 from jerarca.operators.audit import TABLE_COLUMNS, TABLE_KEYS
-from jerarca.runtime import lookup_side
+from jerarca.runtime import reliable_checkpoint
 
 # Text stamped on items annulled because their family was switched off.
 ANNULMENT_REASON = "ANULACION MASIVA POR ANULACION DE FAMILIA"
@@ -137,21 +137,21 @@ def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
     """Apply distinct changes in seq order with their cascades.
 
     ``changes`` must hold one row per seq (see ``distinct_changes``). With
-    ``persist`` the version timelines and cascade events are cached, for
+    ``persist`` the version timelines and cascade events are written to the work folder, for
     callers that write several outputs from one result.
     """
     start = {"item_grupo": groups, "item_clase": classes, "item_familia": families}
     width = segment_width(changes, "seq")
     versions = {t: _versions(_own_events(t, start[t], changes), width) for t in LEVELS}
     if persist:
-        versions = {t: v.persist() for t, v in versions.items()}
+        versions = {t: reliable_checkpoint(v) for t, v in versions.items()}
     offs = {t: direct_offs(changes, t) for t in LEVELS}
     cascades = {}
     for parent in ("item_grupo", "item_clase"):
         child = CHILD_TABLE[parent]
         reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child], width)
         if persist:
-            reached = reached.persist()
+            reached = reliable_checkpoint(reached)
         cascades[child] = reached
         passed_on = reached.where(~F.col("already_off")).select(
             "t", "id", "cause_changed_at", "cause_actor")
@@ -191,7 +191,7 @@ def annul_items(items: DataFrame, family_offs: DataFrame) -> DataFrame:
     """
     first = (family_offs.groupBy(F.col("id").alias("_fam"))
              .agg(F.min(F.struct("t", "cause_changed_at", "cause_actor")).alias("_e")))
-    first = lookup_side(first)
+    first = first
     active = items.where(F.col("activo_item") == F.lit(1))
     hit = active.join(first, active["id_familia"] == first["_fam"], "inner")
     return hit.select(
@@ -221,19 +221,19 @@ def cascade_delete(groups: DataFrame, classes: DataFrame, families: DataFrame,
                    group_ids: DataFrame) -> dict[str, DataFrame]:
     """Remaining rows after deleting ``group_ids`` with their classes and families."""
     gone_groups = group_ids.select(F.col("id_grupo").alias("_g")).distinct()
-    kept_groups = groups.join(lookup_side(gone_groups), groups["id_grupo"] == F.col("_g"), "left_anti")
-    gone_classes = classes.join(lookup_side(gone_groups), classes["id_grupo"] == F.col("_g"),
+    kept_groups = groups.join(gone_groups, groups["id_grupo"] == F.col("_g"), "left_anti")
+    gone_classes = classes.join(gone_groups, classes["id_grupo"] == F.col("_g"),
                                 "left_semi").select(F.col("id_clase").alias("_c"))
-    kept_classes = classes.join(lookup_side(gone_groups), classes["id_grupo"] == F.col("_g"),
+    kept_classes = classes.join(gone_groups, classes["id_grupo"] == F.col("_g"),
                                 "left_anti")
-    kept_families = families.join(lookup_side(gone_classes), families["id_clase"] == F.col("_c"),
+    kept_families = families.join(gone_classes, families["id_clase"] == F.col("_c"),
                                   "left_anti")
     return {"item_grupo": kept_groups, "item_clase": kept_classes, "item_familia": kept_families}
 
 
 def cascade_key_update(child: DataFrame, ref_col: str, key_map: DataFrame) -> DataFrame:
     """Rewrite ``ref_col`` of ``child`` through ``key_map`` (old_id, new_id)."""
-    m = lookup_side(key_map.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new")))
+    m = key_map.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
     j = child.join(m, child[ref_col] == F.col("_old"), "left")
     return j.withColumn(ref_col, F.when(F.col("_old").isNotNull(), F.col("_new"))
                         .otherwise(F.col(ref_col))).drop("_old", "_new")

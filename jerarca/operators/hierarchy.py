@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jerarca.operators.keys import assign_surrogate_keys
-from jerarca.runtime import lookup_side
 
 # How the catalog spells the item type, and the short code the group table stores.
 ITEM_TYPE_CODES = {"SUMINISTROS": "SU", "ACTIVOS FIJOS": "AF"}
@@ -104,7 +103,7 @@ def build_classes(catalog: DataFrame, groups: DataFrame) -> DataFrame:
     """Class dimension: distinct (code, name, group name), linked to the lowest
     group id of that exact name (else 1), numbered from 2 by (group, code, name)."""
     members = catalog.select("CLASE_BIEN", "NOMBRE_CLASE", "NOMBRE_GRUPO").distinct()
-    parents = lookup_side(first_key_per_name(groups, "descripcion_grupo", "id_grupo"))
+    parents = first_key_per_name(groups, "descripcion_grupo", "id_grupo")
     linked = (members.join(parents, members["NOMBRE_GRUPO"] == parents["_parent_name"], "left")
               .withColumn("id_grupo", F.coalesce(F.col("id_grupo"), F.lit(1)).cast("int"))
               .drop("_parent_name"))
@@ -125,7 +124,7 @@ def build_families(catalog: DataFrame, classes: DataFrame) -> DataFrame:
     members = catalog.select(
         "FAMILIA_BIEN", family_sequence(catalog).alias("_sequence"), "NOMBRE_FAMILIA",
         "TIPO_BIEN", "NOMBRE_CLASE").distinct()
-    parents = lookup_side(first_key_per_name(classes, "nombre_clase", "id_clase"))
+    parents = first_key_per_name(classes, "nombre_clase", "id_clase")
     linked = (members.join(parents, members["NOMBRE_CLASE"] == parents["_parent_name"], "left")
               .withColumn("id_clase", F.coalesce(F.col("id_clase"), F.lit(1)).cast("int"))
               .drop("_parent_name"))
@@ -157,9 +156,8 @@ def assign_family_by_prefix(items: DataFrame, families: DataFrame,
     No match, or a code of four characters or fewer, gives family 1; a NULL
     code keeps the item's current family. Items are never added or dropped.
     """
-    by_sequence = lookup_side(
-        families.where(F.col("secuencia_familia").isNotNull())
-        .groupBy("secuencia_familia").agg(F.min("id_familia").alias("_match")))
+    by_sequence = (families.where(F.col("secuencia_familia").isNotNull())
+                   .groupBy("secuencia_familia").agg(F.min("id_familia").alias("_match")))
     keyed = items.withColumn("_prefix", code_prefix("cod_item"))
     joined = keyed.join(by_sequence, keyed["_prefix"] == by_sequence["secuencia_familia"], "left")
     new_family = (F.when(F.col("cod_item").isNull(), F.col("id_familia"))
@@ -201,7 +199,7 @@ def coverage_by_group(catalog: DataFrame, groups_raw: DataFrame, classes: DataFr
     groups = groups_raw.select("id_grupo", *[c for c in groups_raw.columns if c.startswith("raw_")])
     class_counts = classes.groupBy("id_grupo").agg(F.count(F.lit(1)).alias("classes"))
     fam_group = families.select("id_familia", "id_clase").join(
-        lookup_side(classes.select("id_clase", "id_grupo")), "id_clase", "left")
+        classes.select("id_clase", "id_grupo"), "id_clase", "left")
     family_counts = fam_group.groupBy("id_grupo").agg(F.count(F.lit(1)).alias("families"))
     raw_cols = ["GRUPO_BIEN", "NOMBRE_GRUPO", "TIPO_BIEN", "TIPO_ITEM"]
     per_tuple = catalog.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -209,11 +207,11 @@ def coverage_by_group(catalog: DataFrame, groups_raw: DataFrame, classes: DataFr
     for c in raw_cols:
         term = per_tuple[c].eqNullSafe(groups[f"raw_{c}"])
         cond = term if cond is None else cond & term
-    real_groups = lookup_side(groups.where(F.col("id_grupo") != 1))
+    real_groups = groups.where(F.col("id_grupo") != 1)
     catalog_counts = (per_tuple.join(real_groups, cond, "inner")
                       .groupBy("id_grupo").agg(F.sum("_n").alias("catalog_rows")))
     per_family = items.groupBy("id_familia").agg(F.count(F.lit(1)).alias("_n"))
-    item_counts = (per_family.join(lookup_side(fam_group.select("id_familia", "id_grupo")),
+    item_counts = (per_family.join(fam_group.select("id_familia", "id_grupo"),
                                    "id_familia", "left")
                    .groupBy("id_grupo").agg(F.sum("_n").alias("items")))
     out = groups.select("id_grupo")

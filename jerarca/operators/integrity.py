@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jerarca.operators.keys import key_high_water_mark
-from jerarca.runtime import lookup_side
 
 
 def foreign_key_violations(child: DataFrame, child_name: str, child_key: str, ref_col: str,
                            parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key."""
-    keys = lookup_side(parent.select(F.col(parent_key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
     refs = child.where(F.col(ref_col).isNotNull()).select(child_key, ref_col)
     missing = refs.join(keys, refs[ref_col] == keys["_parent_key"], "left_anti")
     return missing.select(

@@ -9,8 +9,6 @@ items take part in later rounds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +60,7 @@ def revision_counts(items: DataFrame, history: DataFrame) -> DataFrame:
                     "first_at", "last_at", "max_corr"))
 
 
-def resolve_roots(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(items: DataFrame) -> DataFrame:
     """Follow ``id_item -> id_item_sup`` links to the last item of each chain.
 
     Returns id_item, root_id, depth, broken (the chain ends at a link to a
@@ -70,19 +68,18 @@ def resolve_roots(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """
     links = items.select("id_item", "id_item_sup")
     known = links.select(F.col("id_item").alias("_known"), F.lit(True).alias("_exists"))
-    start = (links.join(known, links["id_item_sup"] == known["_known"], "left")
-             .select("id_item", "id_item_sup", F.coalesce("_exists", F.lit(False)).alias("_exists")))
-    start = reliable_checkpoint(start)
-    resolved = start.where(~F.col("_exists")).select(
-        "id_item", F.col("id_item").alias("root_id"), F.lit(0).alias("depth"),
-        F.col("id_item_sup").isNotNull().alias("broken"))
+    # Most items have no link; they are settled without a join.
+    linked = links.where(F.col("id_item_sup").isNotNull())
+    start = reliable_checkpoint(
+        linked.join(known, linked["id_item_sup"] == known["_known"], "left")
+        .select("id_item", "id_item_sup", F.coalesce("_exists", F.lit(False)).alias("_exists")))
+    ends = links.where(F.col("id_item_sup").isNull()).select("id_item", F.lit(False).alias("broken"))
+    missing = start.where(~F.col("_exists")).select("id_item", F.lit(True).alias("broken"))
+    resolved = ends.unionByName(missing).select(
+        "id_item", F.col("id_item").alias("root_id"), F.lit(0).alias("depth"), "broken")
     frontier = start.where(F.col("_exists")).select(
         "id_item", F.col("id_item_sup").alias("_ptr"), F.lit(1).alias("_dist"))
-    total = start.count()
-    rounds = max_rounds or (math.ceil(math.log2(max(total, 2))) + 2)
-    for _ in range(rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         r = resolved.select(F.col("id_item").alias("_r_id"), F.col("root_id").alias("_r_root"),
                             F.col("depth").alias("_r_depth"), F.col("broken").alias("_r_broken"))
         # Inner join: the frontier shrinks every round, so adaptive execution can
@@ -92,6 +89,8 @@ def resolve_roots(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
             "id_item", F.col("_r_root").alias("root_id"),
             (F.col("_dist") + F.col("_r_depth")).alias("depth"), F.col("_r_broken").alias("broken"))
         newly = reliable_checkpoint(newly)
+        if newly.isEmpty():
+            break  # a chain that ends has an item one step from a settled one: the rest are cycles
         pending = frontier.join(newly.select(F.col("id_item").alias("_done")),
                                 frontier["id_item"] == F.col("_done"), "left_anti")
         nxt = frontier.select(F.col("id_item").alias("_n_id"), F.col("_ptr").alias("_n_ptr"),

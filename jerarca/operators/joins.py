@@ -1,8 +1,7 @@
 """Lookup joins of a large fact table against a per-key table, safe under skew.
 
-One key may hold a large share of the facts (a popular item, or NULL). A
-broadcast join is used when the lookup side is proven small. Beyond that the
-join shuffles, and keys known to be heavy are salted: their fact rows spread
+One key may hold a large share of the facts (a popular item, or NULL). Where the
+join shuffles, keys known to be heavy are salted: their fact rows spread
 over ``salts`` sub-keys and the matching lookup rows are copied once per salt.
 NULL keys never match, so their rows are spread the same way.
 """
@@ -12,35 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jerarca.runtime import DEFAULT_BROADCAST_ROWS, adaptive_enabled, fits_broadcast
-
 
 def skew_safe_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
-                        heavy_keys: DataFrame | None = None, salts: int = 64,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        heavy_keys: DataFrame | None = None, salts: int = 64) -> DataFrame:
     """Left join ``facts`` to ``lookup`` (one row per ``key``) on ``key``.
 
     ``spread_by`` is a fact column that varies within a key (such as the fact's
-    own id) and picks the salt. ``heavy_keys`` lists keys to salt: keys holding
-    more than some threshold T of N facts, so there are at most N / T of them,
-    a bound that holds before any count. With adaptive execution on, no row is
-    counted: the salted join runs and Spark turns it into a broadcast join at
-    runtime when the measured lookup side is small. Without it, the lookup and
-    the heavy keys are counted first.
+    own id) and picks the salt. ``heavy_keys`` lists the keys to salt. Spark picks
+    each join's strategy by the measured size of its sides.
     """
-    adaptive = adaptive_enabled(facts.sparkSession)
-    if not adaptive and fits_broadcast(lookup, max_broadcast_rows):
-        return facts.join(F.broadcast(lookup), key, "left")
     salt_range = F.lit(salts)
     spread = F.pmod(F.xxhash64(F.col(spread_by)), salt_range).cast("int")
     if heavy_keys is not None:
         heavy = heavy_keys.select(F.col(key).alias("_heavy_key")).distinct()
-        if not adaptive and not fits_broadcast(heavy):
-            raise ValueError("heavy key set is too large to broadcast; raise the threshold")
-        facts = facts.join(F.broadcast(heavy.withColumn("_is_heavy", F.lit(True))),
+        facts = facts.join(heavy.withColumn("_is_heavy", F.lit(True)),
                            facts[key] == F.col("_heavy_key"), "left").drop("_heavy_key")
         is_heavy = F.coalesce(F.col("_is_heavy"), F.lit(False))
-        lookup = (lookup.join(F.broadcast(heavy.withColumn("_is_heavy", F.lit(True))),
+        lookup = (lookup.join(heavy.withColumn("_is_heavy", F.lit(True)),
                               lookup[key] == F.col("_heavy_key"), "left").drop("_heavy_key"))
         lookup = lookup.withColumn(
             "_salt",

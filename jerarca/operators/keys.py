@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jerarca.runtime import lookup_side, reliable_checkpoint
+from jerarca.runtime import reliable_checkpoint
 
 
 def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
@@ -76,7 +76,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence
         cond = term if cond is None else cond & term
     # One row per group: broadcast when small; otherwise a shuffle join in which
     # AQE splits the partitions of very large groups.
-    firsts = lookup_side(firsts)
+    firsts = firsts
     joined = numbered.join(firsts, cond, "inner")
     return (joined.withColumn(rank_col, (F.col("_grn") - F.col("_first") + 1).cast("int"))
             .drop("_grn", "_first", *[f"_g_{g}" for g in group_cols]))

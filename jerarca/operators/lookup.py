@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jerarca.runtime import lookup_side
 
 # Leading and trailing white space: spaces, tabs, line breaks, vertical tab, form feed.
 _EDGE_SPACE = r"^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$"
@@ -23,8 +22,8 @@ def strip_code(c) -> F.Column:
 
 
 def code_index(items: DataFrame, code_col: str = "cod_item", id_col: str = "id_item") -> DataFrame:
-    """One row per non-NULL code with the lowest item id holding it."""
-    return (items.where(F.col(code_col).isNotNull())
+    """One row per code, other than NULL and empty ones, with the lowest item id holding it."""
+    return (items.where(F.col(code_col) != F.lit(""))
             .groupBy(F.col(code_col).alias("_code"))
             .agg(F.min(id_col).alias("_resolved")))
 
@@ -35,7 +34,7 @@ def resolve_codes(rows: DataFrame, items: DataFrame, code_col: str = "CODIGO_ITE
 
     Every input row stays, duplicates included. NULL and blank codes give 0.
     """
-    index = lookup_side(code_index(items))
+    index = code_index(items)
     keyed = rows.withColumn("_lookup", strip_code(code_col))
     joined = keyed.join(index, keyed["_lookup"] == index["_code"], "left")
     return (joined.withColumn(out_col, F.coalesce(F.col("_resolved"), F.lit(0)).cast("long"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jerarca.operators import lookup as L
-from jerarca.runtime import run_dir, write_table
+from jerarca.runtime import reliable_checkpoint, run_dir, write_table
 from jerarca.sources.tables import read_table
 from jerarca.sources.text_files import write_joined_text
 
@@ -47,7 +47,7 @@ def resolved_id_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """The resolved ids as one comma-joined text in first-seen order, and their count."""
     annotated = L.resolve_codes(read_code_list(spark, base_dir),
                                 read_table(spark, base_dir, "item_master"))
-    chunks = L.id_list_chunks(L.first_seen_ids(annotated)).persist()
+    chunks = reliable_checkpoint(L.id_list_chunks(L.first_seen_ids(annotated)))
     write_joined_text(chunks, f"{run_dir(spark, 'resolved_id_list')}/id_item.txt")
     return L.join_id_list(chunks)
 
@@ -56,7 +56,7 @@ def resolved_id_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _RESOLVED_SQL = """
 WITH idx AS (
-  SELECT cod_item, min(id_item) AS id_item FROM item_master WHERE cod_item IS NOT NULL GROUP BY 1
+  SELECT cod_item, min(id_item) AS id_item FROM item_master WHERE cod_item <> '' GROUP BY 1
 ),
 annotated AS (
   SELECT a.row_seq, a.CODIGO_ITEM, a.DESCRIPCION, a.CANTIDAD, coalesce(i.id_item, 0) AS id_item,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jerarca.operators import hierarchy as H
 from jerarca.operators.lookup import ambiguous_codes
-from jerarca.runtime import run_dir, write_table
+from jerarca.runtime import reliable_checkpoint, run_dir, write_table
 from jerarca.sources.tables import CATALOG_COLUMNS, read_catalog, read_table
 
 
@@ -46,13 +46,12 @@ def migrate_catalog(spark: SparkSession, catalog: DataFrame, items: DataFrame,
     fixed once. Row counts per table are returned in ``counts``.
     """
     out_dir = out_dir or run_dir(spark, "catalog_migration")
-    catalog = catalog.select("row_seq", *CATALOG_COLUMNS).persist()
+    catalog = reliable_checkpoint(catalog.select("row_seq", *CATALOG_COLUMNS))
     groups = write_table(H.build_groups(catalog), f"{out_dir}/item_grupo")
     classes = write_table(H.build_classes(catalog, groups), f"{out_dir}/item_clase")
     families = write_table(H.build_families(catalog, classes), f"{out_dir}/item_familia")
     classified = H.assign_family_by_prefix(items, families)
     items_out = write_table(classified, f"{out_dir}/item")
-    catalog.unpersist()
     counts = {name: df.count() for name, df in
               (("item_grupo", groups), ("item_clase", classes), ("item_familia", families),
                ("item", items_out))}
@@ -121,11 +120,11 @@ def ambiguous_item_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classes, families, catalog rows and classified items per built group."""
-    catalog = read_catalog(spark, base_dir).persist()
-    groups_raw = H.build_groups(catalog, keep_raw=True).persist()
+    catalog = reliable_checkpoint(read_catalog(spark, base_dir))
+    groups_raw = reliable_checkpoint(H.build_groups(catalog, keep_raw=True))
     groups = groups_raw.select(*H.GROUP_COLUMNS)
-    classes = H.build_classes(catalog, groups).persist()
-    families = H.build_families(catalog, classes).persist()
+    classes = reliable_checkpoint(H.build_classes(catalog, groups))
+    families = reliable_checkpoint(H.build_families(catalog, classes))
     items = H.assign_family_by_prefix(read_table(spark, base_dir, "item_master"), families)
     return H.coverage_by_group(catalog, groups_raw, classes, families, items)
 

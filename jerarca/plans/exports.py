@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jerarca.runtime import run_dir
+from jerarca.runtime import reliable_checkpoint, run_dir
 from jerarca.sources import exports as EX
 from jerarca.sources.tables import read_table
 from jerarca.sources.text_files import text_sink
@@ -20,7 +20,8 @@ def item_insert_export(spark: SparkSession, base_dir: str, table: str = "catalog
                        batch_rows: int = 1000) -> DataFrame:
     """Items as batched multi-row INSERT statements, also written as UTF-8 text."""
     items = read_table(spark, base_dir, "item_master")
-    statements = EX.insert_statements(items, table, INSERT_COLUMNS, "id_item", batch_rows).persist()
+    statements = reliable_checkpoint(
+        EX.insert_statements(items, table, INSERT_COLUMNS, "id_item", batch_rows))
     text_sink(statements.orderBy("batch_no"), f"{run_dir(spark, 'item_insert_export')}/statements",
               "statement")
     return statements
@@ -28,8 +29,8 @@ def item_insert_export(spark: SparkSession, base_dir: str, table: str = "catalog
 
 def item_copy_export(spark: SparkSession, base_dir: str, table: str = "catalogo.item") -> DataFrame:
     """Items as a COPY payload, one row per line, also written as UTF-8 text."""
-    lines = EX.copy_payload(read_table(spark, base_dir, "item_master"), table, COPY_COLUMNS,
-                            "id_item").persist()
+    lines = reliable_checkpoint(
+        EX.copy_payload(read_table(spark, base_dir, "item_master"), table, COPY_COLUMNS, "id_item"))
     text_sink(lines.orderBy("line_no"), f"{run_dir(spark, 'item_copy_export')}/payload", "line")
     return lines
 
@@ -45,7 +46,7 @@ def seed_export_lines(spark: SparkSession, base_dir: str, schema: str = "catalog
 
 def dimension_seed_export(spark: SparkSession, base_dir: str, schema: str = "catalogo") -> DataFrame:
     """Seed INSERT lines per dimension, written as one UTF-8 text file per table."""
-    lines = seed_export_lines(spark, base_dir, schema).persist()
+    lines = reliable_checkpoint(seed_export_lines(spark, base_dir, schema))
     path = f"{run_dir(spark, 'dimension_seed_export')}/seeds"
     (lines.repartition("table_name").sortWithinPartitions("table_name", "line_no")
      .select("table_name", "line").write.mode("errorifexists").partitionBy("table_name").text(path))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jerarca.operators.audit import audit_records
 from jerarca.runtime import run_dir
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
@@ -16,23 +17,27 @@ from jerarca.streaming import room_log
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int) -> DataFrame:
-    """Table ``name`` of ``base_dir`` read as a file stream."""
-    return J.read_stream(spark, base_dir, f"{name}.parquet", max_files)
+    """Table ``name`` of ``base_dir``, one file or a folder of them, read as a file stream."""
+    return J.read_stream(spark, f"{base_dir}/{name}.parquet*", max_files=max_files)
 
 
 def activation_lookup_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
     """Code-list rows resolved as they stream in, read back from the append-only sink."""
     out = run_dir(spark, "activation_lookup_stream")
     stream = _stream(spark, base_dir, "item_activar", max_files)
-    J.activation_lookup_stream(stream, read_table(spark, base_dir, "item_master"), out)
-    return spark.read.parquet(f"{out}/annotated")
+    items = read_table(spark, base_dir, "item_master")
+    J.activation_lookup_stream(stream, items, out)
+    schema = J.activation_rows(read_table(spark, base_dir, "item_activar"), items).schema
+    return spark.read.schema(schema).parquet(f"{out}/annotated")
 
 
 def dimension_audit_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
     """The audit table kept current from the streamed dimension change feed."""
     out = run_dir(spark, "dimension_audit_stream")
     J.dimension_audit_stream(_stream(spark, base_dir, "catalog_changes", max_files), out)
-    return spark.read.parquet(f"{out}/items_grupos_auditoria_cambios").drop("id_bucket")
+    # An empty feed leaves no file to take the columns from.
+    schema = audit_records(read_table(spark, base_dir, "catalog_changes"), J.FALLBACK_USER).schema
+    return spark.read.schema(schema).parquet(f"{out}/items_grupos_auditoria_cambios").select(schema.names)
 
 
 def room_history_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Session-level helpers: the shared work folder, size-checked broadcasts and
-materialisation points that survive the loss of an executor."""
+"""Session-level helpers: the shared work folder and materialisation points that survive the loss of an executor."""
 
 from __future__ import annotations
 
@@ -8,11 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count we are willing to ship to every executor as a broadcast
-# hash table. Lookup sides above it are joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -56,31 +50,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input. Callers pass small derived tables (dimensions, per-key lookups).
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def adaptive_enabled(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-
-
-def lookup_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Let a lookup table be broadcast only when its size is proven small.
-
-    With adaptive execution on, Spark measures the lookup side when its stage
-    finishes and turns the join into a broadcast join only below
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a
-    shuffle join (with skewed partitions split). Without adaptive execution the
-    rows are counted (at most ``max_rows + 1``) and the side is hinted for a
-    broadcast only under the bound.
-    """
-    if adaptive_enabled(df.sparkSession):
-        return df
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from jerarca.functions.values import null_if_missing
 
 # One field: an optional double-quoted part (quotes doubled inside, ';' allowed)
-# followed by anything up to the next ';'. A field starts at the line start or
-# right after a ';'.
-_FIELD = r'(?<=^|;)((?:"(?:[^"]|"")*")?[^;]*)'
+# followed by anything up to the next ';'. Without a closing quote, the quoted part
+# reaches to the end of the line. A field starts at the line start or right after a
+# ';'. The possessive repeats keep long fields from filling the stack.
+_QUOTED_TEXT = r'"([^"]*+(?:""[^"]*+)*+)'
+_REST_OF_FIELD = r'((?:"[^"]*+(?:""[^"]*+)*+(?:"|$))?+[^;]*+)'
+_FIELD = r'(?<=^|;)' + _REST_OF_FIELD
+_QUOTED_FIELD = r'(?s)^' + _QUOTED_TEXT + r'(?:"(.*)$|$)'
 
 
 def split_fields(line) -> F.Column:
@@ -28,7 +32,7 @@ def split_fields(line) -> F.Column:
 def unquote(field: F.Column) -> F.Column:
     """A field with its quoted part unwrapped: quotes dropped, '""' read as '"', and
     any text after the closing quote kept."""
-    pattern = r'^"((?:[^"]|"")*)"(.*)$'
+    pattern = _QUOTED_FIELD
     inner = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_extract(field, pattern, 2)
     return F.when(field.rlike(pattern), F.concat(inner, rest)).otherwise(field)
@@ -62,13 +66,13 @@ def header_line(lines: DataFrame) -> tuple[int | None, list[str]]:
 
 def _python_split(line: str) -> list[str]:
     import re
-    return re.findall(r'(?:(?<=^)|(?<=;))((?:"(?:[^"]|"")*")?[^;]*)', line)
+    return re.findall(r'(?:(?<=^)|(?<=;))' + _REST_OF_FIELD, line)
 
 
 def _python_unquote(field: str) -> str:
     import re
-    m = re.match(r'^"((?:[^"]|"")*)"(.*)$', field, re.S)
-    return m.group(1).replace('""', '"') + m.group(2) if m else field
+    m = re.match(_QUOTED_FIELD, field)
+    return m.group(1).replace('""', '"') + (m.group(2) or "") if m else field
 
 
 def _body(lines: DataFrame, header_no: int | None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from jerarca.functions.values import csv_field, quote_sql_text, sql_literal
 from jerarca.operators.keys import assign_surrogate_keys
-from jerarca.runtime import lookup_side
 
 
 def insert_statements(df: DataFrame, table: str, columns: Sequence[tuple[str, str]],
@@ -91,7 +90,7 @@ def seed_lines(dim: DataFrame, table: str, schema: str = "catalogo") -> DataFram
         parts += [F.lit(sep), _seed_value(c, kind)]
     tuple_text = F.concat(*parts, F.lit(")"))
     numbered = assign_surrogate_keys(dim.select(key, tuple_text.alias("_t")), [key], "_rn", start=2)
-    last = lookup_side(dim.agg(F.max(key).alias("_last")))
+    last = dim.agg(F.max(key).alias("_last"))
     rows = numbered.join(last, numbered[key] == F.col("_last"), "left").select(
         F.lit(table).alias("table_name"), F.col("_rn").cast("int").alias("line_no"),
         F.concat("_t", F.when(F.col("_last").isNotNull(), F.lit(";")).otherwise(F.lit(",")))
@@ -103,7 +102,7 @@ def seed_lines(dim: DataFrame, table: str, schema: str = "catalogo") -> DataFram
 
 
 # One value inside a seed tuple: a quoted text with doubled quotes, NULL, an integer or DEFAULT.
-_SEED_TOKEN = r"('(?:[^']|'')*'|NULL|-?[0-9]+|DEFAULT)"
+_SEED_TOKEN = r"('[^']*+(?:''[^']*+)*+'|NULL|-?[0-9]+|DEFAULT)"
 
 
 def parse_seed_lines(lines: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has table_name, line_no and line. DEFAULT ids become the tuple's
     position within its table (1 for the first tuple).
     """
-    tuples = lines.where(F.col("line").rlike(r"^\s*\(.*\)[,;]?\s*$"))
+    tuples = lines.where(F.col("line").rlike(r"(?s)^\s*\(.*\)[,;]?\s*$"))
     tokens = tuples.withColumn("_tok", F.regexp_extract_all("line", F.lit(_SEED_TOKEN), 1))
 
     def value(i):
@@ -124,7 +123,7 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
     numbered = assign_surrogate_keys(tokens.select("table_name", "line_no", "_tok"),
                                      ["table_name", "line_no"], "_rn", start=1)
     first = numbered.groupBy(F.col("table_name").alias("_tn")).agg(F.min("_rn").alias("_first"))
-    numbered = numbered.join(lookup_side(first), numbered["table_name"] == F.col("_tn"))
+    numbered = numbered.join(first, numbered["table_name"] == F.col("_tn"))
     position = (F.col("_rn") - F.col("_first") + 1).cast("int")
     explicit = value(0).try_cast("int")
     ident = F.coalesce(explicit, position)

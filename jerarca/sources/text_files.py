@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def text_sink(df: DataFrame, path: str, column: str | None = None) -> None:
@@ -11,6 +11,14 @@ def text_sink(df: DataFrame, path: str, column: str | None = None) -> None:
     df.select(col).write.mode("errorifexists").text(path)
 
 
+def _full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark itself would use for it."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    uri = system.makeQualified(file).toUri().toString()
+    return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
+
+
 def write_joined_text(chunks: DataFrame, path: str, order_col: str = "chunk",
                       text_col: str = "text", sep: str = ",") -> None:
     """Write the chunk texts joined by ``sep`` as one file with no final newline.
@@ -20,7 +28,7 @@ def write_joined_text(chunks: DataFrame, path: str, order_col: str = "chunk",
     paths), reading the chunks in order one at a time; the driver sees no data.
     The file must not exist yet; a retried task rewrites its own partial file.
     """
-    uri = path if "://" in path else f"file://{path}"
+    uri = _full_uri(chunks.sparkSession, path)
 
     def write(rows):
         from pyarrow import fs

@@ -21,6 +21,7 @@ from jerarca.operators.lookup import resolve_codes
 from jerarca.streaming import room_log
 from jerarca.streaming.snapshots import SnapshotStore, read_if_present
 
+FALLBACK_USER = "db_user"
 AUDIT_BUCKET = 1_000_000  # audit ids per folder of the audit table
 
 
@@ -49,12 +50,16 @@ def _run(writer, available_now: bool = True):
 
 # ---------------------------------------------------------------- activation lookup
 
+def activation_rows(codes: DataFrame, items: DataFrame) -> DataFrame:
+    """The code-list rows with their resolved ids."""
+    return resolve_codes(codes, items).select(
+        "row_seq", "CODIGO_ITEM", "DESCRIPCION", "CANTIDAD", "id_item")
+
+
 def activation_lookup_stream(stream: DataFrame, items: DataFrame, out_dir: str,
                              available_now: bool = True):
     """Resolve streamed code-list rows against a fixed item table into an append-only sink."""
-    resolved = resolve_codes(stream, items).select(
-        "row_seq", "CODIGO_ITEM", "DESCRIPCION", "CANTIDAD", "id_item")
-    writer = (resolved.writeStream.format("parquet").outputMode("append")
+    writer = (activation_rows(stream, items).writeStream.format("parquet").outputMode("append")
               .option("path", f"{out_dir}/annotated").option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return _run(writer, available_now)
 
@@ -81,7 +86,7 @@ def append_new_audit(batch: DataFrame, batch_id: int, audit_path: str, fallback_
     records.write.mode("append").partitionBy("id_bucket").parquet(audit_path)
 
 
-def dimension_audit_stream(stream: DataFrame, out_dir: str, fallback_user: str = "db_user",
+def dimension_audit_stream(stream: DataFrame, out_dir: str, fallback_user: str = FALLBACK_USER,
                            available_now: bool = True):
     """Keep the audit table current from the dimension change feed."""
     audit_path = f"{out_dir}/items_grupos_auditoria_cambios"
@@ -253,7 +258,7 @@ def append_cascade_audit(spark: SparkSession, result: CS.CascadeResult, audit_pa
 
 
 def cascade_deactivation_stream(stream: DataFrame, start: dict[str, DataFrame], items: DataFrame,
-                                out_dir: str, fallback_user: str = "db_user",
+                                out_dir: str, fallback_user: str = FALLBACK_USER,
                                 available_now: bool = True):
     """Apply dimension changes and cascades continuously over the starting tables."""
     store = SnapshotStore(stream.sparkSession, f"{out_dir}/dimensions")

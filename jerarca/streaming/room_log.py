@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jerarca.operators import rooms as R
-from jerarca.runtime import lookup_side
 from jerarca.sources.tables import ROOM_COLUMNS
 from jerarca.streaming.snapshots import SnapshotStore
 
@@ -126,8 +125,8 @@ def apply_room_batch(store: SnapshotStore, fresh: DataFrame, batch_id: int) -> N
     applied_max = (rooms_log.join(touched, R.ROOM_KEY, "left_semi")
                    .groupBy(R.ROOM_KEY).agg(F.max("seq").alias("_applied")))
     batch_min = fresh.groupBy(R.ROOM_KEY).agg(F.min("seq").alias("_first"))
-    late = lookup_side(batch_min.join(applied_max, R.ROOM_KEY)
-                       .where(F.col("_first") < F.col("_applied")).select(R.ROOM_KEY))
+    late = (batch_min.join(applied_max, R.ROOM_KEY)
+            .where(F.col("_first") < F.col("_applied")).select(R.ROOM_KEY))
     on_time = fresh.join(late, R.ROOM_KEY, "left_anti")
     # On-time rooms: close their open versions at the batch's first timed update.
     closers = (on_time.where(R.closing_time().isNotNull()).groupBy(R.ROOM_KEY)

@@ -35,7 +35,7 @@ def test_salted_join_path_equals_broadcast_path(spark, data_root):
     assets = spark.read.parquet(f"{base}/patrimonio_bien.parquet")
     items = spark.read.parquet(f"{base}/item_master.parquet")
     fast = AS.migrate_assets(assets, items)
-    salted = AS.migrate_assets(assets, items, max_broadcast_rows=0, heavy_item_assets=100)
+    salted = AS.migrate_assets(assets, items, heavy_item_assets=100)
     assert fast.exceptAll(salted).count() == 0 and salted.exceptAll(fast).count() == 0
 
 
@@ -75,15 +75,15 @@ def test_hand_written_duplicates(spark):
     assert [(v["estado"], v["ids"]) for v in violations] == [("A", [6, 7])]
 
 
-def test_join_paths_agree_without_adaptive_execution(spark, data_root):
-    """With adaptive execution off, the counted broadcast path and the salted path agree."""
+def test_salted_join_agrees_without_adaptive_execution(spark, data_root):
+    """With adaptive execution off, salting more items changes nothing."""
     base = f"{data_root}/odd"
     assets = spark.read.parquet(f"{base}/patrimonio_bien.parquet")
     items = spark.read.parquet(f"{base}/item_master.parquet")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         fast = sorted(map(tuple, AS.migrate_assets(assets, items).collect()))
-        salted = sorted(map(tuple, AS.migrate_assets(assets, items, max_broadcast_rows=0,
+        salted = sorted(map(tuple, AS.migrate_assets(assets, items,
                                                      heavy_item_assets=10).collect()))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
