@@ -190,7 +190,6 @@ def annul_items(items: DataFrame, family_offs: DataFrame) -> DataFrame:
     """
     first = (family_offs.groupBy(F.col("id").alias("_fam"))
              .agg(F.min(F.struct("t", "cause_changed_at", "cause_actor")).alias("_e")))
-    first = first
     active = items.where(F.col("activo_item") == F.lit(1))
     hit = active.join(first, active["id_familia"] == first["_fam"], "inner")
     return hit.select(
