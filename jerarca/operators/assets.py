@@ -119,6 +119,22 @@ def counts_by_family_state(migrated: DataFrame, families: DataFrame, classes: Da
                     "items"))
 
 
+def inventory_by_room(assets: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Assets per (room, family), by state and in all, with the room as it is now.
+
+    Assets of deleted or unknown rooms, or of none, are counted with
+    ``room_exists`` false. They are counted before they meet the rooms.
+    """
+    state = F.col("estado_patrimonio_bien")
+    counts = assets.groupBy("id_patrimonio_ambiente", "id_familia").agg(
+        F.count_if(state == "R").alias("registered"), F.count_if(state == "A").alias("annulled"),
+        F.count(F.lit(1)).alias("assets"))
+    now = rooms.select("id_patrimonio_ambiente", F.lit(True).alias("_exists"), "nombre", "id_responsable_ambiente")
+    return counts.join(now, "id_patrimonio_ambiente", "left").select(
+        "id_patrimonio_ambiente", "id_familia", F.coalesce("_exists", F.lit(False)).alias("room_exists"), "nombre",
+        "id_responsable_ambiente", "registered", "annulled", "assets")
+
+
 def approx_items_per_family(with_family: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact asset count and a HyperLogLog++ estimate of distinct items per family."""
     return (with_family.groupBy("id_familia")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jerarca.operators import assets as AS
+from jerarca.operators import rooms as R
 from jerarca.plans.catalog import GROUPS_SQL_CTE, migrate_catalog
+from jerarca.plans.rooms import ROOM_CURRENT_STATE_SQL
 from jerarca.runtime import run_dir, write_table
 from jerarca.sources.tables import ASSET_COLUMNS, read_catalog, read_table
 
@@ -110,6 +112,12 @@ def approx_items_per_family(spark: SparkSession, base_dir: str) -> DataFrame:
     return AS.approx_items_per_family(with_family)
 
 
+def room_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Migrated assets per room and family, with the room's current name and responsible person."""
+    rooms = R.current_state(R.distinct_changes(read_table(spark, base_dir, "ambiente_changes")))
+    return AS.inventory_by_room(asset_migration(spark, base_dir), rooms)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ENRICHED_SQL = """
@@ -140,6 +148,14 @@ migrated AS (
 
 ASSET_MIGRATION_SQL = _ENRICHED_SQL + "\nSELECT * FROM migrated"
 
+ROOM_INVENTORY_SQL = f"""
+SELECT a.id_patrimonio_ambiente, a.id_familia, r.id_patrimonio_ambiente IS NOT NULL AS room_exists, r.nombre,
+       r.id_responsable_ambiente, count(*) FILTER (estado_patrimonio_bien = 'R') AS registered,
+       count(*) FILTER (estado_patrimonio_bien = 'A') AS annulled, count(*) AS assets
+FROM ({ASSET_MIGRATION_SQL}) a LEFT JOIN ({ROOM_CURRENT_STATE_SQL}) r USING (id_patrimonio_ambiente)
+GROUP BY ALL
+"""
+
 ASSET_ITEM_FREQUENCY_SQL = "SELECT id_item, count(*) AS frecuencia FROM patrimonio_bien GROUP BY id_item"
 
 ASSET_FAMILY_PROPAGATION_SQL = _ENRICHED_SQL + """
