@@ -20,7 +20,7 @@ Every step is a join, a window over one row's events or a grouped maximum.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +46,23 @@ class CascadeResult:
     state: DataFrame
     cascades: dict[str, DataFrame]
     family_offs: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
 
+    def release(self) -> None:
+        """Drop the cached timelines and events once all outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
-def cascade_audit_records(result: CascadeResult, first_id: DataFrame,
-                          fallback_user: str = "db_user") -> DataFrame:
+
+def cascade_audit_records(result: CascadeResult, fallback_user: str = "db_user",
+                          lowest_id: int = 0) -> DataFrame:
     """Audit rows for every update a cascade makes, already-off children included.
 
     The before image carries the child's value just before the cascade, the
-    after image the same row switched off. Ids follow ``first_id`` (one row,
-    column ``next_id``) in the order of the causing change, table and row;
-    ``cause_seq`` names the change that started the cascade.
+    after image the same row switched off. Direct changes are logged under their
+    positive ``seq``, of which later batches bring more, so cascaded ones count
+    down from ``lowest_id``, the lowest id in use, in the order of the causing
+    change, table and row; ``cause_seq`` names the change that started the cascade.
     """
     from jerarca.functions.values import resolve_actor, row_json
     from jerarca.operators.keys import assign_surrogate_keys
@@ -75,10 +82,8 @@ def cascade_audit_records(result: CascadeResult, first_id: DataFrame,
             F.col("cause_changed_at").cast("timestamp_ntz").alias("fecha_cambio"),
             image(F.lit(False)).alias("valores_nuevos")))
     records = parts[0].unionByName(parts[1])
-    start = first_id.first()["next_id"]
-    numbered = assign_surrogate_keys(records, ["t", "_level", "id_registro"], "id_auditoria",
-                                     start=start)
-    return numbered.select("id_auditoria", "nombre_tabla", "operacion",
+    numbered = assign_surrogate_keys(records, ["t", "_level", "id_registro"], "_nth")
+    return numbered.select((F.lit(lowest_id) - F.col("_nth")).alias("id_auditoria"), "nombre_tabla", "operacion",
                            F.col("id_registro").cast("int").alias("id_registro"),
                            "valores_anteriores", "usuario_cambio", "fecha_cambio", "valores_nuevos",
                            F.col("t").alias("cause_seq"))
@@ -137,7 +142,7 @@ def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
 
     ``changes`` must hold one row per seq (see ``distinct_changes``). With
     ``persist`` the version timelines and cascade events are cached, for
-    callers that write several outputs from one result.
+    callers that write several outputs from one result and then release it.
     """
     start = {"item_grupo": groups, "item_clase": classes, "item_familia": families}
     width = segment_width(changes, "seq")
@@ -179,7 +184,8 @@ def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
         state_parts.append(final.select(F.lit(table).alias("table_name"),
                                         F.col(key).alias("id"), "activo"))
     state = state_parts[0].unionByName(state_parts[1]).unionByName(state_parts[2])
-    return CascadeResult(tables, state, cascades, offs["item_familia"])
+    return CascadeResult(tables, state, cascades, offs["item_familia"],
+                         [*versions.values(), *cascades.values()] if persist else [])
 
 
 def annul_items(items: DataFrame, family_offs: DataFrame) -> DataFrame:

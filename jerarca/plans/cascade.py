@@ -31,9 +31,7 @@ def run_cascade(spark: SparkSession, groups: DataFrame, classes: DataFrame, fami
     write_table(CS.apply_annulments(items, annulled), f"{out_dir}/item")
     audit_path = f"{out_dir}/items_grupos_auditoria_cambios"
     audit_records(changes, fallback_user).write.mode("append").parquet(audit_path)
-    next_id = changes.agg((F.coalesce(F.max("seq"), F.lit(0)) + 1).alias("next_id"))
-    CS.cascade_audit_records(result, next_id, fallback_user).write.mode("append").parquet(
-        f"{out_dir}/cascade_audit")
+    CS.cascade_audit_records(result, fallback_user).write.mode("append").parquet(f"{out_dir}/cascade_audit")
     result.family_offs = offs
     result.state = (result.tables["item_grupo"].select(F.lit("item_grupo").alias("table_name"),
                                                        F.col("id_grupo").alias("id"), "activo")
@@ -42,6 +40,7 @@ def run_cascade(spark: SparkSession, groups: DataFrame, classes: DataFrame, fami
                     .unionByName(result.tables["item_familia"].select(
                         F.lit("item_familia").alias("table_name"), F.col("id_familia").alias("id"),
                         "activo")))
+    result.release()
     changes.unpersist()
     return result
 

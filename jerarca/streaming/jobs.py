@@ -108,7 +108,12 @@ def _new_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataF
 
 
 def apply_room_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-    """Log one micro-batch's new room changes and append its history and room records."""
+    """Log one micro-batch's new room changes and append its history and room records.
+
+    A batch delivered again after its commit is left out.
+    """
+    if batch_id in store.committed_attempts():
+        return
     store.begin(batch_id)
     fresh = _new_changes(store, batch, batch_id).persist()
     store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
@@ -199,9 +204,12 @@ def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items
     When every new seq follows the applied ones, the batch is applied to the last
     committed dimension tables and only its new annulments are appended.
     Otherwise the state is rebuilt from the starting tables and the whole change
-    log (equal to applying the feed in seq order) and a new annulment
-    generation is written.
+    log (equal to applying the feed in seq order) and a new generation of
+    annulments and cascaded audit records is written. Everything counts from the
+    batch's commit on; a batch delivered again after its commit is left out.
     """
+    if batch_id in store.committed_attempts():
+        return
     spark = batch.sparkSession
     store.begin(batch_id)
     fresh = _new_changes(store, batch, batch_id).persist()
@@ -231,30 +239,29 @@ def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items
     store.write("annulments", batch_id, annulled)
     store.write("generation", batch_id, spark.range(1).select(F.lit(generation).cast("long")
                                                                 .alias("generation")))
-    audit_path = f"{store.root}/audit"
-    append_new_audit(fresh, batch_id, audit_path, fallback_user)
-    append_cascade_audit(spark, result, audit_path, f"{store.root}/cascade_audit", fallback_user)
+    store.write("audit", batch_id, audit_records(fresh, fallback_user))
+    earlier = store.history("cascade_audit")
+    lowest = earlier.agg(F.min("id_auditoria")).first()[0] if earlier is not None else None
+    store.write("cascade_audit", batch_id, CS.cascade_audit_records(result, fallback_user, lowest or 0)
+                .withColumn("generation", F.lit(generation).cast("long")))
     store.commit(batch_id)
+    result.release()
     fresh.unpersist()
 
 
-def append_cascade_audit(spark: SparkSession, result: CS.CascadeResult, audit_path: str,
-                         cascade_path: str, fallback_user: str) -> None:
-    """Append audit rows for cascaded updates not logged yet.
+def audit_view(store: SnapshotStore) -> DataFrame | None:
+    """The audit log as of the last committed batch: direct changes and cascaded ones.
 
-    A cascaded update is identified by its cause, table and row; new ones take
-    ids above every id already used, as a database sequence would give them.
+    Cascaded changes name their ``cause_seq``. A late change that rebuilt the
+    state also replaced all cascaded records, so none remains of a cascade that
+    it called off.
     """
-    ids = spark.read.parquet(audit_path).select("id_auditoria")
-    logged = read_if_present(spark, cascade_path)
-    if logged is not None:
-        ids = ids.unionByName(logged.select("id_auditoria"))
-    next_id = ids.agg((F.coalesce(F.max("id_auditoria"), F.lit(0)) + 1).alias("next_id"))
-    records = CS.cascade_audit_records(result, next_id, fallback_user)
-    if logged is not None:
-        records = records.join(logged.select("cause_seq", "nombre_tabla", "id_registro"),
-                               ["cause_seq", "nombre_tabla", "id_registro"], "left_anti")
-    records.write.mode("append").parquet(cascade_path)
+    direct = store.history("audit")
+    if direct is None:
+        return None
+    generation = store.latest("generation").first()["generation"]
+    cascaded = store.history("cascade_audit").where(F.col("generation") == F.lit(generation))
+    return direct.unionByName(cascaded.drop("generation"), allowMissingColumns=True).drop("batch")
 
 
 def cascade_deactivation_stream(stream: DataFrame, start: dict[str, DataFrame], items: DataFrame,

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from jerarca.operators import audit as AU
+from jerarca.operators import cascade as CS
 from jerarca.operators import rooms as R
 from jerarca.operators.lookup import resolve_codes
 from jerarca.plans import cascade as CP
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
 from jerarca.streaming import room_log
+from jerarca.streaming.snapshots import SnapshotStore
 
 
 def split_feed(src: str, parts: int, shuffled: bool) -> str:
@@ -112,6 +114,38 @@ def test_cascade_stream_equals_batch(spark, data_root, folder, shuffled):
     view = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in J.annulment_view(store).collect()}
     assert view == want
 
+    changes = AU.distinct_changes(read_table(spark, base, "catalog_changes"))
+    at_once = CS.apply_changes(*start.values(), changes)
+    logged = J.audit_view(store).collect()
+    assert len({r["id_auditoria"] for r in logged}) == len(logged)
+    assert _audit_norm(r for r in logged if r["cause_seq"] is None) == _audit_norm(
+        AU.audit_records(changes).collect())
+    assert sorted(tuple(r)[1:] for r in logged if r["cause_seq"] is not None) == sorted(
+        tuple(r)[1:] for r in CS.cascade_audit_records(at_once).collect())
+
+
+def test_cascade_batch_counts_once_and_only_when_committed(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    start = {t: read_table(spark, base, t) for t in ("item_grupo", "item_clase", "item_familia")}
+    items, changes = read_table(spark, base, "item_master"), read_table(spark, base, "catalog_changes")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="out-"))
+
+    def lost(batch_id):
+        raise ConnectionError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(store, "commit", lost)
+        J.apply_cascade_batch(store, start, items, changes, 0, "db_user")
+    assert J.audit_view(store) is None and J.annulment_view(store) is None
+
+    views = []
+    for _ in range(2):  # the second delivery comes after the commit
+        J.apply_cascade_batch(store, start, items, changes, 0, "db_user")
+        views.append([rows_of(J.dimension_state(store)), rows_of(J.annulment_view(store)),
+                      sorted(J.audit_view(store).collect(), key=lambda r: r["id_auditoria"])])
+    assert views[0] == views[1] and views[0][2]
+    assert views[0][0] == rows_of(CP.cascade_deactivation(spark, base))
+
 
 def test_room_stream_with_compaction_and_restart(spark, data_root):
     base = f"{data_root}/odd"
