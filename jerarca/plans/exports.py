@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jerarca.plans.assets import asset_migration
 from jerarca.runtime import reliable_checkpoint, run_dir
 from jerarca.sources import exports as EX
 from jerarca.sources.tables import read_table
@@ -35,6 +36,17 @@ def item_copy_export(spark: SparkSession, base_dir: str, table: str = "catalogo.
     return lines
 
 
+def asset_restore_script(spark: SparkSession, base_dir: str, table: str = "catalogo.patrimonio_bien") -> DataFrame:
+    """The migrated assets as a script that loads them and resets the key's sequence,
+    one row per line, also written as UTF-8 text."""
+    assets = asset_migration(spark, base_dir)
+    columns = [(name, "timestamp" if kind.startswith("timestamp") else kind) for name, kind in assets.dtypes]
+    lines = reliable_checkpoint(
+        EX.copy_payload(assets, table, columns, "id_patrimonio_bien", reset_sequence=True))
+    text_sink(lines.orderBy("line_no"), f"{run_dir(spark, 'asset_restore_script')}/script", "line")
+    return lines
+
+
 def seed_export_lines(spark: SparkSession, base_dir: str, schema: str = "catalogo") -> DataFrame:
     """Seed lines of the three dimension tables."""
     out = None

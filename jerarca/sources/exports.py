@@ -38,24 +38,35 @@ def insert_statements(df: DataFrame, table: str, columns: Sequence[tuple[str, st
                     F.concat(F.lit(header + "\n"), F.col("_body"), F.lit(";")).alias("statement")))
 
 
+def sequence_reset(table: str, key: str) -> str:
+    """The statement that sets the sequence behind ``key`` to its highest value in ``table``."""
+    return (f"SELECT setval(pg_get_serial_sequence('{table}', '{key}'), "
+            f"(SELECT COALESCE(MAX({key}), 1) FROM {table}), TRUE);")
+
+
 def copy_payload(df: DataFrame, table: str, columns: Sequence[tuple[str, str]],
-                 order_col: str) -> DataFrame:
+                 order_col: str, reset_sequence: bool = False) -> DataFrame:
     """A COPY ... FROM STDIN WITH CSV HEADER payload, one row per line (line_no, line).
 
-    Rows come in ``order_col`` order; an empty input gives no lines.
+    Rows come in ``order_col`` order; an empty input gives no lines. With
+    ``reset_sequence`` the key's sequence is set before the load and after it.
     """
     names = ",".join(c for c, _ in columns)
     body = F.concat_ws(",", *[csv_field(c, t) for c, t in columns])
+    reset = [sequence_reset(table, order_col)] if reset_sequence else []
+    head_lines = ["BEGIN;", "", *[line for r in reset for line in (r, "")],
+                  f"COPY {table} ({names}) FROM STDIN WITH CSV HEADER;", names]
+    tail_lines = ["\\.", "", "COMMIT;", *[line for r in reset for line in ("", r)]]
+    first = len(head_lines) + 1
     numbered = assign_surrogate_keys(df.select(order_col, body.alias("line")), [order_col],
-                                     "line_no", start=5)
+                                     "line_no", start=first)
     rows = numbered.select("line_no", "line")
-    head_lines = ["BEGIN;", "", f"COPY {table} ({names}) FROM STDIN WITH CSV HEADER;", names]
     size = df.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     frame = size.select(F.explode(F.array(
         *[F.struct(F.lit(i + 1).cast("long").alias("line_no"), F.lit(t).alias("line"))
           for i, t in enumerate(head_lines)],
-        *[F.struct((F.col("_n") + 5 + i).cast("long").alias("line_no"), F.lit(t).alias("line"))
-          for i, t in enumerate(["\\.", "", "COMMIT;"])])).alias("_l")).select("_l.*")
+        *[F.struct((F.col("_n") + first + i).cast("long").alias("line_no"), F.lit(t).alias("line"))
+          for i, t in enumerate(tail_lines)])).alias("_l")).select("_l.*")
     return frame.unionByName(rows)
 
 

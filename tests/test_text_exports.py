@@ -12,6 +12,7 @@ from jerarca.functions.lexemes import spanish_stem, text_lexemes, word_lexeme
 from jerarca.plans import exports as EX
 from jerarca.plans import search as SE
 from jerarca.plans import text as TX
+from jerarca.plans.assets import asset_migration
 from tests.oracle import assert_same
 
 
@@ -160,6 +161,20 @@ def test_copy_export_matches_python(spark, data_root, folder):
     assert got == list(enumerate(want, start=1))
 
 
+def test_asset_restore_script_matches_python(spark, data_root):
+    base = f"{data_root}/odd"
+    assets = asset_migration(spark, base)
+    names = ",".join(assets.columns)
+    reset = ("SELECT setval(pg_get_serial_sequence('catalogo.patrimonio_bien', 'id_patrimonio_bien'), "
+             "(SELECT COALESCE(MAX(id_patrimonio_bien), 1) FROM catalogo.patrimonio_bien), TRUE);")
+    want = ["BEGIN;", "", reset, "", f"COPY catalogo.patrimonio_bien ({names}) FROM STDIN WITH CSV HEADER;", names]
+    want += [",".join(_csv(r[c], "timestamp" if c == "fecha_registro" else "x") for c in assets.columns)
+             for r in sorted(assets.collect(), key=lambda r: r["id_patrimonio_bien"])]
+    want += ["\\.", "", "COMMIT;", "", reset]
+    got = sorted((r["line_no"], r["line"]) for r in EX.asset_restore_script(spark, base).collect())
+    assert len(got) > 11 and got == list(enumerate(want, start=1))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(EX.dimension_seed_export, EX.DIMENSION_SEED_EXPORT_SQL),
                                      (EX.seed_rows_scan, EX.SEED_ROWS_SCAN_SQL)],
