@@ -58,18 +58,15 @@ def ngrams(text: str) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``lang, ngram, count`` over the whole text of every document, summed in each task first.
-
-    An n-gram counts once a document, so that a long text that repeats itself
-    does not teach the model its own habits.
-    """
+    """``lang, ngram, count`` of all occurrences in every document, summed in each task first."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if lang not in totals:
                     totals[lang] = np.zeros(1 << BITS * ORDER, np.int64)
-                totals[lang][np.unique(ngrams(text))] += 1
+                codes, counts = np.unique(ngrams(text), return_counts=True)
+                totals[lang][codes] += counts
         for lang, total in totals.items():
             codes = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(

@@ -145,6 +145,12 @@ def test_quality_measures_and_rules(documents, empty):
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_language_model_counts_every_occurrence(documents):
+    from jerarca.llm import language_model as lm
+    characters = documents.selectExpr("sum(length(text))").first()[0]
+    assert lm.count_ngrams(documents).selectExpr("sum(count)").first()[0] == characters
+
+
 def test_language_model_probabilities_sum_to_one():
     from jerarca.llm import language_model as lm
     codes, counts = np.unique(lm.ngrams("the cat sat on the mat, and that was that. " * 3), return_counts=True)
