@@ -1,170 +1,144 @@
-"""A character n-gram model with modified Kneser-Ney smoothing, counted by Spark.
+"""A character n-gram model with modified Kneser-Ney smoothing, counted and kept by Spark.
 
-Texts are read as symbols of an alphabet of 32: the letters a to z without their
-accents, and one symbol each for upper-case letters, letters of other scripts,
-digits, white space, sentence marks and anything else. An n-gram is a number of
-5 bits a symbol, so a language has at most 32**4 n-grams of the highest order,
-and its model has a size bound however large the corpus grows.
+Every character counts as itself, in any script, so the model grows with the
+texts. It stays a table split over tasks: texts meet the probabilities of their
+n-grams in a join. An n-gram is its last character and, as one number of 21 bits
+a character, the context before it; its key is a hash of both and the language.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jerarca.llm.shingles import mix
+from jerarca.llm.tables import text_or_empty
+
 ORDER = 4
-BITS = 5
-_UPPER, _OTHER_LETTER, _DIGIT, _SPACE, _STOP, _MARK = range(26, 32)
-_TABLED = 0x3000
-
-
-def _symbol(char: str) -> int:
-    base = unicodedata.normalize("NFKD", char)[:1]
-    if char.isupper():
-        return _UPPER
-    if "a" <= base <= "z":
-        return ord(base) - ord("a")
-    if char.isalpha() or unicodedata.combining(char):
-        return _OTHER_LETTER
-    if char.isspace():
-        return _SPACE
-    if char.isdigit():
-        return _DIGIT
-    return _STOP if char in ".,;:'\"-()" else _MARK
-
-
-@lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    """The symbol of each tabled code point; those beyond count as other letters."""
-    return np.array([*map(_symbol, map(chr, range(_TABLED))), _OTHER_LETTER], np.uint32)
-
-
-def ngrams(text: str) -> np.ndarray:
-    """Numbers of the n-grams that end at each character; the text starts after spaces."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    symbols = np.concatenate([np.full(ORDER - 1, _SPACE, np.uint32),
-                              _symbols()[np.minimum(points, _TABLED)]])
-    codes = np.zeros(len(points), np.uint32)
-    for i in range(ORDER):
-        codes = codes << BITS | symbols[i:i + len(points)]
-    return codes
+BITS = 21
+#: Characters of text that are looked up at once.
+_CHUNK = 1 << 20
+
+
+@lru_cache(maxsize=1024)
+def _seed(lang: str) -> np.uint64:
+    return np.uint64(int.from_bytes(hashlib.blake2b(lang.encode("utf-8", "replace"), digest_size=8).digest(), "little"))
+
+
+def ngrams(texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, contexts and last characters of the n-grams that end at each character.
+
+    Those of one text follow those of the text before it; each text starts after spaces.
+    """
+    start = " " * (ORDER - 1)
+    points = np.frombuffer((start + start.join(texts)).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    at = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
+    contexts = np.zeros(len(at), np.uint64)
+    for i in range(ORDER - 1):
+        contexts = contexts << np.uint64(BITS) | points[at + i]
+    last = points[at + ORDER - 1]
+    return mix(mix(contexts ^ _seed(lang)) ^ last).view(np.int64), contexts.view(np.int64), last.astype(np.int32)
+
+
+def chunks(texts: list[str], langs: list[str]) -> Iterator[tuple[str, list[int]]]:
+    """Places of texts of one language, about ``_CHUNK`` characters at a time."""
+    places: dict[str, list[int]] = {}
+    sizes: dict[str, int] = {}
+    for place, (text, lang) in enumerate(zip(texts, langs, strict=True)):
+        places.setdefault(lang, []).append(place)
+        sizes[lang] = sizes.get(lang, 0) + len(text)
+        if sizes[lang] >= _CHUNK:
+            yield lang, places.pop(lang)
+            del sizes[lang]
+    yield from places.items()
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``lang, ngram, count`` of all occurrences in every document, summed in each task first."""
+    """``ngram, lang, context, last, count`` of all occurrences in every document."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if lang not in totals:
-                    totals[lang] = np.zeros(1 << BITS * ORDER, np.int64)
-                codes, counts = np.unique(ngrams(text), return_counts=True)
-                totals[lang][codes] += counts
-        for lang, total in totals.items():
-            codes = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int32)),
-                 pa.array(total[codes])], ["lang", "ngram", "count"])
-
-    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = texts.mapInArrow(counted, "lang string, ngram int, count long")
-    return parts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
-
-
-class Level(NamedTuple):
-    """Sorted n-grams of one order with log probabilities, and contexts with back-off weights."""
-    ngrams: np.ndarray
-    log_probability: np.ndarray
-    contexts: np.ndarray
-    log_backoff: np.ndarray
-
-
-def smooth(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Estimate all orders from sorted n-grams of the highest order and their counts.
-
-    Lower orders count the different symbols seen before an n-gram, and three
-    discounts, for counts of one, two and more, follow from how often each occurs.
+            langs, texts = (column.to_pylist() for column in batch.columns)
+            for lang, places in chunks(texts, langs):
+                keys, contexts, last = ngrams([texts[i] for i in places], lang)
+                found = pa.array(keys).dictionary_encode()
+                of = found.indices.to_numpy()
+                example = np.empty(len(found.dictionary), np.int64)
+                example[of] = np.arange(len(of))
+                yield pa.RecordBatch.from_arrays(
+                    [found.dictionary, pa.array([lang] * len(example), pa.string()), pa.array(contexts[example]),
+                     pa.array(last[example]), pa.array(np.bincount(of, minlength=len(example)))],
+                    ["ngram", "lang", "context", "last", "count"])
+
+    texts = docs.select(text_or_empty("lang").alias("lang"), text_or_empty().alias("text"))
+    parts = texts.mapInArrow(counted, "ngram long, lang string, context long, last int, count long")
+    return parts.groupBy("ngram", "lang", "context", "last").agg(F.sum("count").alias("count"))
+
+
+def _discounted(counts: DataFrame) -> DataFrame:
+    """Add ``discount``, one each for counts of one, two and more, by how often counts occur in a language."""
+    times = [F.greatest(F.count_if(F.col("count") == n), F.lit(1)).alias(f"n{n}") for n in (1, 2, 3, 4)]
+    share = F.expr("n1 / (n1 + 2 * n2)")
+    wanted = [n - (n + 1) * share * F.col(f"n{n + 1}") / F.col(f"n{n}") for n in (1, 2, 3)]
+    limited = [F.least(F.greatest(d, F.lit(0.1)), F.lit(n - 0.1)) for n, d in enumerate(wanted, 1)]
+    discounts = counts.groupBy("lang").agg(*times).select("lang", F.array(*limited).alias("_discounts"))
+    # One row a language.
+    return (counts.join(F.broadcast(discounts), "lang")
+            .withColumn("discount", F.get("_discounts", F.least("count", F.lit(3)).cast("int") - 1))
+            .drop("_discounts"))
+
+
+def smooth(counts: DataFrame) -> DataFrame:
+    """Add ``probability`` of the last character after its context to n-grams of the highest order.
+
+    Lower orders count the different characters seen before an n-gram. What the
+    discounts take from a context's counts goes to the next lower order, and at
+    the end to all characters of the language alike.
     """
-    levels: list[tuple[np.ndarray, np.ndarray]] = [(codes, counts)]
+    levels = [counts]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] & (1 << BITS * order) - 1, return_counts=True))
-    done: list[Level] = []
-    for codes, counts in reversed(levels):
-        contexts, of = np.unique(codes >> BITS, return_inverse=True)
-        discounts = _discounts(counts)[np.minimum(counts, 3)]
-        totals = np.bincount(of, counts)
-        backoff = np.bincount(of, discounts) / totals
-        lower = _look_up(done, codes & (1 << BITS * len(done)) - 1)
-        probability = (counts - discounts) / totals[of] + backoff[of] * np.exp(lower)
-        done.append(Level(codes, np.log(probability), contexts, np.log(np.maximum(backoff, 1e-12))))
-    return done
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Discounts of counts 0 to 3, where 3 stands for more too."""
-    n1, n2, n3, n4 = (max(1, int((counts == n).sum())) for n in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2)
-    wanted = [1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3]
-    return np.array([0.0, *(min(max(d, 0.1), n - 0.1) for n, d in enumerate(wanted, 1))])
-
-
-def _look_up(levels: list[Level], codes: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram of the highest of ``levels``, backing off where unseen."""
-    if not levels:
-        return np.full(len(codes), -np.log(1 << BITS))
-    level = levels[-1]
-    at = np.minimum(np.searchsorted(level.ngrams, codes), len(level.ngrams) - 1)
-    seen = level.ngrams[at] == codes
-    result = level.log_probability[at]
-    unseen = codes[~seen]
-    lower = _look_up(levels[:-1], unseen & (1 << BITS * (len(levels) - 1)) - 1)
-    context = unseen >> BITS
-    at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-    result[~seen] = lower + np.where(level.contexts[at] == context, level.log_backoff[at], 0.0)
+        shorter = F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+        levels.append(levels[-1].groupBy("lang", shorter.alias("context"), "last").agg(F.count("*").alias("count")))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        same = Window.partitionBy("lang", "context")
+        level = (_discounted(level).withColumn("_total", F.sum("count").over(same))
+                 .withColumn("_freed", F.sum("discount").over(same) / F.col("_total")))
+        if lower is None:
+            level = level.withColumn("_lower", 1 / F.count("*").over(same))
+        else:
+            level = (level.withColumn("_context", F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 2)) - 1)))
+                     .join(lower, ["lang", "_context", "last"]))
+        level = level.withColumn("probability", (F.col("count") - F.col("discount")) / F.col("_total")
+                                 + F.col("_freed") * F.col("_lower"))
+        lower = level.select("lang", F.col("context").alias("_context"), "last", F.col("probability").alias("_lower"))
+    return level.select(*counts.columns, "probability")
+
+
+def distinct_ngrams(texts: list[str], langs: list[str]) -> pa.Array:
+    """Keys of all n-grams of the texts, each once."""
+    found = [pc.unique(pa.array(ngrams([texts[i] for i in places], lang)[0]))
+             for lang, places in chunks(texts, langs)]
+    return pc.unique(pa.chunked_array(found, pa.int64()))
+
+
+def log_perplexities(texts: list[str], langs: list[str], known: pa.Array, logs: np.ndarray) -> np.ndarray:
+    """Mean negative log probability of a character of each text; NaN without text.
+
+    ``logs`` are the log probabilities of the n-grams ``known``, which hold all of the texts.
+    """
+    result = np.full(len(texts), np.nan)
+    for lang, places in chunks(texts, langs):
+        own = [texts[i] for i in places]
+        lengths = np.fromiter(map(len, own), np.int64, len(own))
+        at = pc.index_in(pa.array(ngrams(own, lang)[0]), value_set=known).to_numpy()
+        sums = np.bincount(np.repeat(np.arange(len(own)), lengths), logs[at], len(own))
+        result[places] = np.where(lengths > 0, -sums / np.maximum(lengths, 1), np.nan)
     return result
-
-
-class LanguageModels:
-    """The models of all languages, looked up by language."""
-
-    def __init__(self, levels: dict[str, list[Level]]):
-        self.levels = levels
-        self.tables: dict[str, np.ndarray] = {}
-
-    @classmethod
-    def trained(cls, docs: DataFrame) -> LanguageModels:
-        """Count all documents and estimate one model for each language.
-
-        The driver holds at most 32**4 counts a language.
-        """
-        rows = count_ngrams(docs).toArrow()
-        langs, codes, counts = (rows.column(i).to_numpy() for i in range(3))
-        levels = {}
-        for lang in rows.column(0).unique().to_pylist():
-            own = np.flatnonzero(langs == lang)
-            own = own[np.argsort(codes[own])]
-            levels[lang] = smooth(codes[own].astype(np.int64), counts[own])
-        return cls(levels)
-
-    def __getstate__(self):
-        return self.levels
-
-    def __setstate__(self, levels):
-        self.levels, self.tables = levels, {}
-
-    def log_perplexity(self, text: str, lang: str | None) -> float | None:
-        """Mean negative log probability of a character; None without text."""
-        if not text:
-            return None
-        lang = lang or ""
-        if lang not in self.tables:  # all n-grams at once, as texts repeat them many times
-            every = np.arange(1 << BITS * ORDER)
-            self.tables[lang] = _look_up(self.levels[lang], every).astype(np.float32)
-        return -float(self.tables[lang][ngrams(text)].mean(dtype=np.float64))

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jerarca.llm.language_model import LanguageModels
-from jerarca.llm.tables import read
+from jerarca.llm.language_model import count_ngrams, distinct_ngrams, log_perplexities, smooth
+from jerarca.llm.tables import read, saved, text_or_empty
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -20,6 +20,8 @@ BAND_REACH = 3.0
 LEAST_SPREAD = 0.02
 #: Widens the bands for short texts, whose mean over n characters strays by about 1/sqrt(n).
 SHORT_TEXT_MARGIN = 2.5
+#: Characters of text that are scored together.
+GROUP_CHARS = 8_000_000
 SYMBOLS = b"#*$%&|<>"
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,23 +52,36 @@ def measure(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def with_perplexity(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add the measures and ``log_perplexity`` to ``docs``, which keep their other columns."""
-    known = docs.sparkSession.sparkContext.broadcast(models)
-    kept = docs.drop(*_MEASURES, "log_perplexity")
+def with_perplexity(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The measures and ``log_perplexity`` of every row of ``docs``, with its own ``columns``.
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            columns = np.array([measure(text) for text in texts], np.int64).reshape(-1, len(_MEASURES)).T
-            scores = [known.value.log_perplexity(text, lang)
-                      for text, lang in zip(texts, batch.column("lang").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *map(pa.array, columns), pa.array(scores, pa.float64())],
-                [*batch.schema.names, *_MEASURES, "log_perplexity"])
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    return kept.mapInArrow(measured, f"{schema}, {_SCHEMA}, log_perplexity double")
+    Texts are dealt into groups of about ``GROUP_CHARS`` characters. A group asks
+    the model for each of its n-grams once, and is scored with the answers.
+    """
+    counts = saved(count_ngrams(docs), "ngrams")
+    characters = counts.agg(F.sum("count")).first()[0] or 0
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + characters // GROUP_CHARS)).cast("int")
+    kept = [name for name in columns if name not in (*_MEASURES, "log_perplexity")]
+    dealt = docs.select(*kept, group.alias("_group"), text_or_empty().alias("_text"),
+                        text_or_empty("lang").alias("_lang"))
+
+    def asked(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        found = distinct_ngrams(rows["_text"].to_pylist(), rows["_lang"].to_pylist())
+        return pa.table({"_group": pa.array(np.full(len(found), key[0].as_py(), np.int32)), "ngram": found})
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = rows["_text"].to_pylist()
+        columns = np.array([measure(text) for text in texts], np.int64).reshape(-1, len(_MEASURES)).T
+        scores = log_perplexities(texts, rows["_lang"].to_pylist(), answers["ngram"].combine_chunks(),
+                                  answers["log"].to_numpy())
+        return pa.table([*(rows[name] for name in kept), *map(pa.array, columns), pa.array(scores, from_pandas=True)],
+                        [*kept, *_MEASURES, "log_perplexity"])
+
+    model = smooth(counts).select("ngram", F.log("probability").alias("log"))
+    answers = dealt.groupBy("_group").applyInArrow(asked, "_group int, ngram long").join(model, "ngram")
+    schema = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*kept).dtypes)
+    return (dealt.groupBy("_group").cogroup(answers.groupBy("_group"))
+            .applyInArrow(scored, f"{schema}{_SCHEMA}, log_perplexity double"))
 
 
 def perplexity_bands(scored: DataFrame) -> DataFrame:
@@ -78,16 +93,16 @@ def perplexity_bands(scored: DataFrame) -> DataFrame:
                     (F.col("_q")[1] + BAND_REACH * spread).alias("highest")))
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Add the measures, the base verdict ``base_failed`` and the final verdict ``kept``.
 
     The base rules reject short texts and those that mostly repeat themselves.
     The others must lie within the bands of their language; a NULL language is
-    one of its own. A NULL text counts as empty. All rows and the other columns
-    stay, repeated rows included.
+    one of its own. A NULL text counts as empty. All rows stay, repeated rows
+    included, with the other columns or those named in ``columns``.
     """
-    models = LanguageModels.trained(docs)
-    scored = with_perplexity(docs, models)
+    wanted = docs.columns if columns is None else [*columns, "lang"]
+    scored = saved(with_perplexity(docs, wanted), "scored")
     bands = perplexity_bands(scored.where(F.col("n_words") >= MIN_WORDS))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
@@ -103,6 +118,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The measures and verdicts of all documents."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs).select(
+    return judge_quality(docs, ["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "log_perplexity")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -151,13 +152,52 @@ def test_language_model_counts_every_occurrence(documents):
     assert lm.count_ngrams(documents).selectExpr("sum(count)").first()[0] == characters
 
 
-def test_language_model_probabilities_sum_to_one():
+def brute_force_model(text: str):
+    """Modified Kneser-Ney over characters: a function from context and character to probability."""
+    text = "   " + text
+    levels = [Counter(text[i:i + 4] for i in range(len(text) - 3))]
+    while len(levels) < 4:
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    discounts = []
+    for level in levels:
+        n = [max(1, list(level.values()).count(i)) for i in range(5)]
+        raw = [i - (i + 1) * n[1] / (n[1] + 2 * n[2]) * n[i + 1] / n[i] for i in (1, 2, 3)]
+        discounts.append([0, *(min(max(d, 0.1), i - 0.1) for i, d in enumerate(raw, 1))])
+
+    def probability(context: str, last: str) -> float:
+        at = 3 - len(context)
+        level, cut = levels[at], discounts[at]
+        after = [count for gram, count in level.items() if gram[:-1] == context]
+        lower = probability(context[1:], last) if context else 1 / len(levels[3])
+        count = level[context + last]
+        freed = sum(cut[min(c, 3)] for c in after)
+        return (count - cut[min(count, 3)] + freed * lower) / sum(after)
+    return probability, levels[3]
+
+
+def test_language_model_equals_brute_force(spark):
     from jerarca.llm import language_model as lm
-    codes, counts = np.unique(lm.ngrams("the cat sat on the mat, and that was that. " * 3), return_counts=True)
-    levels = lm.smooth(codes.astype(np.int64), counts)
-    for context in (codes[0] >> lm.BITS, 12345):
-        every = (int(context) << lm.BITS) + np.arange(1 << lm.BITS)
-        assert abs(np.exp(lm._look_up(levels, every)).sum() - 1) < 1e-6
+    text = "The cat sat on the mat, and that was THAT. Это кот, а это кит. 猫が好き" * 2
+    expected, alphabet = brute_force_model(text)
+    rows = lm.smooth(lm.count_ngrams(spark.createDataFrame([(text, "x")], "text string, lang string"))).collect()
+    assert sum(row["count"] for row in rows) == len(text)
+    for row in rows:
+        context = "".join(chr(row["context"] >> shift & (1 << lm.BITS) - 1) for shift in (42, 21, 0))
+        assert abs(row["probability"] - expected(context, chr(row["last"]))) < 1e-9
+        assert abs(sum(expected(context, last) for last in alphabet) - 1) < 1e-6
+
+
+def test_scrambled_letters_fail_in_any_script(spark):
+    draw = random.Random(2)
+    words = "кошка собака дерево молоко человек работа город дорога письмо вечер утро книга школа".split()
+    texts = [" ".join(draw.choices(words, k=80)) for _ in range(60)]
+    # Deliberately corrupted for the test: the letters of each word in random order.
+    texts += [" ".join("".join(draw.sample(word, len(word))) for word in text.split()) for text in texts[:3]]
+    docs = spark.createDataFrame([(i, text, "ru") for i, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    rows = {row["doc_id"]: row for row in quality_rules.judge_quality(docs).collect()}
+    worst = max(rows[i]["log_perplexity"] for i in range(60))
+    assert all(rows[i]["log_perplexity"] > worst + 0.5 and not rows[i]["kept"] for i in range(60, 63))
 
 
 def test_classifier_on_held_out_documents(spark, data_root, documents, empty):
