@@ -2,7 +2,8 @@
 
 Every character counts as itself, in any script, so the model grows with the
 texts. It stays a table split over tasks: texts meet the probabilities of their
-n-grams in a join. An n-gram is its last character and, as one number of 21 bits
+n-grams in a join. The table also holds, with a count of zero, the n-grams found
+only in texts that the model does not learn from. An n-gram is its last character and, as one number of 21 bits
 a character, the context before it; its key is a hash of both and the language.
 """
 
@@ -48,10 +49,10 @@ def ngrams(texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray, np.ndar
     return mix(mix(contexts ^ _seed(lang)) ^ last).view(np.int64), contexts.view(np.int64), last.astype(np.int32)
 
 
-def chunks(texts: list[str], langs: list[str]) -> Iterator[tuple[str, list[int]]]:
+def chunks[Kind](texts: list[str], langs: list[Kind]) -> Iterator[tuple[Kind, list[int]]]:
     """Places of texts of one language, about ``_CHUNK`` characters at a time."""
-    places: dict[str, list[int]] = {}
-    sizes: dict[str, int] = {}
+    places: dict[Kind, list[int]] = {}
+    sizes: dict[Kind, int] = {}
     for place, (text, lang) in enumerate(zip(texts, langs, strict=True)):
         places.setdefault(lang, []).append(place)
         sizes[lang] = sizes.get(lang, 0) + len(text)
@@ -62,24 +63,29 @@ def chunks(texts: list[str], langs: list[str]) -> Iterator[tuple[str, list[int]]
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``ngram, lang, context, last, count`` of all occurrences in every document."""
+    """``ngram, lang, context, last``, all occurrences ``seen``, and the ``count`` to learn from.
+
+    The latter leaves out documents whose column ``learnt`` is false.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, texts = (column.to_pylist() for column in batch.columns)
-            for lang, places in chunks(texts, langs):
+            langs, learnt, texts = (column.to_pylist() for column in batch.columns)
+            for (lang, learns), places in chunks(texts, list(zip(langs, learnt, strict=True))):
                 keys, contexts, last = ngrams([texts[i] for i in places], lang)
                 found = pa.array(keys).dictionary_encode()
                 of = found.indices.to_numpy()
                 example = np.empty(len(found.dictionary), np.int64)
                 example[of] = np.arange(len(of))
+                seen = np.bincount(of, minlength=len(example))
                 yield pa.RecordBatch.from_arrays(
                     [found.dictionary, pa.array([lang] * len(example), pa.string()), pa.array(contexts[example]),
-                     pa.array(last[example]), pa.array(np.bincount(of, minlength=len(example)))],
-                    ["ngram", "lang", "context", "last", "count"])
+                     pa.array(last[example]), pa.array(seen), pa.array(seen * learns)],
+                    ["ngram", "lang", "context", "last", "seen", "count"])
 
-    texts = docs.select(text_or_empty("lang").alias("lang"), text_or_empty().alias("text"))
-    parts = texts.mapInArrow(counted, "ngram long, lang string, context long, last int, count long")
-    return parts.groupBy("ngram", "lang", "context", "last").agg(F.sum("count").alias("count"))
+    texts = docs.select(text_or_empty("lang").alias("lang"), "learnt", text_or_empty().alias("text"))
+    parts = texts.mapInArrow(counted, "ngram long, lang string, context long, last int, seen long, count long")
+    return parts.groupBy("ngram", "lang", "context", "last").agg(
+        F.sum("seen").alias("seen"), F.sum("count").alias("count"))
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -91,7 +97,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     discounts = counts.groupBy("lang").agg(*times).select("lang", F.array(*limited).alias("_discounts"))
     # One row a language.
     return (counts.join(F.broadcast(discounts), "lang")
-            .withColumn("discount", F.get("_discounts", F.least("count", F.lit(3)).cast("int") - 1))
+            .withColumn("discount", F.when(F.col("count") == 0, 0.0).otherwise(
+                F.get("_discounts", F.least("count", F.lit(3)).cast("int") - 1)))
             .drop("_discounts"))
 
 
@@ -105,12 +112,14 @@ def smooth(counts: DataFrame) -> DataFrame:
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
-        levels.append(levels[-1].groupBy("lang", shorter.alias("context"), "last").agg(F.count("*").alias("count")))
+        levels.append(levels[-1].groupBy("lang", shorter.alias("context"), "last")
+                      .agg(F.count_if(F.col("count") > 0).alias("count")))
     lower = None
     for order, level in enumerate(reversed(levels), 1):
         same = Window.partitionBy("lang", "context")
-        level = (_discounted(level).withColumn("_total", F.sum("count").over(same))
-                 .withColumn("_freed", F.sum("discount").over(same) / F.col("_total")))
+        level = (_discounted(level).withColumn("_total", F.greatest(F.sum("count").over(same), F.lit(1)))
+                 .withColumn("_freed", F.when(F.sum("count").over(same) == 0, 1.0)
+                             .otherwise(F.sum("discount").over(same) / F.col("_total"))))
         if lower is None:
             level = level.withColumn("_lower", 1 / F.count("*").over(same))
         else:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jerarca.llm.language_model import count_ngrams, distinct_ngrams, log_perplexities, smooth
@@ -16,10 +16,14 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: How far, in interquartile ranges, the bands reach from a language's quartiles.
 BAND_REACH = 3.0
+#: Nats a character to which the quartiles are exact.
+BAND_STEP = 0.001
 #: The least width taken for an interquartile range, in nats a character.
 LEAST_SPREAD = 0.02
 #: Widens the bands for short texts, whose mean over n characters strays by about 1/sqrt(n).
 SHORT_TEXT_MARGIN = 2.5
+#: Documents labelled good that a language needs to be judged by them alone.
+LEAST_TRUSTED = 20
 #: Characters of text that are scored together.
 GROUP_CHARS = 8_000_000
 SYMBOLS = b"#*$%&|<>"
@@ -52,14 +56,37 @@ def measure(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def with_perplexity(docs: DataFrame, columns: list[str]) -> DataFrame:
+def trusted_languages(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Languages with at least ``LEAST_TRUSTED`` documents labelled good."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    counts = docs.select("doc_id", text_or_empty("lang").alias("lang")).join(good, "doc_id").groupBy("lang").count()
+    return [row["lang"] for row in counts.where(F.col("count") >= LEAST_TRUSTED).collect()]
+
+
+def with_reference(docs: DataFrame, labels: DataFrame | None, langs: list[str]) -> DataFrame:
+    """Add ``learnt``, whether the language model learns from a document, and ``typical``, whether it sets the bands.
+
+    In the languages ``langs`` each task falls to half of the documents labelled
+    good, so that the bands come from texts new to the model. Other languages have
+    too few of them and use all documents for both.
+    """
+    if not langs:
+        return docs.withColumns({"learnt": F.lit(True), "typical": F.lit(True)})
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    marked = docs.join(good, F.col("doc_id") == F.col("_good"), "left")
+    first = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 2 == 0
+    every, trusted = ~text_or_empty("lang").isin(langs), F.col("_good").isNotNull()
+    return marked.withColumns({"learnt": every | trusted & first, "typical": every | trusted & ~first}).drop("_good")
+
+
+def with_perplexity(docs: DataFrame, columns: list[str], labels: DataFrame | None, langs: list[str]) -> DataFrame:
     """The measures and ``log_perplexity`` of every row of ``docs``, with its own ``columns``.
 
     Texts are dealt into groups of about ``GROUP_CHARS`` characters. A group asks
     the model for each of its n-grams once, and is scored with the answers.
     """
-    counts = saved(count_ngrams(docs), "ngrams")
-    characters = counts.agg(F.sum("count")).first()[0] or 0
+    counts = saved(count_ngrams(with_reference(docs.select("doc_id", "text", "lang"), labels, langs)), "ngrams")
+    characters = counts.agg(F.sum("seen")).first()[0] or 0
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + characters // GROUP_CHARS)).cast("int")
     kept = [name for name in columns if name not in (*_MEASURES, "log_perplexity")]
     dealt = docs.select(*kept, group.alias("_group"), text_or_empty().alias("_text"),
@@ -85,25 +112,41 @@ def with_perplexity(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def perplexity_bands(scored: DataFrame) -> DataFrame:
-    """``lowest`` and ``highest`` log perplexity that pass, from all documents of a language."""
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75])
-    spread = F.greatest(F.col("_q")[1] - F.col("_q")[0], F.lit(LEAST_SPREAD))
-    return (scored.groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(quartiles.alias("_q"))
-            .select("_lang", (F.col("_q")[0] - BAND_REACH * spread).alias("lowest"),
-                    (F.col("_q")[1] + BAND_REACH * spread).alias("highest")))
+    """``lowest`` and ``highest`` log perplexity that pass in each language.
 
-
-def judge_quality(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    Every source weighs the same in the quartiles, however many documents it has,
+    so that one large source of junk does not set the bands.
+    """
+    source = text_or_empty("source") if "source" in scored.columns else F.lit("")
+    steps = (scored.groupBy(text_or_empty("lang").alias("_lang"), source.alias("_source"),
+                            F.round(F.col("log_perplexity") / BAND_STEP).alias("_step")).count())
+    sizes = steps.groupBy("_lang", "_source").agg(F.sum("count").alias("_size"))
+    weights = (steps.join(sizes, ["_lang", "_source"]).groupBy("_lang", "_step")
+               .agg(F.sum(F.col("count") / F.col("_size")).alias("_weight")))
+    language = Window.partitionBy("_lang")  # as many rows as there are steps in use
+    share = F.sum("_weight").over(language.orderBy("_step")) / F.sum("_weight").over(language)
+    low, high = (BAND_STEP * F.min(F.when(F.col("_share") >= part - 1e-9, F.col("_step"))) for part in (0.25, 0.75))
+    spread = F.greatest(F.col("_high") - F.col("_low"), F.lit(LEAST_SPREAD))
+    return (weights.withColumn("_share", share).groupBy("_lang").agg(low.alias("_low"), high.alias("_high"))
+            .select("_lang", (F.col("_low") - BAND_REACH * spread).alias("lowest"),
+                    (F.col("_high") + BAND_REACH * spread).alias("highest")))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
     """Add the measures, the base verdict ``base_failed`` and the final verdict ``kept``.
 
     The base rules reject short texts and those that mostly repeat themselves.
-    The others must lie within the bands of their language; a NULL language is
+    The others must lie within the bands of their language, which documents that
+    ``labels`` call good set where a language has enough of them; a NULL language is
     one of its own. A NULL text counts as empty. All rows stay, repeated rows
     included, with the other columns or those named in ``columns``.
     """
-    wanted = docs.columns if columns is None else [*columns, "lang"]
-    scored = saved(with_perplexity(docs, wanted), "scored")
-    bands = perplexity_bands(scored.where(F.col("n_words") >= MIN_WORDS))
+    wanted = docs.columns if columns is None else [*columns, *(name for name in ("lang", "source") if name in docs.columns)]
+    langs = trusted_languages(docs, labels) if labels is not None else []
+    scored = saved(with_perplexity(docs, wanted, labels, langs), "scored")
+    texts = scored.where(F.col("n_words") >= MIN_WORDS)
+    texts = texts.select(*(name for name in ("doc_id", "lang", "source", "log_perplexity") if name in texts.columns))
+    bands = perplexity_bands(with_reference(texts, labels, langs).where("typical"))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     # One row a language.
@@ -117,7 +160,7 @@ def judge_quality(docs: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The measures and verdicts of all documents."""
-    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs, ["doc_id"]).select(
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", "source")
+    return judge_quality(docs, read(spark, base_dir, "labels"), ["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "log_perplexity")

@@ -149,10 +149,10 @@ def test_quality_measures_and_rules(documents, empty):
 def test_language_model_counts_every_occurrence(documents):
     from jerarca.llm import language_model as lm
     characters = documents.selectExpr("sum(length(text))").first()[0]
-    assert lm.count_ngrams(documents).selectExpr("sum(count)").first()[0] == characters
+    assert lm.count_ngrams(documents.selectExpr("*", "true learnt")).selectExpr("sum(count)").first()[0] == characters
 
 
-def brute_force_model(text: str):
+def brute_force_model(text: str, alphabet: set[str]):
     """Modified Kneser-Ney over characters: a function from context and character to probability."""
     text = "   " + text
     levels = [Counter(text[i:i + 4] for i in range(len(text) - 3))]
@@ -168,19 +168,24 @@ def brute_force_model(text: str):
         at = 3 - len(context)
         level, cut = levels[at], discounts[at]
         after = [count for gram, count in level.items() if gram[:-1] == context]
-        lower = probability(context[1:], last) if context else 1 / len(levels[3])
+        lower = probability(context[1:], last) if context else 1 / len(alphabet)
+        if not after:
+            return lower
         count = level[context + last]
         freed = sum(cut[min(c, 3)] for c in after)
         return (count - cut[min(count, 3)] + freed * lower) / sum(after)
-    return probability, levels[3]
+    return probability
 
 
 def test_language_model_equals_brute_force(spark):
     from jerarca.llm import language_model as lm
     text = "The cat sat on the mat, and that was THAT. Это кот, а это кит. 猫が好き" * 2
-    expected, alphabet = brute_force_model(text)
-    rows = lm.smooth(lm.count_ngrams(spark.createDataFrame([(text, "x")], "text string, lang string"))).collect()
-    assert sum(row["count"] for row in rows) == len(text)
+    other = "The dog? 犬が好き"
+    alphabet = set(text + other)
+    expected = brute_force_model(text, alphabet)
+    docs = spark.createDataFrame([(text, "x", True), (other, "x", False)], "text string, lang string, learnt boolean")
+    rows = lm.smooth(lm.count_ngrams(docs)).collect()
+    assert sum(row["seen"] for row in rows) == len(text + other)
     for row in rows:
         context = "".join(chr(row["context"] >> shift & (1 << lm.BITS) - 1) for shift in (42, 21, 0))
         assert abs(row["probability"] - expected(context, chr(row["last"]))) < 1e-9
@@ -200,6 +205,19 @@ def test_scrambled_letters_fail_in_any_script(spark):
     assert all(rows[i]["log_perplexity"] > worst + 0.5 and not rows[i]["kept"] for i in range(60, 63))
 
 
+def test_one_source_of_junk_does_not_set_the_bands(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("etaoinshr", k=draw.randint(2, 7))) for _ in range(300)]
+    good = [(" ".join(draw.choices(words, k=100)), f"site{i % 8}") for i in range(160)]
+    # Made up for the test: a third of the rows is random letters from one source.
+    junk = [(" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(100)), "hot")
+            for _ in range(80)]
+    docs = spark.createDataFrame([(i, text, "en", source) for i, (text, source) in enumerate(good + junk)],
+                                 "doc_id long, text string, lang string, source string")
+    kept = {row["doc_id"] for row in quality_rules.judge_quality(docs).where("kept").collect()}
+    assert kept == set(range(160))
+
+
 def test_classifier_on_held_out_documents(spark, data_root, documents, empty):
     base = f"{data_root}/sf0.01"
     scores = quality_classifier.document_scores(spark, base)
