@@ -32,12 +32,18 @@ _INLINE = frozenset(
 _UNREAD = frozenset(
     "head title script style template noscript svg math iframe object canvas audio video nav header footer aside "
     "form menu dialog button select textarea".split())
-#: Words in a class or id that mark something other than the article.
+#: Class names, ids and roles that mark something other than the article.
 _UNREAD_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header login masthead menu nav navbar navigation newsletter notice notices pagination "
     "popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split())
+    "widget ad-banner ad-container ad-slot adsbygoogle comment-form comment-list comments-area cookie-banner cookie-bar "
+    "cookie-consent cookie-notice main-menu main-nav nav-bar nav-menu newsletter-signup related-articles related-posts "
+    "share-buttons side-bar site-footer site-header site-nav social-links social-share".split())
+#: Those of sections whose own articles are comments.
+_COMMENT_NAMES = frozenset("comment comments replies disqus comment-list comments-area".split())
+#: Elements that are read whatever their names.
+_ALWAYS_READ = frozenset("html body main article".split())
 #: Tags that a start tag ends where their end tag was left out, and the tags that keep them open.
 _ENDED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
              "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -55,21 +61,31 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 class Block(NamedTuple):
     path: int
+    element: int
     text: str
     linked: int
 
 
+class Element(NamedTuple):
+    tag: str
+    parent: int
+
+
 class _Open(NamedTuple):
     tag: str
     path: int
+    element: int
     read: bool
 
 
 class BlockReader:
-    """Collects the readable blocks of a page and the tag path of each, as a number."""
+    """Collects the blocks of a page, with the tag path and the element of each as numbers."""
 
     def __init__(self):
-        self.stack = [_Open("", 0, True)]
+        self.stack = [_Open("", 0, 0, True)]
+        self.elements = [Element("", 0)]
+        self.unread: dict[int, frozenset[str]] = {}
+        self.article_seen = False
         self.depths: dict[str, int] = {}
         self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[Block] = []
@@ -97,9 +113,25 @@ class BlockReader:
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(self.stack[-1].path, text, self.linked))
+            self.blocks.append(Block(self.stack[-1].path, self.stack[-1].element, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def readable(self) -> list[Block]:
+        """The blocks outside elements that their names mark as something other than the article."""
+        if not self.unread:
+            return self.blocks
+        hidden = [False] * len(self.elements)
+        for i, element in enumerate(self.elements):
+            hidden[i] = i in self.unread or hidden[element.parent]
+        return [block for block in self.blocks if not hidden[block.element]]
+
+    def _holds_article(self) -> None:
+        """Read the open elements whatever their names, but for the comments after an article."""
+        for opened in self.stack:
+            if not (self.article_seen and self.unread.get(opened.element, frozenset()) & _COMMENT_NAMES):
+                self.unread.pop(opened.element, None)
+        self.article_seen = True
+
     def _pop(self) -> None:
         self.depths[self.stack.pop().tag] -= 1
 
@@ -124,12 +156,22 @@ class BlockReader:
         if tag in _VOID:
             return
         parent = self.stack[-1]
-        named = {word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())}
+        names = frozenset(name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split())
+        names = names & _UNREAD_NAMES if tag not in _ALWAYS_READ else frozenset()
         in_article = tag == "header" and self.depths.get("article", 0) > 0
-        read = parent.read and (tag not in _UNREAD or in_article) and not named & _UNREAD_NAMES
-        step = (parent.path, tag)
-        path = parent.path if tag in _INLINE else self.paths.setdefault(step, len(self.paths) + 1)
-        self.stack.append(_Open(tag, path, read))
+        read = parent.read and (tag not in _UNREAD or in_article)
+        path, element = parent.path, parent.element
+        if tag in _INLINE:
+            read = read and not names
+        else:
+            path = self.paths.setdefault((path, tag), len(self.paths) + 1)
+            self.elements.append(Element(tag, element))
+            element = len(self.elements) - 1
+            if names:
+                self.unread[element] = names
+            if tag == "main" or tag == "article" and not self.depths.get("article"):
+                self._holds_article()
+        self.stack.append(_Open(tag, path, element, read))
         self.depths[tag] = self.depths.get(tag, 0) + 1
 
     def _end(self, tag: str) -> None:
@@ -177,7 +219,7 @@ def main_text(html: str) -> str:
     """The article of a page, its blocks two line breaks apart."""
     reader = BlockReader()
     reader.read(html)
-    return "\n\n".join(article_blocks(reader.blocks))
+    return "\n\n".join(article_blocks(reader.readable()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,16 @@ def test_article_without_what_surrounds_it():
     assert main_text("") == main_text("<nav>x</nav>") == "" and main_text("a<!-- b") == "a"
 
 
+def test_names_do_not_hide_the_article():
+    text = "<p>First, with a comma.<p>Second, and last."
+    comments = '<div class="comments"><article class="comment"><p>I liked it, really.</article></div>'
+    for page in (f'<body class="no-sidebar">{text}', f'<body class="sidebar">{text}',
+                 f'<article class="comments-open">{text}</article>{comments}',
+                 f'<article class="social">{text}{comments}</article>', f'<main id=header>{text}</main>',
+                 f'<div class="widget"><div class="login"><article>{text}</article></div></div>{comments}'):
+        assert main_text(page) == "First, with a comma.\n\nSecond, and last.", page
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>a, b", "x"), (None, "", "", None)],
                                   "page_id long, url string, html string, text string")
