@@ -2,7 +2,8 @@
 
 Blocks of text are grouped by the path of tags from the root down to them. Article
 text sits under few paths with much text and punctuation a block; menus, notices
-and the like sit under others. Elements that HTML itself, or a usual class or id,
+and the like sit under others. The element that holds this text is the article,
+with its lists, tables and code. Elements that HTML itself, or a usual class or id,
 marks as something other than the article are left out from the start.
 """
 
@@ -22,8 +23,10 @@ from jerarca.llm.tables import read
 
 #: Neighbouring blocks on each side that smooth a block's score.
 SMOOTHED = 3
-#: A path stays if its score reaches this share of the best path's.
+#: A path holds article text if its score reaches this share of the best path's.
 KEPT_SHARE = 0.05
+#: Share of that text that the article's element holds at least.
+HELD_SHARE = 0.9
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -42,6 +45,10 @@ _UNREAD_NAMES = frozenset(
     "share-buttons side-bar site-footer site-header site-nav social-links social-share".split())
 #: Those of sections whose own articles are comments.
 _COMMENT_NAMES = frozenset("comment comments replies disqus comment-list comments-area".split())
+#: Elements that are a part of an article, never all of it.
+_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd table caption thead tbody tfoot tr td th pre blockquote figure "
+    "figcaption section details summary address".split())
 #: Elements that are read whatever their names.
 _ALWAYS_READ = frozenset("html body main article".split())
 #: Tags that a start tag ends where their end tag was left out, and the tags that keep them open.
@@ -189,13 +196,39 @@ class BlockReader:
                 self.linked += len(data.strip())
 
 
-def article_blocks(blocks: list[Block]) -> list[str]:
-    """The blocks whose paths hold the article, in page order.
+def within_article(elements: list[Element], blocks: list[Block], core: np.ndarray, menu: np.ndarray) -> np.ndarray:
+    """Whether each block is in the smallest element that holds nearly all ``core`` blocks.
+
+    An ``article`` or ``main`` around that element counts in its place. If it is
+    the whole page, the blocks of ``menu`` are not in it.
+    """
+    held = [0] * len(elements)
+    for block, is_core in zip(blocks, core, strict=True):
+        held[block.element] += len(block.text) * bool(is_core)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    article = max(i for i, size in enumerate(held) if size >= HELD_SHARE * held[0])
+    while elements[article].tag in _PARTS:
+        article = elements[article].parent
+    around = article
+    while around and elements[around].tag not in ("article", "main"):
+        around = elements[around].parent
+    article = around or article
+    inside = [False] * len(elements)
+    for i, element in enumerate(elements):
+        inside[i] = i == article or inside[element.parent]
+    found = np.array([inside[block.element] for block in blocks])
+    return found & ~menu if elements[article].tag in ("", "html", "body") else found
+
+
+def article_blocks(elements: list[Element], blocks: list[Block]) -> list[str]:
+    """The blocks of the article, in page order: those on its paths and all others in its element.
 
     A path's ratios are its unlinked text and its punctuation a block. Their
     product is smoothed over neighbouring blocks, so that a heading between
     paragraphs counts as they do, and averaged by path again. Paths of mostly
-    linked text are menus.
+    linked text are menus, unless they are in an ``article`` or another element
+    smaller than the page.
     """
     if not blocks:
         return []
@@ -212,14 +245,17 @@ def article_blocks(blocks: list[Block]) -> list[str]:
     linked = np.bincount(of, [block.linked for block in blocks])
     menu = linked > np.bincount(of, [len(block.text) for block in blocks]) / 2
     kept = (score >= KEPT_SHARE * score.max()) & ~menu
-    return [block.text for block, path in zip(blocks, of, strict=True) if kept[path]]
+    core = kept[of]
+    if core.any() and not core.all():
+        core |= within_article(elements, blocks, core, menu[of])
+    return [block.text for block, is_kept in zip(blocks, core, strict=True) if is_kept]
 
 
 def main_text(html: str) -> str:
     """The article of a page, its blocks two line breaks apart."""
     reader = BlockReader()
     reader.read(html)
-    return "\n\n".join(article_blocks(reader.readable()))
+    return "\n\n".join(article_blocks(reader.elements, reader.readable()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -29,6 +29,19 @@ def test_names_do_not_hide_the_article():
         assert main_text(page) == "First, with a comma.\n\nSecond, and last.", page
 
 
+def test_lists_tables_and_code_stay_in_the_article():
+    prose = [f"Paragraph {i}, with a comma, and some more words to read; it ends here." for i in range(10)]
+    items, cells = [f"item {i}" for i in range(40)], [f"cell {i}" for i in range(30)]
+    inner = ("".join(f"<p>{text}</p>" for text in prose[:5]) + "<ul>" + "".join(f"<li>{text}" for text in items)
+             + "</ul><table>" + "".join(f"<tr><td>{text}" for text in cells) + "</table><pre>x = 1</pre>"
+             + "".join(f"<p>{text}</p>" for text in prose[5:]))
+    expected = "\n\n".join([*prose[:5], *items, *cells, "x = 1", *prose[5:]])
+    menu = "<div>" + "".join(f"<div><a href=x>Page {i}</a></div>" for i in range(20)) + "</div>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{inner}</{tag}>{menu}") == expected
+    assert main_text(f"<body>{menu}{inner}{menu}") == expected
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>a, b", "x"), (None, "", "", None)],
                                   "page_id long, url string, html string, text string")
