@@ -24,6 +24,8 @@ from jerarca.llm.tables import read, text_or_empty
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Ids after which a batch of rows is handed on.
+BATCH_IDS = 500_000
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -99,6 +101,19 @@ class Normalizer(NamedTuple):
     def __call__(self, text: str) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source byte of each of its bytes and of its end."""
         source = text.encode("utf-8", "replace")
+        if self.characters.units or self.trim_spaces:
+            normal, places = self._mapped(source)
+        else:
+            normal, places = source, np.arange(len(source) + 1)
+        if self.dummy_prefix and normal:
+            normal, places = b" " + normal, np.concatenate([places[:1], places])
+        if self.escape_spaces:
+            widths = np.append(np.where(np.frombuffer(normal, np.uint8) == 32, 3, 1), 1)
+            normal, places = normal.replace(b" ", SPACE.encode()), np.repeat(places, widths)
+        return normal, places
+
+    def _mapped(self, source: bytes) -> tuple[bytes, np.ndarray]:
+        """``source`` with characters replaced and spaces trimmed, and the source byte of each byte."""
         out, origin = bytearray(), []
         at, blank = 0, True
         while at < len(source):
@@ -120,13 +135,7 @@ class Normalizer(NamedTuple):
         while self.trim_spaces and out.endswith(b" "):
             out.pop()
             end = origin.pop()
-        if self.dummy_prefix and out:
-            out[:0], origin[:0] = b" ", [origin[0]]
-        normal, places = bytes(out), np.array([*origin, end], np.int64)
-        if self.escape_spaces:
-            widths = np.append(np.where(np.frombuffer(normal, np.uint8) == 32, 3, 1), 1)
-            normal, places = normal.replace(b" ", SPACE.encode()), np.repeat(places, widths)
-        return normal, places
+        return bytes(out), np.array([*origin, end], np.int64)
 
 
 class PieceEncoder:
@@ -137,6 +146,13 @@ class PieceEncoder:
         self.library = SentencePieceProcessor(model_file=path)
         with open(path, "rb") as file:
             self.normalize = Normalizer.of_model(file.read())
+        self.widths = np.array([self._width(piece) for piece in range(self.library.vocab_size())])
+
+    def _width(self, piece: int) -> int:
+        """Bytes of normalised text that a piece stands for."""
+        if self.library.is_control(piece):
+            return 0
+        return 1 if self.library.is_byte(piece) else len(self.library.id_to_piece(piece).encode())
 
     def encode(self, text: str) -> np.ndarray:
         """The library's ids for ``text``, between those of begin and end."""
@@ -145,20 +161,12 @@ class PieceEncoder:
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids)
 
-    def spans(self, text: str, ids: np.ndarray) -> list[tuple[int, int]]:
+    def spans(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Start and end, in bytes of ``text``, of each id; begin and end ids are empty spans."""
         _, places = self.normalize(text)
-        spans, at = [], 0
-        for piece in ids.tolist():
-            if self.library.is_control(piece):
-                width = 0
-            elif self.library.is_byte(piece):
-                width = 1
-            else:
-                width = len(self.library.id_to_piece(piece).encode())
-            spans.append((int(places[at]), int(places[at + width])))
-            at += width
-        return spans
+        widths = self.widths[ids]
+        ends = np.cumsum(widths)
+        return places[np.stack([ends - widths, ends], 1)]
 
 
 @lru_cache(maxsize=1)
@@ -170,48 +178,54 @@ def _sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def encode_digests(docs: DataFrame, model_path: str) -> DataFrame:
-    """Encode and decode every text; return the number of ids and digests of ids and text.
+def piece_spans(docs: DataFrame, model_path: str) -> DataFrame:
+    """One row per document with its ids and, for each, start and end bytes in the text.
 
     A NULL text counts as empty and gives the begin and end ids alone. Rows with
     the same id are encoded each. Columns other than ``doc_id`` are left out.
     """
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
+
+        def rows(keys: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
+            spans = np.concatenate([spans for _, spans in found])
+            lists = [np.concatenate([ids for ids, _ in found]).astype(np.int32), spans[:, 0], spans[:, 1]]
+            return pa.RecordBatch.from_arrays(
+                [keys, *(pa.ListArray.from_arrays(offsets, pa.array(values)) for values in lists)],
+                ["doc_id", "ids", "starts", "ends"])
+
         for batch in batches:
-            known: dict[str, tuple[int, str, str]] = {}  # copies are encoded once a batch
-            texts = batch.column(1).to_pylist()
-            for text in texts:
-                if text not in known:
-                    ids = encoder.encode(text)
-                    decoded = encoder.decode(ids).encode("utf-8", "replace")
-                    known[text] = len(ids), _sha256(ids.astype("<u4").tobytes()), _sha256(decoded)
-            rows = [known[text] for text in texts]
-            counts, of_ids, of_text = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
-                 pa.array(of_text, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            first, size, found = 0, 0, []
+            for i, text in enumerate(batch.column(1).to_pylist(), 1):
+                ids = encoder.encode(text)
+                found.append((ids, encoder.spans(text, ids)))
+                size += len(ids)
+                if size >= BATCH_IDS or i == batch.num_rows:
+                    yield rows(batch.column(0).slice(first, i - first), found)
+                    first, size, found = i, 0, []
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        located, "doc_id long, ids array<int>, starts array<long>, ends array<long>")
 
 
-def piece_spans(docs: DataFrame, model_path: str) -> DataFrame:
-    """One row per document with its ids and, for each, start and end bytes in the text."""
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode_digests(docs: DataFrame, model_path: str) -> DataFrame:
+    """The number of ids of every document, and digests of the ids and of the text decoded from them."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                ids = encoder.encode(text)
-                spans = encoder.spans(text, ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()], pa.int64()), pa.array([ids], pa.list_(pa.int32())),
-                     pa.array([[a for a, _ in spans]], pa.list_(pa.int64())),
-                     pa.array([[b for _, b in spans]], pa.list_(pa.int64()))],
-                    ["doc_id", "ids", "starts", "ends"])
+            lists = batch.column(1)
+            offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            ids = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            decoded = [encoder.decode(own).encode("utf-8", "replace") for own in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, ids), pa.int64()),
+                 pa.array([_sha256(own.astype("<u4").tobytes()) for own in ids], pa.string()),
+                 pa.array(map(_sha256, decoded), pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(
-        located, "doc_id long, ids array<int>, starts array<long>, ends array<long>")
+    return piece_spans(docs, model_path).select("doc_id", "ids").mapInArrow(
+        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

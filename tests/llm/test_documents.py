@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -109,10 +110,27 @@ def test_pieces_cover_the_text(documents, empty):
         ids = encoder.encode(text)
         spans, data = encoder.spans(text, ids), text.encode()
         assert b"".join(data[a:b] for a, b in spans) == data and encoder.decode(ids) == text.replace("▁", " ")
+    rows = sentence_pieces.piece_spans(documents.where("doc_id is not null"), path).collect()
+    texts = {key: (text or "").encode() for key, text, *_ in made_up_documents()}
+    for row in rows:
+        data = texts[row["doc_id"]]
+        assert b"".join(data[a:b] for a, b in zip(row["starts"], row["ends"], strict=True)) == data
+    digests = {row["doc_id"]: row for row in sentence_pieces.encode_digests(documents, path).collect()}
+    for row in rows:
+        found = digests[row["doc_id"]]
+        assert found["ids_sha256"] == sha256(np.array(row["ids"], "<u4").tobytes()).hexdigest()
+        assert found["decoded_sha256"] == sha256(texts[row["doc_id"]]).hexdigest()
     assert sentence_pieces.encode_digests(documents, path).count() == documents.count()
     assert sentence_pieces.encode_digests(empty, path).count() == 0
 
 
+def test_digests_follow_the_located_pieces(documents, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL)
+    located = sentence_pieces.piece_spans
+    monkeypatch.setattr(sentence_pieces, "piece_spans", lambda docs, path: located(docs, path).where("doc_id is null"))
+    assert [row["doc_id"] for row in sentence_pieces.encode_digests(documents, path).collect()] == [None]
+
+
 def test_normalisation_equals_the_library():
     from sentencepiece import SentencePieceNormalizer
     library = SentencePieceNormalizer(rule_name="nmt_nfkc")
