@@ -14,6 +14,8 @@ than ``width`` rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,18 +72,33 @@ def nearest_earlier(df: DataFrame, key: str, order_col: str, value: Column, out:
             .drop(seg, "_v", "_local", "_k", "_s", "_carry"))
 
 
-def running_max_earlier(df: DataFrame, key: str, order_col: str, value: Column, out: str,
-                        width: int) -> DataFrame:
-    """``out``: the largest ``value`` among strictly earlier rows of the same key."""
+def _running_earlier(df: DataFrame, key: str, order_col: str, value: Column, out: str, width: int,
+                     aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """``out``: an aggregate of ``value`` over strictly earlier rows of the same key,
+    combined from the row's own segment and all earlier ones."""
     seg = "_seg"
     rows = df.withColumn(seg, _segment(order_col, width)).withColumn("_v", value)
     earlier = (Window.partitionBy(key, seg).orderBy(F.col(order_col).asc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_local", F.max("_v").over(earlier))
-    maxes = rows.groupBy(F.col(key).alias("_k"), F.col(seg).alias("_s")).agg(F.max("_v").alias("_m"))
+    rows = rows.withColumn("_local", aggregate("_v").over(earlier))
+    parts = rows.groupBy(F.col(key).alias("_k"), F.col(seg).alias("_s")).agg(aggregate("_v").alias("_m"))
     prev_seg = (Window.partitionBy("_k").orderBy(F.col("_s").asc())
                 .rowsBetween(Window.unboundedPreceding, -1))
-    carry = maxes.select("_k", "_s", F.max("_m").over(prev_seg).alias("_carry"))
+    carry = parts.select("_k", "_s", aggregate("_m").over(prev_seg).alias("_carry"))
     joined = rows.join(carry, (rows[key].eqNullSafe(carry["_k"])) & (rows[seg] == carry["_s"]), "left")
-    best = F.greatest(F.col("_local"), F.col("_carry"))
-    return joined.withColumn(out, best).drop(seg, "_v", "_local", "_k", "_s", "_carry")
+    return (joined.withColumn(out, combine(F.col("_local"), F.col("_carry")))
+            .drop(seg, "_v", "_local", "_k", "_s", "_carry"))
+
+
+def running_max_earlier(df: DataFrame, key: str, order_col: str, value: Column, out: str,
+                        width: int) -> DataFrame:
+    """``out``: the largest ``value`` among strictly earlier rows of the same key."""
+    return _running_earlier(df, key, order_col, value, out, width, F.max, F.greatest)
+
+
+def running_total_earlier(df: DataFrame, key: str, order_col: str, value: Column, out: str,
+                          width: int) -> DataFrame:
+    """``out``: the sum of ``value`` over strictly earlier rows of the same key, 0 for the first."""
+    zero = F.lit(0)
+    return _running_earlier(df, key, order_col, value, out, width, F.sum,
+                            lambda local, carry: F.coalesce(local, zero) + F.coalesce(carry, zero))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jerarca.functions.lexemes import postings, text_lexemes
 from jerarca.operators.audit import distinct_changes
+from jerarca.operators.hierarchy import assign_family_by_prefix
+from jerarca.operators.similarity import most_similar
 from jerarca.runtime import run_dir, write_table
 from jerarca.sources.tables import read_table
 
@@ -99,3 +101,30 @@ def family_term_search(spark: SparkSession, base_dir: str,
     """Families whose search text contains all the given terms."""
     families = read_table(spark, base_dir, "item_familia")
     return term_search(family_postings(families), families, list(terms))
+
+
+def name_words(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``key`` and ``words``, the distinct lexemes of ``name`` in order; names without any give no row."""
+    return (postings(df, key, F.coalesce(F.col(name), F.lit("")))
+            .groupBy(key).agg(F.sort_array(F.collect_list("lexeme")).alias("words")))
+
+
+def suggest_families(items: DataFrame, families: DataFrame) -> DataFrame:
+    """For each item the family whose name is most similar: ``id_item, nomb_item, id_familia, score``.
+
+    The unknown family 1 is never suggested. Without a family that shares a word,
+    ``id_familia`` is NULL and ``score`` 0. Each distinct name is looked up once.
+    """
+    words = name_words(items.select("nomb_item").distinct(), "nomb_item", "nomb_item")
+    named = name_words(families.where("id_familia <> 1"), "id_familia", "nombre_familia")
+    best = most_similar(words, named.withColumnRenamed("id_familia", "id"))
+    found = words.join(best, "words").select(F.col("nomb_item").alias("_name"), "id", "score")
+    return items.join(found, items["nomb_item"] == found["_name"], "left").select(
+        "id_item", "nomb_item", F.col("id").alias("id_familia"), F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def unclassified_item_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A family by name for every item whose code leads to none."""
+    families = read_table(spark, base_dir, "item_familia")
+    items = assign_family_by_prefix(read_table(spark, base_dir, "item_master"), families)
+    return suggest_families(items.where("id_familia is null or id_familia = 1"), families)
