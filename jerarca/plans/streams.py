@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jerarca.operators.audit import audit_records
+from jerarca.plans.cascade import run_cascade
 from jerarca.runtime import run_dir
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
-from jerarca.streaming import room_log
+from jerarca.streaming import rooms
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int) -> DataFrame:
@@ -40,25 +41,33 @@ def dimension_audit_stream(spark: SparkSession, base_dir: str, max_files: int =
     return spark.read.schema(schema).parquet(f"{out}/items_grupos_auditoria_cambios").select(schema.names)
 
 
+def _room_log(spark: SparkSession, base_dir: str, max_files: int, job: str) -> DataFrame:
+    """Stream the whole room feed and read what the job logged."""
+    out = run_dir(spark, job)
+    stream = _stream(spark, base_dir, "ambiente_changes", max_files)
+    J.room_history_stream(stream, out)
+    return spark.read.schema(rooms.room_log(stream).schema).parquet(f"{out}/rooms")
+
+
 def room_history_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
     """Versioned room history maintained from the streamed room feed."""
-    out = run_dir(spark, "room_history_stream")
-    _, store = J.room_history_stream(_stream(spark, base_dir, "ambiente_changes", max_files), out)
-    return room_log.history_view(store)
+    return rooms.history_view(_room_log(spark, base_dir, max_files, "room_history_stream"))
 
 
 def room_current_state_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
     """The current room table maintained from the streamed room feed."""
-    out = run_dir(spark, "room_current_state_stream")
-    _, store = J.room_history_stream(_stream(spark, base_dir, "ambiente_changes", max_files), out)
-    return room_log.current_view(store)
+    return rooms.current_view(_room_log(spark, base_dir, max_files, "room_current_state_stream"))
 
 
 def cascade_deactivation_stream(spark: SparkSession, base_dir: str, max_files: int = 1) -> DataFrame:
-    """Dimension activity after applying the streamed feed with cascades."""
+    """Dimension activity after the streamed feed and its cascades.
+
+    The dimension tables, annulled items and audit log are written from the changes
+    that the stream has committed.
+    """
     out = run_dir(spark, "cascade_deactivation_stream")
-    start = {t: read_table(spark, base_dir, t) for t in ("item_grupo", "item_clase", "item_familia")}
-    _, store = J.cascade_deactivation_stream(
-        _stream(spark, base_dir, "catalog_changes", max_files), start,
-        read_table(spark, base_dir, "item_master"), out)
-    return J.dimension_state(store)
+    stream = _stream(spark, base_dir, "catalog_changes", max_files)
+    J.dimension_change_stream(stream, out)
+    changes = spark.read.schema(stream.schema).parquet(f"{out}/changes")
+    start = [read_table(spark, base_dir, table) for table in ("item_grupo", "item_clase", "item_familia")]
+    return run_cascade(spark, *start, read_table(spark, base_dir, "item_master"), changes, f"{out}/tables").state

@@ -2,24 +2,20 @@
 
 Sources are Parquet folders read as file streams; ``max_files`` bounds the
 files per micro-batch. Every job checkpoints its progress, so a stopped query
-restarts where it left off. Stateless jobs use the exactly-once file sink;
-stateful ones use ``foreachBatch`` over :class:`SnapshotStore`, which commits
-all tables of a batch behind one marker keyed by batch id. No watermark is
-used: a late change is never dropped, it makes its keys rebuild instead.
+restarts where it left off. Rows go to Spark's file sink, which commits every batch
+once, and what must be remembered between batches is in Spark's streaming state.
+No watermark is used, so a late change is never dropped.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jerarca.operators import cascade as CS
 from jerarca.operators.audit import audit_records
 from jerarca.operators.lookup import resolve_codes
-from jerarca.streaming import room_log
-from jerarca.streaming.snapshots import SnapshotStore, read_if_present
+from jerarca.streaming import rooms
 
 FALLBACK_USER = "db_user"
 AUDIT_BUCKET = 1_000_000  # audit ids per folder of the audit table
@@ -66,6 +62,14 @@ def activation_lookup_stream(stream: DataFrame, items: DataFrame, out_dir: str,
 
 # ---------------------------------------------------------------- audit log
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def append_new_audit(batch: DataFrame, batch_id: int, audit_path: str, fallback_user: str) -> None:
     """Append the audit records of a batch's changes not logged yet.
 
@@ -96,188 +100,24 @@ def dimension_audit_stream(stream: DataFrame, out_dir: str, fallback_user: str =
     return _run(writer, available_now)
 
 
-# ---------------------------------------------------------------- room history
-
-def _new_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's distinct changes whose seq was not applied by an earlier batch."""
-    fresh = batch.dropDuplicates(["seq"])
-    applied = store.log(batch_id, include_current=False)
-    if applied is not None:
-        fresh = fresh.join(applied.select("seq"), "seq", "left_anti")
-    return fresh
+# ---------------------------------------------------------------- rooms and dimensions
 
-
-def apply_room_changes(store: SnapshotStore, batch: DataFrame, batch_id: int) -> None:
-    """Log one micro-batch's new room changes and append its history and room records.
-
-    A batch delivered again after its commit is left out.
-    """
-    if batch_id in store.committed_attempts():
-        return
-    store.begin(batch_id)
-    fresh = _new_changes(store, batch, batch_id).persist()
-    store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
-    room_log.apply_room_batch(store, fresh, batch_id)
-    fresh.unpersist()
+def _logged(changes: DataFrame, path: str, out_dir: str, available_now: bool):
+    """Append streamed rows to the table at ``path`` through the file sink, which commits each batch once."""
+    return _run(changes.writeStream.format("parquet").outputMode("append").option("path", path)
+                .option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now)
 
 
 def room_history_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
-    """Maintain versioned room history and the current room table from the feed."""
-    store = SnapshotStore(stream.sparkSession, f"{out_dir}/rooms")
-    writer = (stream.writeStream.foreachBatch(lambda b, i: apply_room_changes(store, b, i))
-              .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    return _run(writer, available_now), store
-
-
-# ---------------------------------------------------------------- cascades
-
-ANNULMENT_COLUMNS = ["id_item", "id_familia", "activo_item", "motivo_anulacion", "sys_fech_anulcion",
-                     "id_per_anula", "cause_seq"]
-
-
-def _annulment_compaction(store: SnapshotStore):
-    marks = store._read(f"{store.root}/_annulment_compactions")
-    if marks is None:
-        return None
-    return marks.orderBy(F.col("upto").desc(), F.col("attempt_id").desc()).first()
-
-
-def annulment_view(store: SnapshotStore) -> DataFrame | None:
-    """Annulled items as of the last committed batch, each by its first cause.
-
-    The annulment log is append-only. A batch that rebuilds the state from the
-    whole feed starts a new generation; readers keep only the latest one. A
-    compacted snapshot of the same generation replaces the logs up to its batch.
-    """
-    done = store.committed()
-    if not done:
-        return None
-    generation = store.read("generation", done[-1]).first()["generation"]
-    log = store.history("annulments")
-    if log is None:
-        return None
-    log = log.where(F.col("generation") == F.lit(generation))
-    mark = _annulment_compaction(store)
-    if mark is not None and mark["generation"] == generation:
-        snap = store._read(f"{store.root}/_compacted/annulments/upto={mark['upto']}/"
-                           f"attempt={mark['attempt_id']}")
-        log = snap.unionByName(log.where(F.col("batch") > mark["upto"]).select(*snap.columns))
-    first = F.min(F.struct("cause_seq", *[c for c in ANNULMENT_COLUMNS if c != "cause_seq"]))
-    return (log.groupBy(F.col("id_item").alias("_i")).agg(first.alias("_a"))
-            .select(*[F.col(f"_a.{c}").alias(c) for c in ANNULMENT_COLUMNS]))
-
-
-def compact_annulments(store: SnapshotStore) -> int | None:
-    """Fold the annulment log into a snapshot as of the last committed batch.
-
-    Nothing is deleted; a compaction without its marker is ignored, and a later
-    rebuild (a new generation) makes the snapshot obsolete.
-    """
-    done = store.committed()
-    view = annulment_view(store)
-    if view is None:
-        return None
-    upto = done[-1]
-    generation = store.read("generation", upto).first()["generation"]
-    attempt = "a" + uuid.uuid4().hex
-    (view.withColumn("generation", F.lit(generation).cast("long"))
-     .write.mode("errorifexists")
-     .parquet(f"{store.root}/_compacted/annulments/upto={upto}/attempt={attempt}"))
-    (store.spark.range(1).select(F.lit(upto).cast("long").alias("upto"),
-                                 F.lit(generation).cast("long").alias("generation"),
-                                 F.lit(attempt).alias("attempt_id"))
-     .write.mode("errorifexists")
-     .parquet(f"{store.root}/_annulment_compactions/u={upto}/a={attempt}"))
-    return upto
-
-
-def items_view(store: SnapshotStore, items: DataFrame) -> DataFrame:
-    """The item table with every committed annulment applied."""
-    annulled = annulment_view(store)
-    return items if annulled is None else CS.apply_annulments(items, annulled)
-
-
-def apply_cascade_batch(store: SnapshotStore, start: dict[str, DataFrame], items: DataFrame,
-                        batch: DataFrame, batch_id: int, fallback_user: str) -> None:
-    """Apply one micro-batch of dimension changes with cascades, annulments and audit.
-
-    When every new seq follows the applied ones, the batch is applied to the last
-    committed dimension tables and only its new annulments are appended.
-    Otherwise the state is rebuilt from the starting tables and the whole change
-    log (equal to applying the feed in seq order) and a new generation of
-    annulments and cascaded audit records is written. Everything counts from the
-    batch's commit on; a batch delivered again after its commit is left out.
-    """
-    if batch_id in store.committed_attempts():
-        return
-    spark = batch.sparkSession
-    store.begin(batch_id)
-    fresh = _new_changes(store, batch, batch_id).persist()
-    store.append_log(batch_id, fresh.sortWithinPartitions("seq"))
-    prev = store.last_before(batch_id)
-    log = store.log(batch_id)
-    applied = log.join(fresh.select("seq"), "seq", "left_anti")
-    applied_max = applied.agg(F.max("seq")).first()[0]
-    fresh_min = fresh.agg(F.min("seq")).first()[0]
-    in_order = prev is not None and (applied_max is None or fresh_min is None or fresh_min > applied_max)
-    if in_order:
-        tables = {t: store.read(t, prev) for t in CS.LEVELS}
-        generation = store.read("generation", prev).first()["generation"]
-        changes = fresh
-        base_items = items_view(store, items)
-    else:
-        tables = dict(start)
-        generation = batch_id
-        changes = log
-        base_items = items
-    result = CS.apply_changes(tables["item_grupo"], tables["item_clase"], tables["item_familia"],
-                              changes, persist=True)
-    for t in CS.LEVELS:
-        store.write(t, batch_id, result.tables[t])
-    annulled = CS.annul_items(base_items, result.family_offs).withColumn(
-        "generation", F.lit(generation).cast("long"))
-    store.write("annulments", batch_id, annulled)
-    store.write("generation", batch_id, spark.range(1).select(F.lit(generation).cast("long")
-                                                                .alias("generation")))
-    store.write("audit", batch_id, audit_records(fresh, fallback_user))
-    earlier = store.history("cascade_audit")
-    lowest = earlier.agg(F.min("id_auditoria")).first()[0] if earlier is not None else None
-    store.write("cascade_audit", batch_id, CS.cascade_audit_records(result, fallback_user, lowest or 0)
-                .withColumn("generation", F.lit(generation).cast("long")))
-    store.commit(batch_id)
-    result.release()
-    fresh.unpersist()
+    """Maintain the log behind room history and the current room table; see :mod:`jerarca.streaming.rooms`."""
+    return _logged(rooms.room_log(stream), f"{out_dir}/rooms", out_dir, available_now)
 
 
-def audit_view(store: SnapshotStore) -> DataFrame | None:
-    """The audit log as of the last committed batch: direct changes and cascaded ones.
+def dimension_change_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
+    """Keep every dimension change once, whatever its order and number of deliveries.
 
-    Cascaded changes name their ``cause_seq``. A late change that rebuilt the
-    state also replaced all cascaded records, so none remains of a cascade that
-    it called off.
+    The table of a batch's changes is all that a batch commits. The dimension
+    tables, annulled items and audit log follow from it together, so none can be
+    ahead of another, and a restart can't apply a change twice.
     """
-    direct = store.history("audit")
-    if direct is None:
-        return None
-    generation = store.latest("generation").first()["generation"]
-    cascaded = store.history("cascade_audit").where(F.col("generation") == F.lit(generation))
-    return direct.unionByName(cascaded.drop("generation"), allowMissingColumns=True).drop("batch")
-
-
-def cascade_deactivation_stream(stream: DataFrame, start: dict[str, DataFrame], items: DataFrame,
-                                out_dir: str, fallback_user: str = FALLBACK_USER,
-                                available_now: bool = True):
-    """Apply dimension changes and cascades continuously over the starting tables."""
-    store = SnapshotStore(stream.sparkSession, f"{out_dir}/dimensions")
-    writer = (stream.writeStream
-              .foreachBatch(lambda b, i: apply_cascade_batch(store, start, items, b, i, fallback_user))
-              .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    return _run(writer, available_now), store
-
-
-def dimension_state(store: SnapshotStore) -> DataFrame:
-    """(table_name, id, activo) of the latest committed dimension tables."""
-    parts = []
-    for t, key in (("item_grupo", "id_grupo"), ("item_clase", "id_clase"), ("item_familia", "id_familia")):
-        parts.append(store.latest(t).select(F.lit(t).alias("table_name"), F.col(key).alias("id"), "activo"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _logged(stream.dropDuplicates(["seq"]), f"{out_dir}/changes", out_dir, available_now)

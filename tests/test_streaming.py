@@ -11,14 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from jerarca.operators import audit as AU
-from jerarca.operators import cascade as CS
 from jerarca.operators import rooms as R
 from jerarca.operators.lookup import resolve_codes
 from jerarca.plans import cascade as CP
+from jerarca.plans import streams
 from jerarca.sources.tables import read_table
 from jerarca.streaming import jobs as J
-from jerarca.streaming import room_log
-from jerarca.streaming.snapshots import SnapshotStore
+from jerarca.streaming import rooms
 
 
 def split_feed(src: str, parts: int, shuffled: bool) -> str:
@@ -82,110 +81,45 @@ def test_audit_stream_with_restart(spark, data_root, folder, shuffled):
     assert _audit_norm(got.select(*AU.AUDIT_COLUMNS).collect()) == _audit_norm(want.collect())
 
 
-@pytest.mark.parametrize("folder,shuffled", [("odd", True), ("sf0.01", False), ("sf0.001", True)])
-def test_room_streams_equal_batch(spark, data_root, folder, shuffled):
+def stop_half_way(feed: str, run) -> None:
+    """Run over the first half of a feed's files, then restart with all of them."""
+    later, hold = sorted(os.listdir(feed))[2:], tempfile.mkdtemp(prefix="hold-")
+    for f in later:
+        os.rename(os.path.join(feed, f), os.path.join(hold, f))
+    run()
+    for f in later:
+        os.rename(os.path.join(hold, f), os.path.join(feed, f))
+    run()
+    run()  # nothing new
+
+
+@pytest.mark.parametrize("folder,shuffled,stretch", [("odd", True, 7), ("sf0.01", False, 100_000),
+                                                     ("sf0.001", True, 500)])
+def test_room_streams_equal_batch(spark, data_root, monkeypatch, folder, shuffled, stretch):
+    monkeypatch.setattr(rooms, "STRETCH", stretch)
     base = f"{data_root}/{folder}"
     feed = split_feed(f"{base}/ambiente_changes.parquet", 4, shuffled)
+    pq.write_table(pq.read_table(f"{feed}/part-000.parquet"), f"{feed}/part-009.parquet")  # delivered again
     out = tempfile.mkdtemp(prefix="out-")
-    _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
-    changes = read_table(spark, base, "ambiente_changes")
-    assert rows_of(room_log.history_view(store)) == rows_of(R.room_history(changes))
-    current = R.current_state(R.distinct_changes(changes))
-    assert rows_of(room_log.current_view(store).select(*current.columns)) == rows_of(current)
+    stop_half_way(feed, lambda: J.room_history_stream(J.read_stream(spark, feed, max_files=1), out))
+    log, changes = spark.read.parquet(f"{out}/rooms"), read_table(spark, base, "ambiente_changes")
+    assert rows_of(rooms.history_view(log)) == rows_of(R.room_history(changes))
+    assert rows_of(rooms.current_view(log)) == rows_of(R.current_state(R.distinct_changes(changes)))
 
 
 @pytest.mark.parametrize("folder,shuffled", [("odd", True), ("sf0.01", False)])
-def test_cascade_stream_equals_batch(spark, data_root, folder, shuffled):
+def test_dimension_changes_are_kept_once(spark, data_root, folder, shuffled):
     base = f"{data_root}/{folder}"
     feed = split_feed(f"{base}/catalog_changes.parquet", 3, shuffled)
+    pq.write_table(pq.read_table(f"{feed}/part-000.parquet"), f"{feed}/part-009.parquet")  # delivered again
     out = tempfile.mkdtemp(prefix="out-")
-    start = {t: read_table(spark, base, t) for t in ("item_grupo", "item_clase", "item_familia")}
-    _, store = J.cascade_deactivation_stream(J.read_stream(spark, feed, max_files=1), start,
-                                             read_table(spark, base, "item_master"), out)
-    assert rows_of(J.dimension_state(store)) == rows_of(CP.cascade_deactivation(spark, base))
-    annulled = CP.family_annulment_items(spark, base)
-    items = J.items_view(store, read_table(spark, base, "item_master"))
-    got = {r["id_item"] for r in items.where("motivo_anulacion = 'ANULACION MASIVA POR ANULACION DE FAMILIA' "
-                                             "AND activo_item = 0").collect()}
-    assert {r["id_item"] for r in annulled.collect()} == got - {
-        r["id_item"] for r in read_table(spark, base, "item_master").where(
-            "motivo_anulacion = 'ANULACION MASIVA POR ANULACION DE FAMILIA' AND activo_item = 0").collect()}
-    want = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in annulled.collect()}
-    view = {r["id_item"]: (r["cause_seq"], r["sys_fech_anulcion"]) for r in J.annulment_view(store).collect()}
-    assert view == want
-
-    changes = AU.distinct_changes(read_table(spark, base, "catalog_changes"))
-    at_once = CS.apply_changes(*start.values(), changes)
-    logged = J.audit_view(store).collect()
-    assert len({r["id_auditoria"] for r in logged}) == len(logged)
-    assert _audit_norm(r for r in logged if r["cause_seq"] is None) == _audit_norm(
-        AU.audit_records(changes).collect())
-    assert sorted(tuple(r)[1:] for r in logged if r["cause_seq"] is not None) == sorted(
-        tuple(r)[1:] for r in CS.cascade_audit_records(at_once).collect())
-
-
-def test_cascade_batch_counts_once_and_only_when_committed(spark, data_root, monkeypatch):
-    base = f"{data_root}/sf0.001"
-    start = {t: read_table(spark, base, t) for t in ("item_grupo", "item_clase", "item_familia")}
-    items, changes = read_table(spark, base, "item_master"), read_table(spark, base, "catalog_changes")
-    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="out-"))
-
-    def lost(batch_id):
-        raise ConnectionError("made up for the test")
-
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(store, "commit", lost)
-        J.apply_cascade_batch(store, start, items, changes, 0, "db_user")
-    assert J.audit_view(store) is None and J.annulment_view(store) is None
-
-    views = []
-    for _ in range(2):  # the second delivery comes after the commit
-        J.apply_cascade_batch(store, start, items, changes, 0, "db_user")
-        views.append([rows_of(J.dimension_state(store)), rows_of(J.annulment_view(store)),
-                      sorted(J.audit_view(store).collect(), key=lambda r: r["id_auditoria"])])
-    assert views[0] == views[1] and views[0][2]
-    assert views[0][0] == rows_of(CP.cascade_deactivation(spark, base))
-
-
-def test_room_stream_with_compaction_and_restart(spark, data_root):
-    base = f"{data_root}/odd"
-    feed = split_feed(f"{base}/ambiente_changes.parquet", 4, True)
-    out = tempfile.mkdtemp(prefix="out-")
-    later = sorted(os.listdir(feed))[2:]
-    hold = tempfile.mkdtemp(prefix="hold-")
-    for f in later:
-        os.rename(os.path.join(feed, f), os.path.join(hold, f))
-    _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
-    assert room_log.compact_room_logs(store) is not None
-    for f in later:
-        os.rename(os.path.join(hold, f), os.path.join(feed, f))
-    _, store = J.room_history_stream(J.read_stream(spark, feed, max_files=1), out)
-    changes = read_table(spark, base, "ambiente_changes")
-    want_history = rows_of(R.room_history(changes))
-    current = R.current_state(R.distinct_changes(changes))
-    assert rows_of(room_log.history_view(store)) == want_history
-    assert rows_of(room_log.current_view(store).select(*current.columns)) == rows_of(current)
-    room_log.compact_room_logs(store)
-    assert rows_of(room_log.history_view(store)) == want_history
-
-
-def test_cascade_stream_with_annulment_compaction(spark, data_root):
-    base = f"{data_root}/sf0.001"
-    feed = split_feed(f"{base}/catalog_changes.parquet", 3, False)
-    out = tempfile.mkdtemp(prefix="out-")
-    later = sorted(os.listdir(feed))[1:]
-    hold = tempfile.mkdtemp(prefix="hold-")
-    for f in later:
-        os.rename(os.path.join(feed, f), os.path.join(hold, f))
-    start = {t: read_table(spark, base, t) for t in ("item_grupo", "item_clase", "item_familia")}
-    items = read_table(spark, base, "item_master")
-    _, store = J.cascade_deactivation_stream(J.read_stream(spark, feed, max_files=1), start, items, out)
-    J.compact_annulments(store)
-    for f in later:
-        os.rename(os.path.join(hold, f), os.path.join(feed, f))
-    _, store = J.cascade_deactivation_stream(J.read_stream(spark, feed, max_files=1), start, items, out)
-    want = {r["id_item"]: (r["cause_seq"], r["id_per_anula"])
-            for r in CP.family_annulment_items(spark, base).collect()}
-    got = {r["id_item"]: (r["cause_seq"], r["id_per_anula"]) for r in J.annulment_view(store).collect()}
-    assert got == want
-    assert rows_of(J.dimension_state(store)) == rows_of(CP.cascade_deactivation(spark, base))
+    stop_half_way(feed, lambda: J.dimension_change_stream(J.read_stream(spark, feed, max_files=1), out))
+    kept = spark.read.parquet(f"{out}/changes")
+    want = AU.distinct_changes(read_table(spark, base, "catalog_changes"))
+    assert _audit_norm(AU.audit_records(kept).collect()) == _audit_norm(AU.audit_records(want).collect())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_cascade_stream_equals_batch(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert rows_of(streams.cascade_deactivation_stream(spark, base)) == rows_of(CP.cascade_deactivation(spark, base))
