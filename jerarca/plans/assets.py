@@ -11,7 +11,7 @@ from jerarca.operators import assets as AS
 from jerarca.operators import rooms as R
 from jerarca.plans.catalog import GROUPS_SQL_CTE, migrate_catalog
 from jerarca.plans.rooms import ROOM_CURRENT_STATE_SQL
-from jerarca.runtime import run_dir, write_table
+from jerarca.runtime import CountedTables, run_dir
 from jerarca.sources.tables import ASSET_COLUMNS, read_catalog, read_table
 
 
@@ -28,14 +28,17 @@ def run_asset_migration(spark: SparkSession, assets: DataFrame, items: DataFrame
                         out_dir: str | None = None) -> AssetMigration:
     """Write the migrated asset table and its remaining uniqueness violations.
 
-    ``counts`` reports the input rows, the rows kept and the duplicates removed.
+    The input rows, the rows kept and the duplicates removed are returned in
+    ``counts`` and written with the number of violations as the table ``row_counts``.
     """
-    out_dir = out_dir or run_dir(spark, "asset_migration")
-    migrated = write_table(AS.migrate_assets(assets, items), f"{out_dir}/patrimonio_bien")
-    violations = write_table(AS.uniqueness_violations(migrated), f"{out_dir}/violations")
-    before, after = assets.count(), migrated.count()
-    return AssetMigration(migrated, violations,
-                          {"input": before, "kept": after, "removed": before - after}, out_dir)
+    tables = CountedTables(spark, out_dir or run_dir(spark, "asset_migration"))
+    migrated = tables.write(AS.migrate_assets(assets, items), "patrimonio_bien")
+    violations = tables.write(AS.uniqueness_violations(migrated), "violations")
+    before, kept = assets.count(), tables.counts["patrimonio_bien"]
+    counts = {"input": before, "kept": kept, "removed": before - kept}
+    tables.counts |= counts
+    tables.report()
+    return AssetMigration(migrated, violations, counts, tables.out_dir)
 
 
 def asset_migration(spark: SparkSession, base_dir: str) -> DataFrame:

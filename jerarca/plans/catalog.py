@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jerarca.operators import hierarchy as H
 from jerarca.operators.lookup import ambiguous_codes
-from jerarca.runtime import reliable_checkpoint, run_dir, write_table
+from jerarca.runtime import CountedTables, reliable_checkpoint, run_dir, write_table
 from jerarca.sources.tables import CATALOG_COLUMNS, read_catalog, read_table
 
 
@@ -38,24 +38,27 @@ def build_dimensions(catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return groups, classes, families
 
 
+def write_dimensions(catalog: DataFrame, tables: CountedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Build and write the three dimensions. Each is written before the next one reads it,
+    so its ids are fixed once."""
+    catalog = reliable_checkpoint(catalog.select(*CATALOG_COLUMNS))
+    groups = tables.write(H.build_groups(catalog), "item_grupo")
+    classes = tables.write(H.build_classes(catalog, groups), "item_clase")
+    return groups, classes, tables.write(H.build_families(catalog, classes), "item_familia")
+
+
 def migrate_catalog(spark: SparkSession, catalog: DataFrame, items: DataFrame,
                     out_dir: str | None = None) -> CatalogMigration:
     """Build and write the three dimensions, then reclassify and write the items.
 
-    Each dimension is written before the next one reads it, so its ids are
-    fixed once. Row counts per table are returned in ``counts``.
+    The rows of each table are counted while it is written; the counts are returned
+    and written as the table ``row_counts``.
     """
-    out_dir = out_dir or run_dir(spark, "catalog_migration")
-    catalog = reliable_checkpoint(catalog.select("row_seq", *CATALOG_COLUMNS))
-    groups = write_table(H.build_groups(catalog), f"{out_dir}/item_grupo")
-    classes = write_table(H.build_classes(catalog, groups), f"{out_dir}/item_clase")
-    families = write_table(H.build_families(catalog, classes), f"{out_dir}/item_familia")
-    classified = H.assign_family_by_prefix(items, families)
-    items_out = write_table(classified, f"{out_dir}/item")
-    counts = {name: df.count() for name, df in
-              (("item_grupo", groups), ("item_clase", classes), ("item_familia", families),
-               ("item", items_out))}
-    return CatalogMigration(groups, classes, families, items_out, counts, out_dir)
+    tables = CountedTables(spark, out_dir or run_dir(spark, "catalog_migration"))
+    groups, classes, families = write_dimensions(catalog, tables)
+    items_out = tables.write(H.assign_family_by_prefix(items, families), "item")
+    tables.report()
+    return CatalogMigration(groups, classes, families, items_out, tables.counts, tables.out_dir)
 
 
 # ---------------------------------------------------------------- jobs

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -50,3 +51,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class CountedTables:
+    """Writes tables into one folder and counts their rows on the way, without reading them again."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir = spark, out_dir
+        self.counts: dict[str, int] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return a reader of it."""
+        seen = Observation()
+        table = write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{self.out_dir}/{name}")
+        self.counts[name] = seen.get["rows"]
+        return table
+
+    def report(self) -> DataFrame:
+        """Write the counts so far as the table ``row_counts`` (``name, rows``)."""
+        rows = self.spark.createDataFrame(list(self.counts.items()), "name string, rows long")
+        return write_table(rows, f"{self.out_dir}/row_counts")
