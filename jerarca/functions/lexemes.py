@@ -241,15 +241,20 @@ def word_lexeme(word: str) -> str | None:
     return spanish_stem(word)
 
 
+def positioned_lexemes(text: str) -> list[tuple[int, str]]:
+    """Lexemes of a short text (such as a search phrase) with their positions from 1.
+
+    Stop words are removed but keep their position.
+    """
+    import regex
+    words = enumerate(regex.findall(r"[\p{L}\p{Nd}]+", text or ""), 1)
+    found = [(place, word_lexeme(word.lower())) for place, word in words]
+    return [(place, lexeme) for place, lexeme in found if lexeme is not None]
+
+
 def text_lexemes(text: str) -> list[str]:
     """Lexemes of a short text (such as a search term), stop words removed."""
-    import regex
-    out = []
-    for w in regex.findall(r"[\p{L}\p{Nd}]+", text or ""):
-        lex = word_lexeme(w.lower())
-        if lex is not None:
-            out.append(lex)
-    return out
+    return [lexeme for _, lexeme in positioned_lexemes(text)]
 
 
 @F.pandas_udf(StringType())

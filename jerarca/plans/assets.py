@@ -123,7 +123,7 @@ def room_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_ENRICHED_SQL = """
+ENRICHED_SQL = """
 WITH freq AS (
   SELECT id_item, count(*) AS frecuencia FROM patrimonio_bien GROUP BY id_item
 ),
@@ -149,7 +149,7 @@ migrated AS (
   WHERE id_patrimonio_bien NOT IN (SELECT id_patrimonio_bien FROM ranked WHERE ranking > 1)
 )"""
 
-ASSET_MIGRATION_SQL = _ENRICHED_SQL + "\nSELECT * FROM migrated"
+ASSET_MIGRATION_SQL = ENRICHED_SQL + "\nSELECT * FROM migrated"
 
 ROOM_INVENTORY_SQL = f"""
 SELECT a.id_patrimonio_ambiente, a.id_familia, r.id_patrimonio_ambiente IS NOT NULL AS room_exists, r.nombre,
@@ -161,22 +161,22 @@ GROUP BY ALL
 
 ASSET_ITEM_FREQUENCY_SQL = "SELECT id_item, count(*) AS frecuencia FROM patrimonio_bien GROUP BY id_item"
 
-ASSET_FAMILY_PROPAGATION_SQL = _ENRICHED_SQL + """
+ASSET_FAMILY_PROPAGATION_SQL = ENRICHED_SQL + """
 SELECT id_patrimonio_bien, id_item, id_familia FROM enriched
 """
 
-ASSET_DUPLICATE_RANKING_SQL = _ENRICHED_SQL + """
+ASSET_DUPLICATE_RANKING_SQL = ENRICHED_SQL + """
 SELECT id_patrimonio_bien, id_familia, correlativo, correlativo_ordinal, frecuencia, ranking
 FROM ranked
 """
 
-ASSET_DUPLICATES_REMOVED_SQL = _ENRICHED_SQL + """
+ASSET_DUPLICATES_REMOVED_SQL = ENRICHED_SQL + """
 SELECT id_patrimonio_bien, id_item, id_item_especifico, correlativo, correlativo_ordinal,
        estado_patrimonio_bien, codigo_patrimonial, id_patrimonio_ambiente, fecha_registro, kept_id
 FROM ranked WHERE ranking > 1
 """
 
-ASSET_UNIQUENESS_VIOLATIONS_SQL = _ENRICHED_SQL + """
+ASSET_UNIQUENESS_VIOLATIONS_SQL = ENRICHED_SQL + """
 SELECT estado_patrimonio_bien AS estado, id_familia, correlativo, correlativo_ordinal,
        count(*) AS assets, list_sort(list(id_patrimonio_bien)) AS ids
 FROM migrated
@@ -191,7 +191,7 @@ SELECT id_patrimonio_bien, coalesce(id_item_especifico, id_item) AS id_item_espe
 FROM patrimonio_bien
 """
 
-ASSETS_BY_FAMILY_STATE_SQL = _ENRICHED_SQL + """
+ASSETS_BY_FAMILY_STATE_SQL = ENRICHED_SQL + """
 SELECT m.id_familia, f.id_clase, c.id_grupo, m.estado_patrimonio_bien, count(*) AS assets,
        count(DISTINCT m.id_item) AS items
 FROM migrated m LEFT JOIN item_familia f ON m.id_familia = f.id_familia
@@ -202,7 +202,7 @@ GROUP BY 1, 2, 3, 4
 
 def catalog_asset_sql(items_new_cte: str) -> str:
     """Reference SQL of the end-to-end run, given the catalog migration's CTEs."""
-    body = _ENRICHED_SQL.replace("WITH freq AS", ",\nfreq AS").replace(
+    body = ENRICHED_SQL.replace("WITH freq AS", ",\nfreq AS").replace(
         "LEFT JOIN item_master i", "LEFT JOIN items_new_full i")
     return ("WITH " + items_new_cte + """,
 items_new_full AS (SELECT id_item, id_familia FROM items_new)""" + body + "\nSELECT * FROM migrated")

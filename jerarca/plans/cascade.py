@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jerarca.operators import cascade as CS
-from jerarca.operators.audit import audit_records, distinct_changes
+from jerarca.operators.audit import audit_records, distinct_changes, image_json
+from jerarca.operators.versions import net_changes
 from jerarca.runtime import run_dir, write_table
 from jerarca.sources.tables import read_table
 
@@ -67,6 +68,16 @@ def family_annulment_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return annulled
 
 
+def dimension_net_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One change for each dimension row that the feed and its cascades leave different."""
+    start = dict(zip(CS.LEVELS, _start_tables(spark, base_dir), strict=True))
+    result = run_cascade(spark, *start.values(), read_table(spark, base_dir, "item_master"),
+                         read_table(spark, base_dir, "catalog_changes"), run_dir(spark, "dimension_net_changes"))
+    return net_changes(start, result.tables).select(
+        F.col("table_name").alias("nombre_tabla"), F.col("id").alias("id_registro"), F.col("op").alias("operacion"),
+        image_json("before").alias("valores_anteriores"), image_json("after").alias("valores_nuevos"))
+
+
 def group_cascade_delete(spark: SparkSession, base_dir: str,
                          group_ids: list[int] | None = None) -> DataFrame:
     """Rows left after deleting groups (default: inactive ones) with their descendants."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jerarca.functions.lexemes import postings, text_lexemes
+from jerarca.functions.lexemes import positioned_lexemes, postings, text_lexemes
 from jerarca.operators.audit import distinct_changes
 from jerarca.operators.hierarchy import assign_family_by_prefix
 from jerarca.operators.similarity import most_similar
@@ -96,11 +96,49 @@ def term_search(postings_df: DataFrame, families: DataFrame, terms: list[str]) -
             .select("id_familia", "codigo_familia", "nombre_familia"))
 
 
-def family_term_search(spark: SparkSession, base_dir: str,
-                       terms: tuple[str, ...] = ("tornillos", "acero")) -> DataFrame:
-    """Families whose search text contains all the given terms."""
-    families = read_table(spark, base_dir, "item_familia")
-    return term_search(family_postings(families), families, list(terms))
+def family_term_search(spark: SparkSession, base_dir: str, terms: tuple[str, ...] = ("tornillos", "acero"),
+                       index_path: str | None = None) -> DataFrame:
+    """Families whose search text contains all the given terms.
+
+    ``index_path`` names postings stored by an earlier run; without it they are written first.
+    """
+    return term_search(stored_postings(spark, base_dir, index_path), read_table(spark, base_dir, "item_familia"),
+                       list(terms))
+
+
+def stored_postings(spark: SparkSession, base_dir: str, index_path: str | None) -> DataFrame:
+    """The postings at ``index_path``, or those of a new search index."""
+    return family_search_index(spark, base_dir) if index_path is None else spark.read.parquet(index_path)
+
+
+def phrase_search(postings_df: DataFrame, families: DataFrame, phrases: list[str]) -> DataFrame:
+    """``phrase, id_familia, nombre_familia, positions`` for each family that holds a phrase word for word.
+
+    A family holds a phrase where all its lexemes stand at the phrase's own distances, so
+    a stop word between them stands for any one word. ``positions`` tells where the first
+    lexeme stands each time. Only the phrases' lexemes are read from the postings.
+    """
+    rows = []
+    for phrase in set(phrases):
+        lexemes = positioned_lexemes(phrase)
+        rows += [(phrase, lexeme, place - lexemes[0][0], len(lexemes)) for place, lexeme in lexemes]
+    wanted = families.sparkSession.createDataFrame(rows, "phrase string, _lexeme string, _offset int, _size int")
+    hits = postings_df.where(F.col("lexeme").isin(sorted({row[1] for row in rows})))
+    starts = (hits.join(F.broadcast(wanted), F.col("lexeme") == F.col("_lexeme"))
+              .select("phrase", "id_familia", "_offset", "_size", F.explode("positions").alias("_place"))
+              .groupBy("phrase", "id_familia", "_size", (F.col("_place") - F.col("_offset")).alias("_start"))
+              .agg(F.count(F.lit(1)).alias("_met")).where("_met = _size"))
+    found = starts.groupBy("phrase", "id_familia").agg(F.sort_array(F.collect_list("_start")).alias("positions"))
+    return found.join(families.select("id_familia", "nombre_familia"), "id_familia").select(
+        "phrase", "id_familia", "nombre_familia", "positions")
+
+
+def family_phrase_search(spark: SparkSession, base_dir: str,
+                         phrases: tuple[str, ...] = ("tornillo de acero", "uso exclusivo"),
+                         index_path: str | None = None) -> DataFrame:
+    """Families whose search text contains the given phrases, answered from the stored postings."""
+    return phrase_search(stored_postings(spark, base_dir, index_path), read_table(spark, base_dir, "item_familia"),
+                         list(phrases))
 
 
 def name_words(df: DataFrame, key: str, name: str) -> DataFrame:

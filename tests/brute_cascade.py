@@ -22,6 +22,13 @@ def _actor_int(actor):
 
 
 def simulate(base_dir: str):
+    """Final activity of every row, and the annulled items."""
+    state, annulled = simulate_rows(base_dir)
+    return {(t, i): r.get("activo") for t, rs in state.items() for i, r in rs.items()}, annulled
+
+
+def simulate_rows(base_dir: str):
+    """Final rows of every table by key, and the annulled items."""
     def rows(name):
         return pq.read_table(f"{base_dir}/{name}.parquet").to_pylist()
     state = {t: {r[k]: dict(r) for r in rows(t)} for t, k in KEYS.items()}
@@ -63,5 +70,4 @@ def simulate(base_dir: str):
         if c["op"] == "UPDATE":
             before = c["before"] or {}
             on_update(t, row_id, before.get("activo"), image.get("activo"), c)
-    final = {(t, i): r.get("activo") for t, rs in state.items() for i, r in rs.items()}
-    return final, annulled
+    return state, annulled
