@@ -25,6 +25,8 @@ KEY_BYTES = 16
 FILTER_BITS = 28
 #: Bytes of text for which there is one task that compares runs.
 TASK_BYTES = 8 << 20
+#: Bytes of runs that a task compares at a time; each takes some 80 bytes of memory meanwhile.
+COMPARED_BYTES = 2 << 20
 
 
 def string_keys(sums: np.ndarray) -> np.ndarray:
@@ -152,6 +154,53 @@ def _run_rows(ids, digests, place, start, end, key, data, tasks) -> pa.RecordBat
         ["task", "key", "doc_id", "digest", "start", "end", "data"])
 
 
+def _shares(sizes: np.ndarray, keys: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of runs, sorted by key, of about ``COMPARED_BYTES`` that leave the runs of a key together."""
+    heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    ends = np.append(heads[1:], len(keys))
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    cuts, start = [], 0
+    for head, end in zip(heads, ends, strict=True):
+        if head > start and before[end] - before[start] > COMPARED_BYTES:
+            cuts.append((start, int(head)))
+            start = int(head)
+    return [*cuts, (start, len(keys))]
+
+
+def _found_earlier(texts: list[bytes], ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each string of the runs ``texts``: its run, its place there, and whether an earlier document holds it.
+
+    The runs of one key may be many. They are then read in slices, several times
+    over, and each time only a share of the strings is compared, picked by hash.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    slices = np.unique(np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), COMPARED_BYTES)))
+    slices = [*slices.tolist(), len(texts)]
+    strings = sizes - LENGTH + 1
+    first = np.cumsum(strings) - strings
+    earlier = np.zeros(strings.sum(), bool)
+    for share in range(shares := len(slices) - 1):
+        found = []
+        for a, b in zip(slices, slices[1:], strict=False):
+            sums = running_hash(np.frombuffer(b"".join(texts[a:b]), np.uint8))
+            run = np.repeat(np.arange(a, b, dtype=np.int32), strings[a:b])
+            place = np.arange(first[a], first[a] + len(run))
+            # Each run before this one holds LENGTH - 1 more bytes than strings.
+            begin = place - first[a] + (run - a) * (LENGTH - 1)
+            content = slice_hash(sums, begin, begin + LENGTH)
+            mine = mix(content) % np.uint64(shares) == share if shares > 1 else slice(None)
+            found.append((content[mine], run[mine], place[mine]))
+        content, run, place = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(content)
+        content, run, place = content[order], run[order], place[order]
+        if len(content):
+            new = np.concatenate([[True], (np.diff(content) != 0) | (np.diff(keys[run]) != 0)])
+            heads = np.flatnonzero(new)
+            earlier[place] = np.minimum.reduceat(ids[run], heads)[np.cumsum(new) - 1] < ids[run]
+    run = np.repeat(np.arange(len(texts), dtype=np.int32), strings)
+    return run, np.arange(len(run)) - first[run], earlier
+
+
 def _earlier_strings(group: pa.Table) -> pa.Table:
     """The parts of each run that 50-byte strings of earlier documents cover."""
     columns = ["doc_id", "digest", "start", "end"]
@@ -159,26 +208,17 @@ def _earlier_strings(group: pa.Table) -> pa.Table:
     known, runs = group.filter(given).select(columns), group.filter(pc.invert(given))
     if not len(runs):
         return known
-    texts = runs.column("data").to_pylist()
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    sums = running_hash(np.frombuffer(b"".join(texts), np.uint8))
-    strings = sizes - LENGTH + 1
-    run = np.repeat(np.arange(len(texts)), strings)
-    offset = np.arange(len(run)) - np.repeat(np.cumsum(strings) - strings, strings)
-    begin = (np.cumsum(sizes) - sizes)[run] + offset
-    content = slice_hash(sums, begin, begin + LENGTH)
-    order = np.argsort(content)
-    ids, keys = runs.column("doc_id").to_numpy()[run[order]], runs.column("key").to_numpy()[run[order]]
-    new = np.concatenate([[True], (np.diff(content[order]) != 0) | (np.diff(keys) != 0)])
-    heads = np.flatnonzero(new)
-    earlier = np.zeros(len(run), bool)
-    earlier[order] = np.minimum.reduceat(ids, heads)[np.cumsum(new) - 1] < ids
-    first, last = _runs(earlier, offset == 0)
-    rows = runs.select(["doc_id", "digest", "start"]).take(pa.array(run[first]))
-    start = rows.column("start").to_numpy()
-    found = pa.table([rows.column(0), rows.column(1), pa.array(start + offset[first]),
-                      pa.array(start + offset[last] + LENGTH)], names=columns)
-    return pa.concat_tables([known, found])
+    runs = runs.take(pa.array(np.argsort(runs.column("key").to_numpy(), kind="stable")))
+    keys, ids = runs.column("key").to_numpy(), runs.column("doc_id").to_numpy()
+    tables = [known]
+    for a, b in _shares(pc.binary_length(runs.column("data")).to_numpy(), keys):
+        run, offset, earlier = _found_earlier(runs.column("data").slice(a, b - a).to_pylist(), ids[a:b], keys[a:b])
+        first, last = _runs(earlier, offset == 0)
+        rows = runs.select(["doc_id", "digest", "start"]).take(pa.array(a + run[first]))
+        start = rows.column("start").to_numpy()
+        tables.append(pa.table([rows.column(0), rows.column(1), pa.array(start + offset[first]),
+                                pa.array(start + offset[last] + LENGTH)], names=columns))
+    return pa.concat_tables(tables)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

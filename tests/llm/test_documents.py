@@ -8,9 +8,10 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from jerarca.llm import packing, quality_classifier, quality_rules, sentence_pieces, sharding
+from jerarca.llm import packing, quality_classifier, quality_rules, repeated_passages, sentence_pieces, sharding
 from jerarca.llm.near_duplicates import near_duplicates
 from jerarca.llm.repeated_passages import LENGTH, remove_repeats
 from jerarca.llm.sentence_pieces import Normalizer, PieceEncoder
@@ -84,6 +85,23 @@ def test_repeats_equal_brute_force(documents, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_shares_of_a_common_key_find_the_same_strings(monkeypatch):
+    draw = random.Random(7)
+    letters = {1: b"abcd", 2: b"efgh", 3: b"ijkl"}  # equal strings have equal keys
+    passages = {key: [bytes(draw.choices(own, k=draw.randint(LENGTH, 130))) for _ in range(20)] for key, own in letters.items()}
+    rows = []
+    for i in range(400):
+        key = draw.choice([1, 1, 1, 2, 3])
+        rows.append({"key": key, "doc_id": i % 97, "digest": i, "start": 5, "end": 90,
+                     "data": draw.choice([None, draw.choice(passages[key]), b"".join(draw.choices(passages[key], k=2))])})
+    group = pa.Table.from_pylist(rows)
+    spans = lambda: sorted(map(str, repeated_passages._earlier_strings(group).to_pylist()))
+    at_once = spans()
+    for size in (400, 5_000):
+        monkeypatch.setattr(repeated_passages, "COMPARED_BYTES", size)
+        assert spans() == at_once and len(at_once) > 200
+
+
 def test_packing_keeps_every_token_in_full_sequences(documents, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     rows = packing.pack(packing.token_pieces(documents, path)).toPandas()
