@@ -34,7 +34,7 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split())
 _UNREAD = frozenset(
     "head title script style template noscript svg math iframe object canvas audio video nav header footer aside "
-    "form menu dialog button select textarea".split())
+    "menu dialog button select textarea label legend".split())
 #: Class names, ids and roles that mark something other than the article.
 _UNREAD_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -49,6 +49,9 @@ _COMMENT_NAMES = frozenset("comment comments replies disqus comment-list comment
 _PARTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd table caption thead tbody tfoot tr td th pre blockquote figure "
     "figcaption section details summary address".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: What some pages put around all they have, the article included.
+_WRAPPERS = frozenset("form widget".split())
 #: Elements that are read whatever their names.
 _ALWAYS_READ = frozenset("html body main article".split())
 #: Tags that a start tag ends where their end tag was left out, and the tags that keep them open.
@@ -73,6 +76,10 @@ class Block(NamedTuple):
     linked: int
 
 
+def _is_running(block: Block) -> bool:
+    return block.linked < len(block.text) / 2 and _PUNCTUATION.search(block.text) is not None
+
+
 class Element(NamedTuple):
     tag: str
     parent: int
@@ -100,11 +107,13 @@ class BlockReader:
         self.linked = 0
 
     def read(self, html: str) -> None:
-        at = 0
-        while found := _MARKUP.search(html, at):
+        at, last = 0, html.rfind(">") + 1  # no tag ends after it, so none is looked for there
+        while found := _MARKUP.search(html, at, last):
             if found.start() > at:
                 self._text(html[at:found.start()])
             at = found.end()
+            if found[0].startswith("<!--") and not found[0].endswith(("-->", "--!>")):
+                at = len(html)
             if found["start"]:
                 tag = found["start"].lower()
                 self._start(tag, found["attributes"])
@@ -114,7 +123,7 @@ class BlockReader:
                     at = end
             elif found["end"]:
                 self._end(found["end"].lower())
-        self._text(html[at:])
+        self._text(html[at:].partition("<!--")[0])
         self.end_block()
 
     def end_block(self) -> None:
@@ -124,12 +133,25 @@ class BlockReader:
         self.parts, self.linked = [], 0
 
     def readable(self) -> list[Block]:
-        """The blocks outside elements that their names mark as something other than the article."""
-        if not self.unread:
+        """The blocks outside forms and elements that their names mark as something other than the article.
+
+        Where that leaves no running text, a form or widget with several blocks of it is
+        taken to be wrapped around the whole page, and is read.
+        """
+        found = self._outside(self.unread)
+        if self.unread and not any(map(_is_running, found)):
+            rest = {i: names for i, names in self.unread.items() if names - _WRAPPERS}
+            unwrapped = self._outside(rest)
+            if sum(map(_is_running, unwrapped)) > 1:
+                return unwrapped
+        return found
+
+    def _outside(self, unread: dict[int, frozenset[str]]) -> list[Block]:
+        if not unread:
             return self.blocks
         hidden = [False] * len(self.elements)
         for i, element in enumerate(self.elements):
-            hidden[i] = i in self.unread or hidden[element.parent]
+            hidden[i] = i in unread or hidden[element.parent]
         return [block for block in self.blocks if not hidden[block.element]]
 
     def _holds_article(self) -> None:
@@ -165,6 +187,10 @@ class BlockReader:
         parent = self.stack[-1]
         names = frozenset(name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split())
         names = names & _UNREAD_NAMES if tag not in _ALWAYS_READ else frozenset()
+        if tag in _HEADINGS:
+            names -= {"header"}
+        elif tag == "form":
+            names |= {"form"}
         in_article = tag == "header" and self.depths.get("article", 0) > 0
         read = parent.read and (tag not in _UNREAD or in_article)
         path, element = parent.path, parent.element

@@ -50,7 +50,9 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
-        self.spelt = {chr(c): self._spell(chr(c)) for c in range(0x300) if chr(c).isalpha()}
+        # \u0130 becomes two characters, of which the second is no letter and joins marks behind it.
+        self.spelt = {chr(c): self._spell(chr(c)) for c in range(0x300)
+                      if chr(c).isalpha() and len(self.tokenizer.normalizer.normalize_str(chr(c))) == 1}
 
     def _spell(self, letter: str) -> str:
         normal = self.tokenizer.normalizer.normalize_str(letter)
@@ -58,9 +60,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalpha():
+        if stem != word and stem[-1:].isalpha() and stem[-1] != "\u0130":
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isalpha() and max(word) < "\u0300":
+        elif word and self.spelt.keys() >= set(word):
             ids = _packed(token.id for token in self.merge("".join(map(self.spelt.get, word))))
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)

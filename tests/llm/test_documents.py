@@ -116,6 +116,7 @@ def test_word_ids_equal_the_tokenizer():
     known = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     draw = random.Random(3)
     odd = ["it's a. b,'s", "a<|endoftext|>. x", "ΣΑΣ. Ünï..", "a\tb\x85c", "é.", "한"]
+    odd += [f"ab{chr(c)}cd {chr(c)}x x{chr(c)}." for c in range(0x300) if chr(c).isalpha()]
     for text in odd + ["".join(draw.choices(" \n.,!'stva1<|>é", k=25)) for _ in range(300)]:
         expected = known.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(known.of_text(text), "<u4").tolist() == expected, text

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from jerarca.llm.html_text import extract_text, main_text
@@ -29,6 +31,24 @@ def test_names_do_not_hide_the_article():
         assert main_text(page) == "First, with a comma.\n\nSecond, and last.", page
 
 
+def test_forms_and_widgets_around_the_article():
+    text = '<h1 class="header">Title</h1><p>First, with a comma.<p>Second, and last.'
+    form = "<form><label>Your mail:</label><input><p>Subscribe, please.</p><button>Go, now.</button></form>"
+    menu = "<div class=menu><a href=x>Home, sweet home.</a></div>"
+    for page in (f"<form>{menu}<article>{text}</article></form>", f"<form>{menu}<div>{text}</div><select><option>a, b.</select></form>",
+                 f'<div class="widget">{text}</div>{menu}', f"<div>{text}</div>{form}{menu}",
+                 f'<div class="widget"><form>{text}</form></div><div class="comments"><p>{"I liked it, really. " * 30}</div>'):
+        assert main_text(page) == "Title\n\nFirst, with a comma.\n\nSecond, and last.", page
+
+
+def test_broken_markup_takes_linear_time():
+    started = time.process_time()
+    for part in ("<b ", '<b a="x ', "<!--", "</b ", "<b '>", "<!x "):
+        main_text("<p>One, two.</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+    assert main_text("<p>One, two.</p><!-- a > b") == "One, two."
+
+
 def test_lists_tables_and_code_stay_in_the_article():
     prose = [f"Paragraph {i}, with a comma, and some more words to read; it ends here." for i in range(10)]
     items, cells = [f"item {i}" for i in range(40)], [f"cell {i}" for i in range(30)]
