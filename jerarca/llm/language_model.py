@@ -1,10 +1,11 @@
 """A character n-gram model with modified Kneser-Ney smoothing, counted and kept by Spark.
 
 Every character counts as itself, in any script, so the model grows with the
-texts. It stays a table split over tasks: texts meet the probabilities of their
-n-grams in a join. The table also holds, with a count of zero, the n-grams found
-only in texts that the model does not learn from. An n-gram is its last character and, as one number of 21 bits
-a character, the context before it; its key is a hash of both and the language.
+texts. It is kept as arrays of sorted hashes, each of one range of hashes and of
+bounded size; texts send the sorted hashes of their n-grams to those ranges and
+get log probabilities in the same order. An n-gram is its last character and, as
+one number of 21 bits a character, the context before it; its key is a hash of
+both and the language.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ORDER = 4
 BITS = 21
 #: Characters of text that are looked up at once.
 _CHUNK = 1 << 20
+#: Characters of trusted text that weigh as much as the model of all texts.
+PRIOR_CHARS = 10_000
 
 
 @lru_cache(maxsize=1024)
@@ -62,30 +65,32 @@ def chunks[Kind](texts: list[str], langs: list[Kind]) -> Iterator[tuple[Kind, li
     yield from places.items()
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``ngram, lang, context, last``, all occurrences ``seen``, and the ``count`` to learn from.
-
-    The latter leaves out documents whose column ``learnt`` is false.
-    """
+def count_ngrams(docs: DataFrame, trusted: DataFrame | None = None) -> DataFrame:
+    """``ngram, lang, context, last`` and how often each is ``seen`` in all texts and ``taught`` by trusted ones."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, learnt, texts = (column.to_pylist() for column in batch.columns)
-            for (lang, learns), places in chunks(texts, list(zip(langs, learnt, strict=True))):
+            langs, texts = (column.to_pylist() for column in batch.columns)
+            for lang, places in chunks(texts, langs):
                 keys, contexts, last = ngrams([texts[i] for i in places], lang)
                 found = pa.array(keys).dictionary_encode()
                 of = found.indices.to_numpy()
                 example = np.empty(len(found.dictionary), np.int64)
                 example[of] = np.arange(len(of))
-                seen = np.bincount(of, minlength=len(example))
                 yield pa.RecordBatch.from_arrays(
                     [found.dictionary, pa.array([lang] * len(example), pa.string()), pa.array(contexts[example]),
-                     pa.array(last[example]), pa.array(seen), pa.array(seen * learns)],
-                    ["ngram", "lang", "context", "last", "seen", "count"])
+                     pa.array(last[example]), pa.array(np.bincount(of, minlength=len(example)))],
+                    ["ngram", "lang", "context", "last", "count"])
+
+    def parts(texts: DataFrame) -> DataFrame:
+        return texts.select(text_or_empty("lang").alias("lang"), text_or_empty().alias("text")).mapInArrow(
+            counted, "ngram long, lang string, context long, last int, count long")
 
-    texts = docs.select(text_or_empty("lang").alias("lang"), "learnt", text_or_empty().alias("text"))
-    parts = texts.mapInArrow(counted, "ngram long, lang string, context long, last int, seen long, count long")
-    return parts.groupBy("ngram", "lang", "context", "last").agg(
-        F.sum("seen").alias("seen"), F.sum("count").alias("count"))
+    none = F.lit(0).cast("long")
+    found = parts(docs).withColumn("taught", none)
+    if trusted is not None:
+        found = found.unionByName(parts(trusted).withColumns({"taught": F.col("count"), "count": none}))
+    return found.groupBy("ngram", "lang", "context", "last").agg(
+        F.sum("count").alias("seen"), F.sum("taught").alias("taught"))
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -131,18 +136,65 @@ def smooth(counts: DataFrame) -> DataFrame:
     return level.select(*counts.columns, "probability")
 
 
-def distinct_ngrams(texts: list[str], langs: list[str]) -> pa.Array:
-    """Keys of all n-grams of the texts, each once."""
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """``ngram`` and ``log``, from a model of the trusted texts mixed with one of all texts.
+
+    The model of all texts weighs as much as ``PRIOR_CHARS`` characters of trusted
+    text, in every language, so it fades as trusted text grows.
+    """
+    models = F.array(F.struct(F.struct("lang", F.lit(True).alias("trusted")).alias("lang"), F.col("taught").alias("count")),
+                     F.struct(F.struct("lang", F.lit(False).alias("trusted")).alias("lang"), F.col("seen").alias("count")))
+    smoothed = smooth(counts.select("ngram", "context", "last", F.inline(models)))
+    of = [F.max(F.when(F.col("lang.trusted") == trusted, F.col("probability"))) for trusted in (True, False)]
+    mixed = smoothed.groupBy("ngram", F.col("lang.lang").alias("lang")).agg(of[0].alias("_trusted"), of[1].alias("_any"))
+    weights = counts.groupBy("lang").agg((F.sum("taught") / (F.sum("taught") + PRIOR_CHARS)).alias("_weight"))
+    return mixed.join(weights, "lang").select("ngram", F.log(
+        F.col("_weight") * F.col("_trusted") + (1 - F.col("_weight")) * F.col("_any")).cast("float").alias("log"))
+
+
+def sorted_slices(model: DataFrame, slices: int) -> DataFrame:
+    """The model as ``slices`` rows ``slice, ngrams, logs``: arrays in order of the hashes, each of its own range."""
+    place = F.shiftright((F.shiftright("ngram", 32) + F.lit(1 << 31)) * F.lit(slices), 32).cast("int")
+    rows = model.groupBy(place.alias("slice")).agg(F.sort_array(F.collect_list(F.struct("ngram", "log"))).alias("_rows"))
+    return rows.select("slice", F.col("_rows.ngram").alias("ngrams"), F.col("_rows.log").alias("logs"))
+
+
+def by_slice(found: np.ndarray, slices: int) -> tuple[np.ndarray, pa.ListArray]:
+    """Sorted hashes cut into the slices of the model that hold them, with the slices' numbers."""
+    place = ((found >> 32) + (1 << 31)) * slices >> 32
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    offsets = pa.array(np.append(starts, len(found)), pa.int32())
+    return place[starts].astype(np.int32), pa.ListArray.from_arrays(offsets, pa.array(found))
+
+
+def look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Answer rows ``_group, slice, asked`` of one slice with ``logs`` in the same order."""
+    if not asked.num_rows:
+        return pa.table({"_group": pa.array([], pa.int32()), "slice": pa.array([], pa.int32()),
+                         "logs": pa.array([], pa.list_(pa.float32()))})
+    known = model["ngrams"].combine_chunks().flatten().to_numpy()
+    logs = model["logs"].combine_chunks().flatten().to_numpy()
+    wanted = asked["asked"].combine_chunks()
+    lengths = wanted.value_lengths().to_numpy()
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    found = logs[np.searchsorted(known, wanted.flatten().to_numpy())]
+    return pa.table({"_group": asked["_group"], "slice": asked["slice"],
+                     "logs": pa.ListArray.from_arrays(offsets, pa.array(found, pa.float32()))})
+
+
+def distinct_ngrams(texts: list[str], langs: list[str]) -> np.ndarray:
+    """Keys of all n-grams of the texts, each once, in order."""
     found = [pc.unique(pa.array(ngrams([texts[i] for i in places], lang)[0]))
              for lang, places in chunks(texts, langs)]
-    return pc.unique(pa.chunked_array(found, pa.int64()))
+    return np.sort(pc.unique(pa.chunked_array(found, pa.int64())).to_numpy())
 
 
-def log_perplexities(texts: list[str], langs: list[str], known: pa.Array, logs: np.ndarray) -> np.ndarray:
+def log_perplexities(texts: list[str], langs: list[str], known: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """Mean negative log probability of a character of each text; NaN without text.
 
     ``logs`` are the log probabilities of the n-grams ``known``, which hold all of the texts.
     """
+    known = pa.array(known)
     result = np.full(len(texts), np.nan)
     for lang, places in chunks(texts, langs):
         own = [texts[i] for i in places]

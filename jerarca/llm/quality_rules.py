@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jerarca.llm.language_model import count_ngrams, distinct_ngrams, log_perplexities, smooth
+from jerarca.llm.language_model import (by_slice, count_ngrams, distinct_ngrams, log_perplexities,
+                                        log_probabilities, look_up, sorted_slices)
 from jerarca.llm.tables import read, saved, text_or_empty
+from jerarca.operators.membership import key_filter, may_have_key
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -22,10 +22,13 @@ BAND_STEP = 0.001
 LEAST_SPREAD = 0.02
 #: Widens the bands for short texts, whose mean over n characters strays by about 1/sqrt(n).
 SHORT_TEXT_MARGIN = 2.5
-#: Documents labelled good that a language needs to be judged by them alone.
-LEAST_TRUSTED = 20
+#: Typical documents that weigh as much in the bands as all documents of the language.
+PRIOR_DOCUMENTS = 10
 #: Characters of text that are scored together.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 16_000_000
+#: About so many n-grams make a slice of the model.
+SLICE_NGRAMS = 100_000
+GROUPS_A_COPY = 64
 SYMBOLS = b"#*$%&|<>"
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -56,106 +59,124 @@ def measure(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def trusted_languages(docs: DataFrame, labels: DataFrame) -> list[str]:
-    """Languages with at least ``LEAST_TRUSTED`` documents labelled good."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    counts = docs.select("doc_id", text_or_empty("lang").alias("lang")).join(good, "doc_id").groupBy("lang").count()
-    return [row["lang"] for row in counts.where(F.col("count") >= LEAST_TRUSTED).collect()]
-
+def good_documents(labels: DataFrame, teachers: bool) -> DataFrame:
+    """Ids labelled good: the half that teaches the model, or the half that sets the bands."""
+    draw = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 2
+    return labels.where((F.col("quality") == 1) & (draw == int(not teachers))).select("doc_id").distinct()
 
-def with_reference(docs: DataFrame, labels: DataFrame | None, langs: list[str]) -> DataFrame:
-    """Add ``learnt``, whether the language model learns from a document, and ``typical``, whether it sets the bands.
 
-    In the languages ``langs`` each task falls to half of the documents labelled
-    good, so that the bands come from texts new to the model. Other languages have
-    too few of them and use all documents for both.
-    """
-    if not langs:
-        return docs.withColumns({"learnt": F.lit(True), "typical": F.lit(True)})
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    marked = docs.join(good, F.col("doc_id") == F.col("_good"), "left")
-    first = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 2 == 0
-    every, trusted = ~text_or_empty("lang").isin(langs), F.col("_good").isNotNull()
-    return marked.withColumns({"learnt": every | trusted & first, "typical": every | trusted & ~first}).drop("_good")
+def ngram_counts(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """N-gram counts of all texts, and of those that teach; only the latter are shuffled, to meet their labels."""
+    texts = docs.select("doc_id", "text", "lang")
+    if labels is None:
+        return count_ngrams(texts)
+    ids = good_documents(labels, teachers=True).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    likely = may_have_key(texts, ["doc_id"], key_filter(ids, ["doc_id"]))
+    return count_ngrams(texts, likely.join(ids, "doc_id", "left_semi"))
 
 
-def with_perplexity(docs: DataFrame, columns: list[str], labels: DataFrame | None, langs: list[str]) -> DataFrame:
+def with_perplexity(docs: DataFrame, columns: list[str], labels: DataFrame | None) -> DataFrame:
     """The measures and ``log_perplexity`` of every row of ``docs``, with its own ``columns``.
 
     Texts are dealt into groups of about ``GROUP_CHARS`` characters. A group asks
-    the model for each of its n-grams once, and is scored with the answers.
+    each slice of the model once for its n-grams there, and is scored with the
+    answers. So that no slice answers all groups in one task, it is copied for
+    every ``GROUPS_A_COPY`` of them.
     """
-    counts = saved(count_ngrams(with_reference(docs.select("doc_id", "text", "lang"), labels, langs)), "ngrams")
-    characters = counts.agg(F.sum("seen")).first()[0] or 0
-    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + characters // GROUP_CHARS)).cast("int")
+    counts = saved(ngram_counts(docs, labels), "ngrams")
+    characters, known = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.lit(1))).first()
+    groups, slices = 1 + characters // GROUP_CHARS, 1 + known // SLICE_NGRAMS
+    model = saved(sorted_slices(log_probabilities(counts), slices), "model")
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
     kept = [name for name in columns if name not in (*_MEASURES, "log_perplexity")]
-    dealt = docs.select(*kept, group.alias("_group"), text_or_empty().alias("_text"),
-                        text_or_empty("lang").alias("_lang"))
+    dealt = docs.select(*dict.fromkeys([*kept, "text", "lang"]), group.alias("_group"))
+
+    def texts_of(rows: pa.Table) -> tuple[list[str], list[str]]:
+        return tuple([value or "" for value in rows[name].to_pylist()] for name in ("text", "lang"))
 
     def asked(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        found = distinct_ngrams(rows["_text"].to_pylist(), rows["_lang"].to_pylist())
-        return pa.table({"_group": pa.array(np.full(len(found), key[0].as_py(), np.int32)), "ngram": found})
+        places, parts = by_slice(distinct_ngrams(*texts_of(rows)), slices)
+        return pa.table({"_group": pa.array(np.full(len(places), key[0].as_py(), np.int32)),
+                         "slice": pa.array(places), "asked": parts})
 
     def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = rows["_text"].to_pylist()
+        texts, langs = texts_of(rows)
         columns = np.array([measure(text) for text in texts], np.int64).reshape(-1, len(_MEASURES)).T
-        scores = log_perplexities(texts, rows["_lang"].to_pylist(), answers["ngram"].combine_chunks(),
-                                  answers["log"].to_numpy())
+        logs = answers.sort_by("slice")["logs"].combine_chunks().flatten().to_numpy()
+        scores = log_perplexities(texts, langs, distinct_ngrams(texts, langs), logs)
         return pa.table([*(rows[name] for name in kept), *map(pa.array, columns), pa.array(scores, from_pandas=True)],
                         [*kept, *_MEASURES, "log_perplexity"])
 
-    model = smooth(counts).select("ngram", F.log("probability").alias("log"))
-    answers = dealt.groupBy("_group").applyInArrow(asked, "_group int, ngram long").join(model, "ngram")
+    copy = (F.col("_group") / GROUPS_A_COPY).cast("int")
+    copies = model.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(groups // GROUPS_A_COPY))))
+    requests = dealt.groupBy("_group").applyInArrow(asked, "_group int, slice int, asked array<long>")
+    answers = (requests.withColumn("_copy", copy).groupBy("slice", "_copy").cogroup(copies.groupBy("slice", "_copy"))
+               .applyInArrow(look_up, "_group int, slice int, logs array<float>"))
     schema = "".join(f"`{name}` {kind}, " for name, kind in docs.select(*kept).dtypes)
     return (dealt.groupBy("_group").cogroup(answers.groupBy("_group"))
             .applyInArrow(scored, f"{schema}{_SCHEMA}, log_perplexity double"))
 
 
 def perplexity_bands(scored: DataFrame) -> DataFrame:
-    """``lowest`` and ``highest`` log perplexity that pass in each language.
+    """``_lowest`` and ``_highest`` log perplexity that pass in each language.
 
-    Every source weighs the same in the quartiles, however many documents it has,
-    so that one large source of junk does not set the bands.
+    Documents with ``_typical`` set the quartiles. All documents of the language
+    together count as ``PRIOR_DOCUMENTS`` more, so they decide where few typical ones
+    are known and fade where many are. Every source weighs the same, however many
+    documents it has, so that one large source of junk does not set the bands.
     """
     source = text_or_empty("source") if "source" in scored.columns else F.lit("")
-    steps = (scored.groupBy(text_or_empty("lang").alias("_lang"), source.alias("_source"),
-                            F.round(F.col("log_perplexity") / BAND_STEP).alias("_step")).count())
-    sizes = steps.groupBy("_lang", "_source").agg(F.sum("count").alias("_size"))
-    weights = (steps.join(sizes, ["_lang", "_source"]).groupBy("_lang", "_step")
-               .agg(F.sum(F.col("count") / F.col("_size")).alias("_weight")))
-    language = Window.partitionBy("_lang")  # as many rows as there are steps in use
-    share = F.sum("_weight").over(language.orderBy("_step")) / F.sum("_weight").over(language)
+    sets = F.when(F.col("_typical"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    steps = (scored.select(text_or_empty("lang").alias("_lang"), source.alias("_source"), F.explode(sets).alias("_good"),
+                           F.round(F.col("log_perplexity") / BAND_STEP).alias("_step"))
+             .groupBy("_lang", "_good", "_source", "_step").count())
+    sizes = steps.groupBy("_lang", "_good", "_source").agg(F.sum("count").alias("_size"))
+    weights = (steps.join(sizes, ["_lang", "_good", "_source"]).groupBy("_lang", "_good", "_step")
+               .agg(F.sum(F.col("count") / F.col("_size")).alias("_weight"), F.sum("count").alias("_docs")))
+    # As many rows a language as there are steps in use.
+    language, same = Window.partitionBy("_lang"), Window.partitionBy("_lang", "_good")
+    typical = F.coalesce(F.sum(F.when(F.col("_good"), F.col("_docs"))).over(language), F.lit(0))
+    part = F.when(F.col("_good"), typical).otherwise(PRIOR_DOCUMENTS) / (typical + PRIOR_DOCUMENTS)
+    mixed = (weights.withColumn("_weight", part * F.col("_weight") / F.sum("_weight").over(same))
+             .groupBy("_lang", "_step").agg(F.sum("_weight").alias("_weight")))
+    share = F.sum("_weight").over(language.orderBy("_step"))
     low, high = (BAND_STEP * F.min(F.when(F.col("_share") >= part - 1e-9, F.col("_step"))) for part in (0.25, 0.75))
     spread = F.greatest(F.col("_high") - F.col("_low"), F.lit(LEAST_SPREAD))
-    return (weights.withColumn("_share", share).groupBy("_lang").agg(low.alias("_low"), high.alias("_high"))
-            .select("_lang", (F.col("_low") - BAND_REACH * spread).alias("lowest"),
-                    (F.col("_high") + BAND_REACH * spread).alias("highest")))
+    return (mixed.withColumn("_share", share).groupBy("_lang").agg(low.alias("_low"), high.alias("_high"))
+            .select("_lang", (F.col("_low") - BAND_REACH * spread).alias("_lowest"),
+                    (F.col("_high") + BAND_REACH * spread).alias("_highest")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
     """Add the measures, the base verdict ``base_failed`` and the final verdict ``kept``.
 
     The base rules reject short texts and those that mostly repeat themselves.
-    The others must lie within the bands of their language, which documents that
-    ``labels`` call good set where a language has enough of them; a NULL language is
-    one of its own. A NULL text counts as empty. All rows stay, repeated rows
-    included, with the other columns or those named in ``columns``.
+    The others must lie within the bands of their language. Half of the documents
+    that ``labels`` call good teach the model and the other half set the bands, so
+    that the bands come from texts new to the model; a NULL language is one of its
+    own. A NULL text counts as empty. All rows stay, repeated rows included, with
+    the other columns or those named in ``columns``.
     """
-    wanted = docs.columns if columns is None else [*columns, *(name for name in ("lang", "source") if name in docs.columns)]
-    langs = trusted_languages(docs, labels) if labels is not None else []
-    scored = saved(with_perplexity(docs, wanted, labels, langs), "scored")
+    wanted = docs.columns if columns is None else [
+        *columns, *(name for name in ("doc_id", "lang", "source") if name in docs.columns and name not in columns)]
+    scored = saved(with_perplexity(docs, wanted, labels), "scored")
     texts = scored.where(F.col("n_words") >= MIN_WORDS)
     texts = texts.select(*(name for name in ("doc_id", "lang", "source", "log_perplexity") if name in texts.columns))
-    bands = perplexity_bands(with_reference(texts, labels, langs).where("typical"))
+    if labels is None:
+        texts = texts.withColumn("_typical", F.lit(False))
+    else:
+        good = good_documents(labels, teachers=False).select(F.col("doc_id").alias("_of"))
+        texts = texts.join(good, F.col("doc_id") == F.col("_of"), "left").withColumn("_typical", F.col("_of").isNotNull())
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     # One row a language.
-    judged = scored.join(F.broadcast(bands), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
+    bands = F.broadcast(perplexity_bands(texts))
+    judged = scored.join(bands, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
     margin = SHORT_TEXT_MARGIN / F.sqrt(F.greatest("word_chars", F.lit(1)))
-    inside = F.col("log_perplexity").between(F.col("lowest") - margin, F.col("highest") + margin)
+    inside = F.col("log_perplexity").between(F.col("_lowest") - margin, F.col("_highest") + margin)
     return (judged.withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("_lang", "lowest", "highest"))
+            .drop("_lang", "_lowest", "_highest"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -183,10 +183,34 @@ def test_quality_measures_and_rules(documents, empty):
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_few_labels_and_clashing_columns(documents, spark):
+    named = documents.selectExpr("*", "'a' lowest", "'b' highest", "'c' n_words")
+    plain = {(r["doc_id"], r["kept"]) for r in quality_rules.judge_quality(documents).collect()}
+    for good in (0, 1, 19, 20):
+        labels = spark.range(20, 20 + good).selectExpr("id doc_id", "1 quality")
+        rows = quality_rules.judge_quality(named, labels).collect()
+        assert len(rows) == documents.count() and {(r["lowest"], r["highest"]) for r in rows} == {("a", "b")}
+        # A few labels more or less change few verdicts.
+        assert len(plain ^ {(r["doc_id"], r["kept"]) for r in rows}) <= 8
+
+
+def test_slices_answer_in_order():
+    from jerarca.llm import language_model as lm
+    hashes = np.sort(np.random.default_rng(1).integers(-2**63, 2**63 - 1, 5_000))
+    places, parts = lm.by_slice(hashes, 7)
+    assert places.tolist() == list(range(7)) and np.array_equal(parts.flatten().to_numpy(), hashes)
+    for place, part in zip(places, parts):
+        known = pa.table({"ngrams": [part], "logs": [list(range(len(part)))]})
+        asked = pa.table({"_group": pa.array([3, 4], pa.int32()), "slice": pa.array([place] * 2, pa.int32()),
+                          "asked": pa.array([part.as_py()[::2], part.as_py()[5:9]])})
+        assert lm.look_up(asked, known)["logs"].to_pylist() == [list(range(0, len(part), 2)), [5, 6, 7, 8]]
+    assert len(lm.by_slice(np.empty(0, np.int64), 7)[1]) == 0
+
+
 def test_language_model_counts_every_occurrence(documents):
     from jerarca.llm import language_model as lm
     characters = documents.selectExpr("sum(length(text))").first()[0]
-    assert lm.count_ngrams(documents.selectExpr("*", "true learnt")).selectExpr("sum(count)").first()[0] == characters
+    assert lm.count_ngrams(documents).selectExpr("sum(seen)").first()[0] == characters
 
 
 def brute_force_model(text: str, alphabet: set[str]):
@@ -220,9 +244,10 @@ def test_language_model_equals_brute_force(spark):
     other = "The dog? 犬が好き"
     alphabet = set(text + other)
     expected = brute_force_model(text, alphabet)
-    docs = spark.createDataFrame([(text, "x", True), (other, "x", False)], "text string, lang string, learnt boolean")
-    rows = lm.smooth(lm.count_ngrams(docs)).collect()
-    assert sum(row["seen"] for row in rows) == len(text + other)
+    docs = spark.createDataFrame([(text, "x"), (other, "x")], "text string, lang string")
+    counts = lm.count_ngrams(docs, docs.where("text not like '%dog%'"))
+    assert counts.selectExpr("sum(seen)", "sum(taught)").first() == (len(text + other), len(text))
+    rows = lm.smooth(counts.withColumnRenamed("taught", "count")).collect()
     for row in rows:
         context = "".join(chr(row["context"] >> shift & (1 << lm.BITS) - 1) for shift in (42, 21, 0))
         assert abs(row["probability"] - expected(context, chr(row["last"]))) < 1e-9
