@@ -28,38 +28,49 @@ def even_tree(shards: int, per_rack: int = SHARDS_PER_RACK,
     return tree
 
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    """An exponential waiting time with rate ``weight``, drawn from a hash of key and shard."""
-    unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 0.5) / float(1 << 53)
+def grown(tree: Tree, shard: int) -> Tree:
+    """The tree with one more shard, in a region of its own, so that keys move only into it."""
+    return {**tree, f"region of {shard}": {f"rack of {shard}": {shard: 1.0}}}
+
+
+def _draw(key: Column, path: str, weight: float) -> Column:
+    """An exponential waiting time with rate ``weight``, drawn from a hash of key and path."""
+    unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(path)), 11) + 0.5) / float(1 << 53)
     return -F.ln(unit) / F.lit(float(weight))
 
 
-def place(key: Column, tree: Tree) -> Column:
-    """Choose struct(draw, region, rack, shard) for each key.
+def _least(key: Column, above: str, weights: Mapping[str, float]) -> Column:
+    """The child with the least draw, which each child is in proportion to its weight."""
+    draws = [F.struct(_draw(key, f"{above}/{child}", weight).alias("draw"), F.lit(child).alias("child"))
+             for child, weight in weights.items() if weight > 0]
+    return F.array_min(F.array(*draws))["child"]
+
+
+def _below(parent: Column, choices: Mapping[str, Column]) -> Column:
+    """The choice made under the ``parent`` that a key has reached; the others are not drawn."""
+    return F.coalesce(*(F.when(parent == name, choice) for name, choice in choices.items()))
+
+
+def place(rows: DataFrame, key: str, tree: Tree) -> DataFrame:
+    """Add ``region``, ``rack`` and ``shard`` to ``rows`` by a descent of the tree.
 
-    Every level keeps the child with the least draw. The draw of a rack or a
-    region is the least draw beneath it, which is distributed as one draw with
-    the sum of the weights beneath, so each subtree gets its share of the keys.
-    A changed weight or a new shard alters only its own draw: keys move only
-    into or out of the subtrees that hold it, and a new shard takes keys into
-    itself alone. Shards of weight 0 or less get no keys; NULL is a key like
-    any other.
+    A key draws among the regions, then among the racks of its region, then among
+    the shards of its rack. A child's weight is the sum of the weights beneath it,
+    and a draw depends on nothing but the key and the child's path. So a changed
+    weight moves keys only into or out of the subtrees that hold it. Shards of weight
+    0 or less get no keys; NULL is a key like any other.
     """
-    regions = []
-    for region, racks in tree.items():
-        in_region = []
-        for rack, shards in racks.items():
-            in_rack = [F.struct(_draw(key, shard, weight).alias("draw"),
-                                F.lit(region).alias("region"), F.lit(rack).alias("rack"),
-                                F.lit(shard).cast("int").alias("shard"))
-                       for shard, weight in shards.items() if weight > 0]
-            if in_rack:
-                in_region.append(F.array_min(F.array(*in_rack)))
-        if in_region:
-            regions.append(F.array_min(F.array(*in_region)))
+    racks = {region: {rack: sum(max(weight, 0) for weight in shards.values()) for rack, shards in below.items()}
+             for region, below in tree.items()}
+    regions = {region: sum(below.values()) for region, below in racks.items() if sum(below.values()) > 0}
     if not regions:
         raise ValueError("the tree holds no shard with a weight above 0")
-    return F.array_min(F.array(*regions))
+    in_region = {region: _least(F.col(key), region, racks[region]) for region in regions}
+    in_rack = {f"{region}/{rack}": _least(F.col(key), f"{region}/{rack}", {str(n): w for n, w in shards.items()})
+               for region in regions for rack, shards in tree[region].items() if racks[region][rack] > 0}
+    return (rows.withColumn("region", _least(F.col(key), "", regions))
+            .withColumn("rack", _below(F.col("region"), in_region))
+            .withColumn("shard", _below(F.concat_ws("/", "region", "rack"), in_rack).cast("int")))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -70,12 +81,11 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     the text's bytes plus 1 and ``text_crc32`` its checksum; a NULL text counts
     as empty. Other columns of the input are left out.
     """
-    text, key = text_or_empty(), F.col("doc_id")
-    placed = docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
-        place(key, even_tree(shards))["shard"].alias("shard"),
-        place(key, even_tree(shards + 1))["shard"].alias("grown_shard"))
+    text, tree = text_or_empty(), even_tree(shards)
+    sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    after = place(sized, "doc_id", grown(tree, shards)).withColumnRenamed("shard", "grown_shard")
+    placed = place(after, "doc_id", tree).drop("region", "rack")
     return number_within(placed, "shard", "slot", "shards").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 

@@ -170,10 +170,27 @@ def test_shards_are_gapless_and_grow_into_themselves(documents, empty):
 
 def test_shards_follow_their_weights(spark):
     tree = {"a": {"r": {0: 1.0, 1: 3.0}}, "b": {"s": {2: 4.0, 3: 0.0}}}
-    keys = spark.range(20_000).select(sharding.place(sharding.F.col("id"), tree)["shard"].alias("shard"))
-    counts = dict(keys.groupBy("shard").count().collect())
+    shards = lambda tree: dict(sharding.place(spark.range(20_000), "id", tree).select("id", "shard").collect())
+    before = shards(tree)
+    counts = Counter(before.values())
     assert set(counts) == {0, 1, 2}
     assert all(abs(counts[shard] / 20_000 - share) < 0.02 for shard, share in {0: 1 / 8, 1: 3 / 8, 2: 1 / 2}.items())
+    # More weight in one region takes keys into it, and moves none between shards of the other.
+    tree["b"] = {"s": {2: 2.0, 3: 2.0}}
+    even = shards(tree)
+    assert all(even[key] == shard for key, shard in before.items() if shard < 2)
+    tree["a"] = {"r": {0: 1.0, 1: 3.0}, "q": {4: 4.0}}
+    after = shards(tree)
+    moved = {(even[key], after[key]) for key in even if even[key] != after[key]}
+    assert moved == {(0, 4), (1, 4), *((old, new) for old in (2, 3) for new in (0, 1, 4))}
+
+
+def test_one_more_shard_takes_keys_only_into_itself(spark):
+    for shards in (1, 5, 16, 18):
+        tree = sharding.even_tree(shards)
+        rows = sharding.place(spark.range(3_000), "id", tree).select("id", sharding.F.col("shard").alias("old"))
+        moved = sharding.place(rows, "id", sharding.grown(tree, shards)).where("shard != old")
+        assert {row["shard"] for row in moved.collect()} == {shards}
 
 
 def test_quality_measures_and_rules(documents, empty):
