@@ -1,35 +1,40 @@
-"""Folding names to plain ASCII words.
+"""Folding names to plain ASCII words, with built-in functions only.
 
-Spark has no Unicode normalisation function, so the decomposition step is a
-small vectorised pandas UDF (NFKD, then drop non-ASCII); the remaining
-clean-up runs as built-in regular expressions inside whole-stage codegen.
+Spark has no Unicode normalisation function. What the compatibility decomposition
+(NFKD) leaves of each character in ASCII is taken from Python's Unicode tables
+once, and applied by translation.
 """
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
+from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
 _ASCII_SPACE = "[ \\t\\n\\r\\x0B\\f]"
 
 
-def _fold(value: str | None) -> str | None:
-    if value is None:
-        return None
-    if value.isascii():
-        return value
-    return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
+@lru_cache(maxsize=1)
+def _folds() -> dict[str, str]:
+    """The ASCII part of every other character's decomposition, where there is one."""
+    others = (chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    parts = ((char, unicodedata.normalize("NFKD", char).encode("ascii", "ignore").decode()) for char in others)
+    return {char: part for char, part in parts if part}
 
 
-@F.pandas_udf(StringType())
-def ascii_fold(values: pd.Series) -> pd.Series:
-    """NFKD decomposition with every non-ASCII character dropped."""
-    return values.map(_fold)
+def ascii_fold(c: Column) -> Column:
+    """Characters replaced by the ASCII part of their decomposition; those without one stay."""
+    single = {char: part for char, part in _folds().items() if len(part) == 1}
+    several = {char: part for char, part in _folds().items() if len(part) > 1}
+    table = F.from_json(F.lit(json.dumps(several)), "map<string,string>")
+    spelt = F.array_join(F.transform(F.split(c, ""), lambda char: F.coalesce(F.try_element_at(table, char), char)), "")
+    rare = F.when(F.translate(c, "".join(several), "") != c, spelt).otherwise(c)
+    return F.translate(rare, "".join(single), "".join(single.values()))
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jerarca.operators.joins import skew_safe_left_join
 from jerarca.operators.keys import rank_within_groups
+from jerarca.runtime import reliable_checkpoint
 from jerarca.sources.tables import ASSET_COLUMNS
 
 GROUP_KEYS = ["id_familia", "correlativo", "correlativo_ordinal"]
@@ -36,8 +37,11 @@ def item_facts(assets: DataFrame, items: DataFrame) -> DataFrame:
 
 def with_item_facts(assets: DataFrame, items: DataFrame,
                     heavy_item_assets: int = HEAVY_ITEM_ASSETS) -> DataFrame:
-    """Add ``id_familia`` (the item's, even NULL; 1 without an item) and ``frecuencia``."""
-    facts = item_facts(assets, items)
+    """Add ``id_familia`` (the item's, even NULL; 1 without an item) and ``frecuencia``.
+
+    The facts, one row an item, are computed at once, as the join needs them several times.
+    """
+    facts = reliable_checkpoint(item_facts(assets, items))
     heavy = facts.where(F.col("frecuencia") > heavy_item_assets).select("id_item")
     joined = skew_safe_left_join(assets, facts, "id_item", "id_patrimonio_bien",
                                  heavy_keys=heavy)

@@ -59,11 +59,13 @@ def family_annulment_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items annulled because the feed or its cascades switched their family off."""
     groups, classes, families = _start_tables(spark, base_dir)
     items = read_table(spark, base_dir, "item_master")
-    changes = distinct_changes(read_table(spark, base_dir, "catalog_changes"))
-    result = CS.apply_changes(groups, classes, families, changes)
+    changes = distinct_changes(read_table(spark, base_dir, "catalog_changes")).persist()
+    result = CS.apply_changes(groups, classes, families, changes, persist=True)
     annulled = CS.annul_items(items, result.family_offs)
     out = run_dir(spark, "family_annulment_items")
     annulled = write_table(annulled, f"{out}/annulled_items")
+    result.release()
+    changes.unpersist()
     write_table(CS.apply_annulments(items, annulled), f"{out}/item")
     return annulled
 

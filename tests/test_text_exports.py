@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jerarca.functions.lexemes import spanish_stem, text_lexemes, word_lexeme
+from jerarca.functions.text import normalize_text
 from jerarca.plans import exports as EX
 from jerarca.plans import search as SE
 from jerarca.plans import text as TX
@@ -38,7 +39,6 @@ def test_normalized_names_match_python_fold(spark, data_root, folder):
 
 def test_normalize_examples(spark):
     from pyspark.sql import functions as F
-    from jerarca.functions.text import normalize_text
     df = spark.createDataFrame([("  Niño,  Nº 5_a ",), ("ß",), (None,), ("D'ARCO",)], "s string")
     got = [r[0] for r in df.select(normalize_text("s")).collect()]
     assert got == ["Nino No 5_a", "", "", "DARCO"]
@@ -182,3 +182,11 @@ def test_asset_restore_script_matches_python(spark, data_root):
 def test_seeds_match_reference_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), sql, base)
+
+
+def test_every_character_folds_as_python_does(spark):
+    chars = [chr(point) for point in range(1, 0x110000) if not 0xD800 <= point < 0xE000]
+    rows = [("x" + "y".join(chars[at:at + 50]) + "z",) for at in range(0, len(chars), 50)]
+    names = spark.createDataFrame(rows, "name string").select("name", normalize_text("name").alias("folded"))
+    assert "EvalPython" not in names._jdf.queryExecution().optimizedPlan().toString()
+    assert all(row["folded"] == _fold(row["name"]) for row in names.collect())
