@@ -3,7 +3,7 @@
 Sources are Parquet folders read as file streams; ``max_files`` bounds the
 files per micro-batch. Every job checkpoints its progress, so a stopped query
 restarts where it left off. Rows go to Spark's file sink, which commits every batch
-once, and what must be remembered between batches is in Spark's streaming state.
+once, or to a log that only gets what it lacks, so a repeated batch adds nothing.
 No watermark is used, so a late change is never dropped.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jerarca.operators.audit import audit_records
 from jerarca.operators.lookup import resolve_codes
@@ -62,10 +63,10 @@ def activation_lookup_stream(stream: DataFrame, items: DataFrame, out_dir: str,
 
 # ---------------------------------------------------------------- audit log
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
@@ -108,9 +109,20 @@ def _logged(changes: DataFrame, path: str, out_dir: str, available_now: bool):
                 .option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now)
 
 
+def append_room_changes(batch: DataFrame, path: str) -> None:
+    """Append to the room log at ``path`` what it lacks of a batch's changes and the versions they end."""
+    rows = rooms.room_log(batch)
+    stretches = [r[0] for r in rows.select("stretch").distinct().collect()]
+    log = read_if_present(batch.sparkSession, path, rows.schema)
+    log = rows.limit(0) if log is None else log.where(F.col("stretch").isin(stretches))
+    rooms.new_log_rows(batch, log).write.mode("append").partitionBy("stretch").parquet(path)
+
+
 def room_history_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
     """Maintain the log behind room history and the current room table; see :mod:`jerarca.streaming.rooms`."""
-    return _logged(rooms.room_log(stream), f"{out_dir}/rooms", out_dir, available_now)
+    writer = (stream.writeStream.foreachBatch(lambda batch, _: append_room_changes(batch, f"{out_dir}/rooms"))
+              .option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    return _run(writer, available_now)
 
 
 def dimension_change_stream(stream: DataFrame, out_dir: str, available_now: bool = True):

@@ -1,70 +1,46 @@
-"""Room history kept in Spark's keyed streaming state.
+"""Room history as a log that every micro-batch appends to.
 
-The state of a room says which changes were applied and which of them end the
-versions before them. A micro-batch therefore appends its new changes, and one row
-for each version that they end, to a table that Spark's file sink commits once.
-Nothing is rewritten: a late change that ends a version earlier adds a row of its
-own, and readers take the earliest change that ends a version.
+A micro-batch appends its new changes, and one row for each version that they end, in
+a single write. Nothing is rewritten: a late change that ends a version earlier adds a
+row of its own, and readers take the earliest change that ends a version. What a batch
+appends is what the log lacks, so a repeated batch appends nothing.
 
-A room's state is kept in stretches of consecutive ``seq`` values, so a room with
-very many changes is spread over many tasks. Readers carry the ends across them.
+The log has a folder for each stretch of consecutive ``seq`` values, and a batch only reads
+those it has changes in: its cost does not grow with the log. A room with very many changes
+is spread over many tasks. Readers carry the ends across stretches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jerarca.operators.rooms import HISTORY_COLUMNS, ROOM_KEY, closing_time, current_state
 
-#: Consecutive ``seq`` values whose changes of one room share a state.
+#: Consecutive ``seq`` values whose changes share a folder of the log.
 STRETCH = 100_000
-_STATE = "seqs binary, is_version binary, closes binary"
-
-
-def _next_closers(closes: np.ndarray) -> np.ndarray:
-    """For each change the place of the nearest later one that ends versions; the length if there is none."""
-    places = np.where(closes, np.arange(len(closes)), len(closes))
-    nearest = np.minimum.accumulate(places[::-1])[::-1]
-    return np.append(nearest[1:], len(closes))
-
-
-def apply_changes(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Yield a stretch's new changes and, with ``ended_by`` set, a row for each version that they end."""
-    old = state.get if state.exists else (b"", b"", b"")
-    seqs, is_version, closes = (np.frombuffer(part, kind) for part, kind in zip(old, ("i8", "?", "?"), strict=True))
-    fresh = pd.concat(frames).drop_duplicates("seq")
-    fresh = fresh[~fresh["seq"].isin(seqs)]
-    if fresh.empty:
-        return
-    yield fresh.assign(ended_by=None)
-    known = pd.DataFrame({"seq": seqs, "is_version": is_version, "closes": closes, "new": False})
-    added = pd.DataFrame({"seq": fresh["seq"], "is_version": fresh["op"].isin(["INSERT", "UPDATE"]),
-                          "closes": fresh["closing_time"].notna(), "new": True})
-    both = pd.concat([known, added]).sort_values("seq").astype({"is_version": bool, "closes": bool, "new": bool})
-    state.update((both["seq"].to_numpy("i8").tobytes(), both["is_version"].to_numpy("?").tobytes(),
-                  both["closes"].to_numpy("?").tobytes()))
-    # A version's row is due when it or the change that now ends it is new.
-    ended_at = _next_closers(both["closes"].to_numpy())
-    new = np.append(both["new"].to_numpy(), False)
-    due = both["is_version"].to_numpy() & (ended_at < len(both)) & (new[:-1] | new[ended_at])
-    if due.any():
-        yield pd.DataFrame({"seq": both["seq"].to_numpy()[due], "ended_by": both["seq"].to_numpy()[ended_at[due]],
-                            ROOM_KEY: fresh[ROOM_KEY].iloc[0]}).reindex(columns=[*fresh.columns, "ended_by"])
 
 
-def room_log(stream: DataFrame) -> DataFrame:
-    """The streamed room changes, each once, with a row for each version that a change ends."""
-    changes = (stream.withColumn("closing_time", closing_time())
-               .withColumn("stretch", F.floor(F.col("seq") / STRETCH).cast("long")))
-    schema = changes.withColumn("ended_by", F.lit(None).cast("long")).schema
-    return changes.groupBy(ROOM_KEY, "stretch").applyInPandasWithState(
-        apply_changes, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+def room_log(changes: DataFrame) -> DataFrame:
+    """Room changes as rows of the log; ``ended_by`` is set only in rows that tell a version's end."""
+    return (changes.withColumn("closing_time", closing_time()).withColumn("ended_by", F.lit(None).cast("long"))
+            .withColumn("stretch", F.floor(F.col("seq") / STRETCH).cast("long")))
+
+
+def new_log_rows(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """What ``log``, as far as it has the stretches of ``batch``, lacks: changes, and ends of versions."""
+    logged = log.where("ended_by is null")
+    fresh = room_log(batch.dropDuplicates(["seq"])).join(logged.select("seq"), "seq", "left_anti")
+    slim = ["seq", ROOM_KEY, "stretch", "op", "closing_time"]
+    later = (Window.partitionBy(ROOM_KEY, "stretch").orderBy(F.col("seq").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    closer = F.when(F.col("closing_time").isNotNull(), F.col("seq"))
+    ends = (logged.select(slim).unionByName(fresh.select(slim))
+            .withColumn("ended_by", F.last(closer, ignorenulls=True).over(later))
+            .where(F.col("op").isin("INSERT", "UPDATE") & F.col("ended_by").isNotNull()))
+    told = log.where("ended_by is not null").select("seq", "ended_by")
+    due = ends.join(told, ["seq", "ended_by"], "left_anti").select("seq", ROOM_KEY, "stretch", "ended_by")
+    return fresh.unionByName(due, allowMissingColumns=True)
 
 
 def history_view(log: DataFrame) -> DataFrame:

@@ -107,6 +107,19 @@ def test_room_streams_equal_batch(spark, data_root, monkeypatch, folder, shuffle
     assert rows_of(rooms.current_view(log)) == rows_of(R.current_state(R.distinct_changes(changes)))
 
 
+def test_a_repeated_batch_completes_the_room_log(spark, sf001, tmp_path):
+    batch = read_table(spark, sf001, "ambiente_changes")
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    J.append_room_changes(batch, whole)
+    want = rows_of(spark.read.parquet(whole).select("seq", "ended_by").na.fill(-1))
+    J.append_room_changes(batch, whole)
+    assert rows_of(spark.read.parquet(whole).select("seq", "ended_by").na.fill(-1)) == want
+    # A write that failed half way left only some of the rows.
+    spark.read.parquet(whole).where("seq % 3 = 0").write.partitionBy("stretch").parquet(cut)
+    J.append_room_changes(batch, cut)
+    assert rows_of(spark.read.parquet(cut).select("seq", "ended_by").na.fill(-1)) == want
+
+
 @pytest.mark.parametrize("folder,shuffled", [("odd", True), ("sf0.01", False)])
 def test_dimension_changes_are_kept_once(spark, data_root, folder, shuffled):
     base = f"{data_root}/{folder}"
