@@ -63,10 +63,15 @@ def activation_lookup_stream(stream: DataFrame, items: DataFrame, out_dir: str,
 
 # ---------------------------------------------------------------- audit log
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None,
+                    base: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Where ``path`` names folders of a partitioned table, ``base`` is that table's own.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException:
         return None
 
@@ -113,8 +118,10 @@ def append_room_changes(batch: DataFrame, path: str) -> None:
     """Append to the room log at ``path`` what it lacks of a batch's changes and the versions they end."""
     rows = rooms.room_log(batch)
     stretches = [r[0] for r in rows.select("stretch").distinct().collect()]
-    log = read_if_present(batch.sparkSession, path, rows.schema)
-    log = rows.limit(0) if log is None else log.where(F.col("stretch").isin(stretches))
+    # Only these folders are listed and read, however long the log is.
+    folders = f"{path}/stretch={{{','.join(map(str, stretches))}}}"
+    log = read_if_present(batch.sparkSession, folders, rows.schema, path) if stretches else None
+    log = rows.limit(0) if log is None else log
     rooms.new_log_rows(batch, log).write.mode("append").partitionBy("stretch").parquet(path)
 
 

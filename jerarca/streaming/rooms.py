@@ -51,8 +51,9 @@ def history_view(log: DataFrame) -> DataFrame:
     # Versions that no change of their own stretch ends take the first one of a later stretch.
     firsts = closers.groupBy(F.col(ROOM_KEY).alias("_room"), F.col("stretch").alias("_of")).agg(F.min("seq").alias("_first"))
     stretches = changes.select(F.col(ROOM_KEY).alias("_room"), F.col("stretch").alias("_of")).distinct()
-    later = Window.partitionBy("_room").orderBy("_of").rowsBetween(1, Window.unboundedFollowing)
-    carried = stretches.join(firsts, ["_room", "_of"], "left").withColumn("_later", F.min("_first").over(later))
+    later = Window.partitionBy("_room").orderBy(F.col("_of").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (stretches.join(firsts, ["_room", "_of"], "left")
+               .withColumn("_later", F.last("_first", ignorenulls=True).over(later)))
     versions = changes.where(F.col("op").isin("INSERT", "UPDATE"))
     ended = (versions.join(ends, "seq", "left")
              .join(carried, (F.col(ROOM_KEY) == F.col("_room")) & (F.col("stretch") == F.col("_of")), "left")
