@@ -8,7 +8,8 @@ whole feed is applied as sets:
    intervals, which say which parent the row hung from, and whether it existed,
    at any point of the feed.
 2. A parent that switches off at ``t`` reaches the children whose version is
-   valid at ``t``: an equi-join on the parent id with an interval condition.
+   valid at ``t``: an equi-join on the parent id and a stretch of the feed, with
+   an interval condition.
 3. A child already off (its own value was false, or an earlier cascade reached
    it after its last own change) is set again but does not pass the cascade
    on. Otherwise it transitions and reaches its own children the same way.
@@ -122,14 +123,28 @@ def direct_offs(changes: DataFrame, table: str) -> DataFrame:
         F.col("changed_at").alias("cause_changed_at"), F.col("actor").alias("cause_actor"))
 
 
+def _stretch_width(events: DataFrame, low: int, high: int) -> int:
+    """Seqs per stretch that let a table about double when each row's version is copied into every stretch it lasts."""
+    n = events.agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("id").alias("rows")).first()
+    return max(1, (high - low + 1) * n["rows"] // max(1, n["events"]))
+
+
 def _reach_children(parent_offs: DataFrame, child_versions: DataFrame, parent_key: str,
-                    width: int) -> DataFrame:
-    """Children whose version valid at ``t`` hangs from the switched-off parent."""
-    v = child_versions.where(F.col("exists"))
-    offs = parent_offs.select(F.col("id").alias("_parent"), "t", "cause_changed_at", "cause_actor")
-    cond = ((v[f"v_{parent_key}"] == offs["_parent"]) & (v["seq"] < offs["t"])
+                    width: int, low: int, high: int, stretch: int) -> DataFrame:
+    """Children whose version valid at ``t`` hangs from the switched-off parent.
+
+    Changes have seqs from ``low`` to ``high``. Parents meet only the versions of the same
+    ``stretch`` seqs, so what is compared grows with the feed and not with its square.
+    """
+    begins = F.floor(F.greatest("seq", F.lit(low)) / stretch)
+    ends = F.floor(F.coalesce("end_seq", F.lit(high)) / stretch)
+    v = (child_versions.where(F.col("exists") & F.col(f"v_{parent_key}").isNotNull())
+         .withColumn("_stretch", F.explode(F.sequence(begins, ends))))
+    offs = parent_offs.select(F.col("id").alias("_parent"), "t", "cause_changed_at", "cause_actor",
+                              F.floor(F.col("t") / stretch).alias("_of"))
+    cond = ((v[f"v_{parent_key}"] == offs["_parent"]) & (v["_stretch"] == offs["_of"]) & (v["seq"] < offs["t"])
             & (v["end_seq"].isNull() | (v["end_seq"] > offs["t"])))
-    hit = v.join(offs, cond, "inner")
+    hit = v.join(offs, cond, "inner").drop("_stretch", "_of")
     hit = nearest_earlier(hit, "id", "t", F.col("t"), "_prev_t", width)
     already_off = (F.col("v_activo").eqNullSafe(F.lit(False))
                    | (F.col("_prev_t").isNotNull() & (F.col("_prev_t") > F.col("seq"))))
@@ -146,14 +161,18 @@ def apply_changes(groups: DataFrame, classes: DataFrame, families: DataFrame,
     """
     start = {"item_grupo": groups, "item_clase": classes, "item_familia": families}
     width = segment_width(changes, "seq")
-    versions = {t: _versions(_own_events(t, start[t], changes), width) for t in LEVELS}
+    span = changes.agg(F.min("seq"), F.max("seq")).first()
+    low, high = (0, 0) if span[0] is None else span
+    events = {t: _own_events(t, start[t], changes) for t in LEVELS}
+    versions = {t: _versions(events[t], width) for t in LEVELS}
     if persist:
         versions = {t: v.persist() for t, v in versions.items()}
     offs = {t: direct_offs(changes, t) for t in LEVELS}
     cascades = {}
     for parent in ("item_grupo", "item_clase"):
         child = CHILD_TABLE[parent]
-        reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child], width)
+        reached = _reach_children(offs[parent], versions[child], PARENT_KEYS[child], width, low, high,
+                                  _stretch_width(events[child], low, high))
         if persist:
             reached = reached.persist()
         cascades[child] = reached

@@ -9,6 +9,8 @@ No watermark is used, so a late change is never dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,28 +110,40 @@ def dimension_audit_stream(stream: DataFrame, out_dir: str, fallback_user: str =
 
 # ---------------------------------------------------------------- rooms and dimensions
 
-def _logged(changes: DataFrame, path: str, out_dir: str, available_now: bool):
-    """Append streamed rows to the table at ``path`` through the file sink, which commits each batch once."""
-    return _run(changes.writeStream.format("parquet").outputMode("append").option("path", path)
-                .option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now)
+def logged_stretches(rows: DataFrame, path: str) -> DataFrame:
+    """The log at ``path`` as far as it has the stretches of ``rows``, which have its columns.
+
+    Only these folders are listed and read, however long the log is.
+    """
+    stretches = [r[0] for r in rows.select("stretch").distinct().collect()]
+    folders = f"{path}/stretch={{{','.join(map(str, stretches))}}}"
+    log = read_if_present(rows.sparkSession, folders, rows.schema, path) if stretches else None
+    return rows.limit(0) if log is None else log
 
 
 def append_room_changes(batch: DataFrame, path: str) -> None:
     """Append to the room log at ``path`` what it lacks of a batch's changes and the versions they end."""
-    rows = rooms.room_log(batch)
-    stretches = [r[0] for r in rows.select("stretch").distinct().collect()]
-    # Only these folders are listed and read, however long the log is.
-    folders = f"{path}/stretch={{{','.join(map(str, stretches))}}}"
-    log = read_if_present(batch.sparkSession, folders, rows.schema, path) if stretches else None
-    log = rows.limit(0) if log is None else log
-    rooms.new_log_rows(batch, log).write.mode("append").partitionBy("stretch").parquet(path)
+    new = rooms.new_log_rows(batch, logged_stretches(rooms.room_log(batch), path))
+    new.write.mode("append").partitionBy("stretch").parquet(path)
+
+
+def append_dimension_changes(batch: DataFrame, path: str) -> None:
+    """Append to the log at ``path`` the changes of a batch that it lacks, each once."""
+    rows = batch.withColumn("stretch", rooms.stretch())
+    fresh = rows.dropDuplicates(["seq"]).join(logged_stretches(rows, path).select("seq"), "seq", "left_anti")
+    fresh.write.mode("append").partitionBy("stretch").parquet(path)
+
+
+def _appended(stream: DataFrame, append: Callable[[DataFrame, str], None], path: str, out_dir: str,
+              available_now: bool):
+    """Give every micro-batch to ``append`` with the log at ``path``."""
+    return _run(stream.writeStream.foreachBatch(lambda batch, _: append(batch, path))
+                .option("checkpointLocation", f"{out_dir}/_checkpoint"), available_now)
 
 
 def room_history_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
     """Maintain the log behind room history and the current room table; see :mod:`jerarca.streaming.rooms`."""
-    writer = (stream.writeStream.foreachBatch(lambda batch, _: append_room_changes(batch, f"{out_dir}/rooms"))
-              .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    return _run(writer, available_now)
+    return _appended(stream, append_room_changes, f"{out_dir}/rooms", out_dir, available_now)
 
 
 def dimension_change_stream(stream: DataFrame, out_dir: str, available_now: bool = True):
@@ -139,4 +153,4 @@ def dimension_change_stream(stream: DataFrame, out_dir: str, available_now: bool
     tables, annulled items and audit log follow from it together, so none can be
     ahead of another, and a restart can't apply a change twice.
     """
-    return _logged(stream.dropDuplicates(["seq"]), f"{out_dir}/changes", out_dir, available_now)
+    return _appended(stream, append_dimension_changes, f"{out_dir}/changes", out_dir, available_now)

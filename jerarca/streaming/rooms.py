@@ -21,10 +21,15 @@ from jerarca.operators.rooms import HISTORY_COLUMNS, ROOM_KEY, closing_time, cur
 STRETCH = 100_000
 
 
+def stretch() -> F.Column:
+    """The folder of a change."""
+    return F.floor(F.col("seq") / STRETCH).cast("long")
+
+
 def room_log(changes: DataFrame) -> DataFrame:
     """Room changes as rows of the log; ``ended_by`` is set only in rows that tell a version's end."""
     return (changes.withColumn("closing_time", closing_time()).withColumn("ended_by", F.lit(None).cast("long"))
-            .withColumn("stretch", F.floor(F.col("seq") / STRETCH).cast("long")))
+            .withColumn("stretch", stretch()))
 
 
 def new_log_rows(batch: DataFrame, log: DataFrame) -> DataFrame:
