@@ -29,12 +29,13 @@ def code_index(items: DataFrame, code_col: str = "cod_item", id_col: str = "id_i
 
 
 def resolve_codes(rows: DataFrame, items: DataFrame, code_col: str = "CODIGO_ITEM",
-                  out_col: str = "id_item") -> DataFrame:
+                  out_col: str = "id_item", index: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the lowest item id whose code equals the stripped code, else 0.
 
-    Every input row stays, duplicates included. NULL and blank codes give 0.
+    Every input row stays, duplicates included. NULL and blank codes give 0. ``index``
+    is the stored :func:`code_index` of ``items``, where there is one.
     """
-    index = code_index(items)
+    index = code_index(items) if index is None else index
     keyed = rows.withColumn("_lookup", strip_code(code_col))
     joined = keyed.join(index, keyed["_lookup"] == index["_code"], "left")
     return (joined.withColumn(out_col, F.coalesce(F.col("_resolved"), F.lit(0)).cast("long"))

@@ -9,6 +9,7 @@ No watermark is used, so a late change is never dropped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jerarca.operators.audit import audit_records
-from jerarca.operators.lookup import resolve_codes
+from jerarca.operators.lookup import code_index, resolve_codes
 from jerarca.streaming import rooms
 
 FALLBACK_USER = "db_user"
 AUDIT_BUCKET = 1_000_000  # audit ids per folder of the audit table
+CODE_BUCKETS = 64  # buckets of the stored code index
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -49,18 +51,30 @@ def _run(writer, available_now: bool = True):
 
 # ---------------------------------------------------------------- activation lookup
 
-def activation_rows(codes: DataFrame, items: DataFrame) -> DataFrame:
+def activation_rows(codes: DataFrame, items: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The code-list rows with their resolved ids."""
-    return resolve_codes(codes, items).select(
+    return resolve_codes(codes, items, index=index).select(
         "row_seq", "CODIGO_ITEM", "DESCRIPCION", "CANTIDAD", "id_item")
 
 
+def store_code_index(items: DataFrame, out_dir: str) -> str:
+    """Write the code index of ``items`` in buckets, so that no micro-batch shuffles it, and return its table's name."""
+    name = f"code_index_{uuid.uuid4().hex}"
+    (code_index(items).repartition(CODE_BUCKETS, "_code").write.bucketBy(CODE_BUCKETS, "_code").sortBy("_code")
+     .format("parquet").option("path", f"{out_dir}/{name}").saveAsTable(name))
+    return name
+
+
 def activation_lookup_stream(stream: DataFrame, items: DataFrame, out_dir: str,
                              available_now: bool = True):
     """Resolve streamed code-list rows against a fixed item table into an append-only sink."""
-    writer = (activation_rows(stream, items).writeStream.format("parquet").outputMode("append")
+    spark, name = items.sparkSession, store_code_index(items, out_dir)
+    writer = (activation_rows(stream, items, spark.table(name)).writeStream.format("parquet").outputMode("append")
               .option("path", f"{out_dir}/annotated").option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    return _run(writer, available_now)
+    query = _run(writer, available_now)
+    if available_now:
+        spark.sql(f"DROP TABLE {name}")  # the catalog's entry; the files stay
+    return query
 
 
 # ---------------------------------------------------------------- audit log

@@ -52,6 +52,19 @@ def test_activation_stream(spark, data_root, shuffled):
     assert rows_of(spark.read.parquet(f"{out}/annotated")) == rows_of(want)
 
 
+def test_a_stored_code_index_is_not_shuffled(spark, sf001, tmp_path):
+    items, codes = read_table(spark, sf001, "item_master"), read_table(spark, sf001, "item_activar")
+    index = spark.table(J.store_code_index(items, str(tmp_path)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = J.activation_rows(codes, items, index)
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert rows_of(rows) == rows_of(J.activation_rows(codes, items))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _audit_norm(rows):
     out = []
     for r in rows:
