@@ -22,6 +22,10 @@ GROUP_KEYS = ["id_familia", "correlativo", "correlativo_ordinal"]
 # An item with more assets than this is salted in the asset-to-item join.
 HEAVY_ITEM_ASSETS = 1_000_000
 
+# With more items than this, assets are sorted to meet them, in tasks of about so many assets.
+SORTED_JOIN_ITEMS = 500_000
+TASK_ASSETS = 500_000
+
 
 def item_frequency(assets: DataFrame) -> DataFrame:
     """Number of assets per id_item over all states; NULL is its own row."""
@@ -35,6 +39,18 @@ def item_facts(assets: DataFrame, items: DataFrame) -> DataFrame:
             .join(item_family, "id_item", "left"))
 
 
+def join_partitions(facts: DataFrame) -> int | None:
+    """In how many parts the assets meet the ``facts`` of their items; None leaves it to Spark.
+
+    Spark cuts by compressed size, and short rows compress so well that a task
+    would sort many millions of them.
+    """
+    items, assets = facts.agg(F.count(F.lit(1)), F.sum("frecuencia")).first()
+    if items <= SORTED_JOIN_ITEMS:
+        return None
+    return max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), assets // TASK_ASSETS)
+
+
 def with_item_facts(assets: DataFrame, items: DataFrame,
                     heavy_item_assets: int = HEAVY_ITEM_ASSETS) -> DataFrame:
     """Add ``id_familia`` (the item's, even NULL; 1 without an item) and ``frecuencia``.
@@ -44,7 +60,7 @@ def with_item_facts(assets: DataFrame, items: DataFrame,
     facts = reliable_checkpoint(item_facts(assets, items))
     heavy = facts.where(F.col("frecuencia") > heavy_item_assets).select("id_item")
     joined = skew_safe_left_join(assets, facts, "id_item", "id_patrimonio_bien",
-                                 heavy_keys=heavy)
+                                 heavy_keys=heavy, partitions=join_partitions(facts))
     family = F.when(F.col("_matched"), F.col("id_familia")).otherwise(F.lit(1)).cast("int")
     return joined.withColumn("id_familia", family).drop("_matched")
 
@@ -74,16 +90,20 @@ def rank_duplicates(enriched: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("first_id_patrimonio_bien", "kept_id")
 
 
-def remove_duplicates(enriched: DataFrame) -> DataFrame:
-    """Keep every non-candidate and the best candidate of each group."""
-    cols = [c for c in enriched.columns if c != "frecuencia"]
-    best = F.min(F.struct(F.negative(F.col("frecuencia")).alias("_neg_freq"),
-                          *[F.col(c) for c in ["id_patrimonio_bien"] + [c for c in cols
-                                                                        if c != "id_patrimonio_bien"]]))
+def remove_duplicates(enriched: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep every non-candidate and the best candidate of each group, with all columns or those named.
+
+    Columns that are the same throughout a group, its keys and the state, are left
+    out of the rows compared.
+    """
+    cols = columns or [c for c in enriched.columns if c != "frecuencia"]
+    shared = {k: F.col(f"_g_{k}") for k in GROUP_KEYS} | {"estado_patrimonio_bien": F.lit("R")}
+    own = ["id_patrimonio_bien", *(c for c in cols if c != "id_patrimonio_bien" and c not in shared)]
+    best = F.min(F.struct(F.negative(F.col("frecuencia")).alias("_neg_freq"), *own))
     survivors = (enriched.where(is_candidate())
                  .groupBy(*[F.col(k).alias(f"_g_{k}") for k in GROUP_KEYS])
                  .agg(best.alias("_best"))
-                 .select(*[F.col(f"_best.{c}").alias(c) for c in cols]))
+                 .select(*[shared.get(c, F.col(f"_best.{c}")).alias(c) for c in cols]))
     others = enriched.where(~is_candidate()).select(*cols)
     return others.unionByName(survivors)
 
@@ -105,10 +125,14 @@ def uniqueness_violations(assets: DataFrame, states: tuple[str, ...] = ("R", "A"
             .where(F.col("assets") > 1))
 
 
-def migrate_assets(assets: DataFrame, items: DataFrame, **kw) -> DataFrame:
-    """Family re-key, registered-duplicate removal and specific-item backfill."""
+def migrate_assets(assets: DataFrame, items: DataFrame, columns: list[str] | None = None, **kw) -> DataFrame:
+    """Family re-key, registered-duplicate removal and specific-item backfill.
+
+    Callers that need few ``columns`` of the result name them: the others are then
+    neither shuffled nor sorted.
+    """
     enriched = with_item_facts(assets.select(*ASSET_COLUMNS), items, **kw)
-    return backfill_specific_item(remove_duplicates(enriched)).select(*ASSET_COLUMNS, "id_familia")
+    return remove_duplicates(backfill_specific_item(enriched), columns or [*ASSET_COLUMNS, "id_familia"])
 
 
 def counts_by_family_state(migrated: DataFrame, families: DataFrame, classes: DataFrame) -> DataFrame:

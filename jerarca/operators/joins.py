@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 
 def skew_safe_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str,
-                        heavy_keys: DataFrame | None = None, salts: int = 64) -> DataFrame:
+                        heavy_keys: DataFrame | None = None, salts: int = 64,
+                        partitions: int | None = None) -> DataFrame:
     """Left join ``facts`` to ``lookup`` (one row per ``key``) on ``key``.
 
     ``spread_by`` is a fact column that varies within a key (such as the fact's
     own id) and picks the salt. ``heavy_keys`` lists the keys to salt. Spark picks
-    each join's strategy by the measured size of its sides.
+    each join's strategy by the measured size of its sides. With ``partitions`` the
+    facts are shuffled into so many parts.
     """
     salt_range = F.lit(salts)
     spread = F.pmod(F.xxhash64(F.col(spread_by)), salt_range).cast("int")
@@ -40,4 +42,6 @@ def skew_safe_left_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by
         "_salt", F.when(F.col(key).isNull() | is_heavy, spread).otherwise(F.lit(0)))
     if "_is_heavy" in salted.columns:
         salted = salted.drop("_is_heavy")
+    if partitions is not None:
+        salted = salted.repartition(partitions, key, "_salt")
     return salted.join(lookup, [key, "_salt"], "left").drop("_salt")

@@ -103,7 +103,8 @@ def asset_specific_item_backfill(spark: SparkSession, base_dir: str) -> DataFram
 def assets_by_family_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Migrated assets and distinct items per family, class, group and state."""
     migrated = AS.migrate_assets(read_table(spark, base_dir, "patrimonio_bien"),
-                                 read_table(spark, base_dir, "item_master"))
+                                 read_table(spark, base_dir, "item_master"),
+                                 ["id_item", "id_familia", "estado_patrimonio_bien"])
     return AS.counts_by_family_state(migrated, read_table(spark, base_dir, "item_familia"),
                                      read_table(spark, base_dir, "item_clase"))
 

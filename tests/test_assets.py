@@ -39,6 +39,32 @@ def test_salted_join_path_equals_broadcast_path(spark, data_root):
     assert fast.exceptAll(salted).count() == 0 and salted.exceptAll(fast).count() == 0
 
 
+def test_assets_sorted_in_small_parts_stay_the_same(spark, data_root, monkeypatch):
+    """With many items, the assets are dealt into parts by their number, which changes no row."""
+    base = f"{data_root}/odd"
+    assets, items = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("patrimonio_bien", "item_master"))
+    whole = AS.migrate_assets(assets, items)
+    facts = AS.item_facts(assets, items)
+    assert AS.join_partitions(facts) is None
+    monkeypatch.setattr(AS, "SORTED_JOIN_ITEMS", 1)
+    monkeypatch.setattr(AS, "TASK_ASSETS", 10)
+    assert AS.join_partitions(facts) == assets.where("id_item is not null").count() // 10 > 8
+    parts = AS.migrate_assets(assets, items)
+    assert parts.exceptAll(whole).count() == 0 and whole.exceptAll(parts).count() == 0
+
+
+def test_only_named_columns_are_shuffled(spark, data_root):
+    """What a caller doesn't name is left out before the assets are shuffled, and the rest is the same."""
+    base = f"{data_root}/odd"
+    assets, items = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("patrimonio_bien", "item_master"))
+    names = ["id_familia", "estado_patrimonio_bien", "id_item"]
+    few, whole = AS.migrate_assets(assets, items, names), AS.migrate_assets(assets, items).select(*names)
+    assert few.exceptAll(whole).count() == 0 and whole.exceptAll(few).count() == 0
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    read = [line for line in plan.splitlines() if "Project" in line]
+    assert read and not any("codigo_patrimonial" in line or "fecha_registro" in line for line in read)
+
+
 def test_approx_items_within_five_percent(spark, data_root):
     base = f"{data_root}/sf0.01"
     approx = P.approx_items_per_family(spark, base)
