@@ -28,6 +28,16 @@ def _at_best(shared: Column, asked: Column, other: Column) -> Column:
     return most / (asked + other - most)
 
 
+def _best(matches: DataFrame) -> DataFrame:
+    """The highest ``score`` of each ``words``, with its lowest ``id``.
+
+    Matches are first reduced to one for each score, so that what a task holds grows
+    with the number of sets and not with that of their matches.
+    """
+    return (matches.groupBy("words", "score").agg(F.min("id").alias("id"))
+            .groupBy("words").agg(F.max_by("id", "score").alias("id"), F.max("score").alias("score")))
+
+
 def _probe(sets: DataFrame, index: DataFrame, first: Column) -> DataFrame:
     """The best match of each set among those that hold one of its words in the slice ``first``."""
     words = (sets.select("words", "known", "bound", F.posexplode(first).alias("_i", "_w"))
@@ -40,7 +50,7 @@ def _probe(sets: DataFrame, index: DataFrame, first: Column) -> DataFrame:
         _at_best(F.col("_left"), F.col("_size"), F.size("members")) >= F.col("bound") - _SLACK)
     shared = F.size(F.array_intersect("words", "members"))
     score = shared / (F.col("_size") + F.size("members") - shared)
-    return met.groupBy("words").agg(F.max(F.struct(score.alias("score"), F.negative("id").alias("id"))).alias("best"))
+    return _best(met.select("words", "id", score.alias("score")))
 
 
 def most_similar(sets: DataFrame, others: DataFrame) -> DataFrame:
@@ -62,7 +72,6 @@ def most_similar(sets: DataFrame, others: DataFrame) -> DataFrame:
     asked = reliable_checkpoint(known.withColumn("bound", least))
     rarest = reliable_checkpoint(_probe(asked, index, F.slice("known", 1, 1)))
     raised = (asked.join(rarest, "words", "left")
-              .withColumn("bound", F.greatest("bound", F.coalesce("best.score", F.lit(0.0)))).drop("best"))
+              .withColumn("bound", F.greatest("bound", F.coalesce("score", F.lit(0.0)))).drop("id", "score"))
     rest = _probe(raised, index, F.slice("known", F.lit(2), F.greatest(F.size("known") - 1, F.lit(0))))
-    return (rarest.unionByName(rest).groupBy("words").agg(F.max("best").alias("best"))
-            .select("words", F.negative("best.id").alias("id"), F.col("best.score").alias("score")))
+    return _best(rarest.unionByName(rest))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from jerarca.functions.lexemes import text_lexemes
-from jerarca.operators.similarity import most_similar
+from jerarca.operators.similarity import _best, most_similar
 from jerarca.plans import catalog, search
 from jerarca.sources.tables import read_table
 
@@ -33,6 +33,14 @@ def test_most_similar_equals_all_pairs(spark):
     assert most_similar(tables[0], tables[1].where("false")).count() == 0
 
 
+def test_matches_are_reduced_without_sorting_them(spark):
+    """Sorting would hold all matches of a task at once; hashing holds one row for each set and score."""
+    rows = [(["a"], 3, 0.5), (["a"], 2, 0.5), (["a"], 1, 0.2), (["b"], 9, 1.0)]
+    best = _best(spark.createDataFrame(rows, "words array<string>, id int, score double"))
+    assert sorted(map(tuple, best.select("words", "id", "score").collect())) == [(["a"], 2, 0.5), (["b"], 9, 1.0)]
+    assert "SortAggregate" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_suggestions_equal_all_pairs(spark, data_root, folder):
     base = f"{data_root}/{folder}"
