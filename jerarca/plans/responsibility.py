@@ -6,31 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jerarca.operators import periods as P
 from jerarca.operators.assets import migrate_assets
-from jerarca.operators.rooms import room_history
+from jerarca.operators.rooms import ROOM_KEY, room_history
 from jerarca.plans.assets import ASSET_MIGRATION_SQL
 from jerarca.plans.rooms import ROOM_HISTORY_SQL
 from jerarca.runtime import run_dir, write_table
 from jerarca.sources.tables import read_table
 
 
-def write_versions_in_force(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """The room versions that were ever in force, written once for all later steps."""
-    history = write_table(room_history(read_table(spark, base_dir, "ambiente_changes")), f"{out}/history")
+def write_versions_in_force(spark: SparkSession, base_dir: str, out: str, columns: list[str]) -> DataFrame:
+    """The room versions that were ever in force, with ``columns``, written once for all later steps."""
+    history = room_history(read_table(spark, base_dir, "ambiente_changes")).select(
+        "seq", ROOM_KEY, *columns, "fecha_inicio", "fecha_final")
+    history = write_table(history, f"{out}/history")
     return write_table(P.versions_in_force(history), f"{out}/versions_in_force")
 
 
 def asset_room_at_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every asset with its room's version in force when the asset was registered."""
-    versions = write_versions_in_force(spark, base_dir, run_dir(spark, "asset_room_at_registration"))
+    versions = write_versions_in_force(spark, base_dir, run_dir(spark, "asset_room_at_registration"),
+                                       ["nombre", "id_responsable_ambiente"])
     return P.room_at_registration(read_table(spark, base_dir, "patrimonio_bien"), versions)
 
 
 def room_handovers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who answered for every room from when to when, and for how many registered assets."""
     out = run_dir(spark, "room_handovers")
-    versions = write_versions_in_force(spark, base_dir, out)
+    versions = write_versions_in_force(spark, base_dir, out, ["id_responsable_ambiente"])
     assets = write_table(migrate_assets(read_table(spark, base_dir, "patrimonio_bien"),
-                                        read_table(spark, base_dir, "item_master")), f"{out}/patrimonio_bien")
+                                        read_table(spark, base_dir, "item_master"),
+                                        [ROOM_KEY, "estado_patrimonio_bien", "fecha_registro"]), f"{out}/patrimonio_bien")
     return write_table(P.handovers(versions, assets), f"{out}/handovers")
 
 

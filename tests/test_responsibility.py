@@ -51,3 +51,11 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_busy_room(spark, busy_room, job, sql):
     assert_same(job(spark, busy_room), sql, busy_room)
+
+
+def test_only_needed_room_columns_are_written(spark, odd, tmp_path):
+    """Handovers need the person alone, so names are neither shuffled nor written with the versions."""
+    slim = RS.write_versions_in_force(spark, odd, str(tmp_path / "slim"), ["id_responsable_ambiente"])
+    full = RS.write_versions_in_force(spark, odd, str(tmp_path / "full"), ["nombre", "id_responsable_ambiente"])
+    assert "nombre" not in slim.columns and slim.count() > 0
+    assert sorted(map(str, slim.collect())) == sorted(map(str, full.select(*slim.columns).collect()))
