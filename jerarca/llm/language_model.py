@@ -25,8 +25,10 @@ from jerarca.llm.tables import text_or_empty
 
 ORDER = 4
 BITS = 21
-#: Characters of text that are looked up at once.
+#: Characters of text that are counted at once.
 _CHUNK = 1 << 20
+#: Characters of text that are looked up at once: fewer, as tasks then hold the texts of their group too.
+_LOOKUP_CHUNK = 1 << 18
 #: Characters of trusted text that weigh as much as the model of all texts.
 PRIOR_CHARS = 10_000
 
@@ -52,14 +54,14 @@ def ngrams(texts: list[str], lang: str) -> tuple[np.ndarray, np.ndarray, np.ndar
     return mix(mix(contexts ^ _seed(lang)) ^ last).view(np.int64), contexts.view(np.int64), last.astype(np.int32)
 
 
-def chunks[Kind](texts: list[str], langs: list[Kind]) -> Iterator[tuple[Kind, list[int]]]:
-    """Places of texts of one language, about ``_CHUNK`` characters at a time."""
+def chunks[Kind](texts: list[str], langs: list[Kind], size: int = _CHUNK) -> Iterator[tuple[Kind, list[int]]]:
+    """Places of texts of one language, about ``size`` characters at a time."""
     places: dict[Kind, list[int]] = {}
     sizes: dict[Kind, int] = {}
     for place, (text, lang) in enumerate(zip(texts, langs, strict=True)):
         places.setdefault(lang, []).append(place)
         sizes[lang] = sizes.get(lang, 0) + len(text)
-        if sizes[lang] >= _CHUNK:
+        if sizes[lang] >= size:
             yield lang, places.pop(lang)
             del sizes[lang]
     yield from places.items()
@@ -185,7 +187,7 @@ def look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
 def distinct_ngrams(texts: list[str], langs: list[str]) -> np.ndarray:
     """Keys of all n-grams of the texts, each once, in order."""
     found = [pc.unique(pa.array(ngrams([texts[i] for i in places], lang)[0]))
-             for lang, places in chunks(texts, langs)]
+             for lang, places in chunks(texts, langs, _LOOKUP_CHUNK)]
     return np.sort(pc.unique(pa.chunked_array(found, pa.int64())).to_numpy())
 
 
@@ -196,7 +198,7 @@ def log_perplexities(texts: list[str], langs: list[str], known: np.ndarray, logs
     """
     known = pa.array(known)
     result = np.full(len(texts), np.nan)
-    for lang, places in chunks(texts, langs):
+    for lang, places in chunks(texts, langs, _LOOKUP_CHUNK):
         own = [texts[i] for i in places]
         lengths = np.fromiter(map(len, own), np.int64, len(own))
         at = pc.index_in(pa.array(ngrams(own, lang)[0]), value_set=known).to_numpy()
