@@ -127,7 +127,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     Texts labelled good are the trusted positives; a sample of all texts, labels
     unseen, is the unlabelled side. The share of good ones among the labelled
     estimates the class prior. Both samples are chosen by a hash of the id and
-    hold at most about ``rows`` rows.
+    hold at most about ``rows`` rows. One task fits them, so that the driver gets
+    the weights only.
     """
     known = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
@@ -140,12 +141,23 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     documents = docs.select("doc_id", "text")
     mixed = documents.where(draw < rows / max(1, docs.count())).select("text", F.lit(False).alias("trusted"))
     chosen = documents.join(F.broadcast(trusted), "doc_id").select("text", F.lit(True).alias("trusted"))
-    table = _feature_rows(chosen.unionByName(mixed)).toArrow()
-    matrix = table.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    is_good = table.column("trusted").to_numpy()
-    if not is_good.any() or is_good.all():
-        return None
-    return fit(matrix[is_good], matrix[~is_good], prior)
+    # The order of the rows decides how sums are rounded.
+    sample = _feature_rows(chosen.unionByName(mixed)).withColumn("place", F.monotonically_increasing_id())
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        table = pa.Table.from_batches(parts).sort_by("place")
+        matrix = table.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+        is_good = table.column("trusted").to_numpy()
+        if is_good.any() and not is_good.all():
+            mean, scale, weights, _ = fit(matrix[is_good], matrix[~is_good], prior)
+            yield pa.RecordBatch.from_pydict({"mean": [mean], "scale": [scale], "weights": [weights]})
+
+    found = sample.repartition(1).mapInArrow(fitted, "mean array<float>, scale array<float>, weights array<double>")
+    for mean, scale, weights in found.collect():
+        return QualityModel(np.array(mean, np.float32), np.array(scale, np.float32), np.array(weights), prior)
+    return None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

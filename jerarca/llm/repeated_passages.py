@@ -21,7 +21,7 @@ from jerarca.llm.tables import read, saved
 
 LENGTH = 50
 KEY_BYTES = 16
-#: Size of the filter, in bits, that tells keys of a single document from the others.
+#: The filter that tells keys of a single document from the others has 2 to this power bits at most.
 FILTER_BITS = 28
 #: Bytes of text for which there is one task that compares runs.
 TASK_BYTES = 8 << 20
@@ -52,11 +52,13 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 def repeated_keys(docs: DataFrame, total_bytes: int) -> np.ndarray:
     """A filter with a bit set for every key found in several documents.
 
-    Its size is fixed. Keys of one document that share a bit with another's only
-    cost needless comparisons later, as do most keys once the filter is full.
+    It has one or two bits for each byte of text, up to a fixed size. Keys of one
+    document that share a bit with another's only cost needless comparisons later,
+    as do most keys once the filter is full.
     """
-    ranges = min(FILTER_BITS, max(4, (total_bytes // TASK_BYTES).bit_length()))
-    within = FILTER_BITS - ranges
+    size = min(FILTER_BITS, max(16, total_bytes.bit_length()))
+    ranges = min(size, max(4, (total_bytes // TASK_BYTES).bit_length()))
+    within = size - ranges
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +83,8 @@ def repeated_keys(docs: DataFrame, total_bytes: int) -> np.ndarray:
     rows = (docs.select("text").mapInArrow(listed, "part int, keys binary")
             .groupBy("part").applyInArrow(repeated, "part int, bits binary").toArrow())
     slices = np.zeros((1 << ranges, max(8, 1 << within) // 8), np.uint8)
-    for part, bits in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
-        slices[part] = np.frombuffer(bits, np.uint8)
+    for part, bits in zip(rows.column(0).to_pylist(), rows.column(1), strict=True):
+        slices[part] = np.frombuffer(bits.as_buffer(), np.uint8)
     return slices.reshape(-1)
 
 
@@ -101,6 +103,7 @@ def shared_runs(docs: DataFrame, seen_twice: np.ndarray, tasks: int) -> DataFram
     thousand don't meet in one task.
     """
     known = docs.sparkSession.sparkContext.broadcast(seen_twice)
+    unused = 65 - (8 * len(seen_twice)).bit_length()
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +113,7 @@ def shared_runs(docs: DataFrame, seen_twice: np.ndarray, tasks: int) -> DataFram
             for place, data in _texts(batch):
                 sums = running_hash(data)
                 keys = string_keys(sums)
-                bit = keys >> np.uint64(64 - FILTER_BITS)
+                bit = keys >> np.uint64(unused)
                 flags = known.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 first, last = _runs(flags, np.concatenate([[True], keys[1:] != keys[:-1]]))
                 if len(first):
